@@ -391,3 +391,9 @@ SELECT date_trunc('month', d) AS month, count(*) AS rows,
                 THEN floor(date_diff('microsecond', d, recorded_at) / 86400000000.0) END) AS INTEGER) AS max_late_days
 FROM d GROUP BY 1
 """
+
+DAILY_RESERVATIONS_SQL = (
+    "WITH merged AS ("
+    + MERGED_RESERVATIONS_SQL
+    + ")\nSELECT day, count(DISTINCT rsrvid) AS reservations FROM merged WHERE day IS NOT NULL GROUP BY day\n"
+)
