@@ -5,91 +5,130 @@
 chain thousands of pages long costs O(log length) join rounds rather than one
 round per page, and it stops each chain at its first repeated page:
 
-1. jump tables ``J_k(u) = succ^(2^k)(u)`` are built by self-joins;
+1. jump tables ``J_k(u) = succ^(2^k)(u)`` are built by self-joins, each also
+   carrying the least node among the ``2^k`` nodes it jumps over;
 2. a walk longer than the number of nodes must loop, so if jumps survive
-   past that count the nodes they land on are exactly the loop nodes; each loop gets its least node as
-   id and its size by a min-label doubling pass;
+   past that count the nodes they land on are exactly the loop nodes, and
+   the carried minimum names each loop (its size is a count per name);
 3. from every start, binary lifting finds how far the walk runs before it
    ends or enters a loop, which gives the chain length;
-4. the chain is then unfolded top down: each row at position ``p`` spawns
-   ``p + 2^k`` while that stays below the length.
+4. every position below the length is listed, and its page found by taking,
+   from the start, the jump of each set bit of the position.
 
-Every round's result is checkpointed to the shared folder, which keeps the
-plans short and lets a lost executor recompute only one round.
+Every round's result is written to a scratch folder under the shared
+working folder and read back, which keeps plans short and lets a lost
+executor recompute only one round.
 
-``bfs_depths`` expands a frontier one link at a time; its rounds equal the
-largest distance found.
+``least_distances`` relaxes distances from a frontier of improved nodes;
+with shortcut edges along the chains its rounds stay near the number of
+non-chain links plus the logarithm of the chain length.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.config import work_path
+
+
+class Rounds:
+    """Materialises the result of each iterative round under one scratch folder.
+
+    The folder is created by this object and removed by ``close``.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = work_path(spark, "scratch", f"{name}-{uuid.uuid4().hex}")
+        self.n = 0
+
+    def cut(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/r{self.n:05d}"
+        self.n += 1
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def close(self) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        path.getFileSystem(conf).delete(path, True)
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the checkpoint folder and return the truncated-lineage frame."""
-    return df.checkpoint(eager=True)
+    def __enter__(self) -> "Rounds":
+        return self
 
+    def __exit__(self, *exc) -> None:
+        self.close()
 
-def jump_tables(edges: DataFrame) -> tuple[list[DataFrame], bool, int]:
-    """Jump tables over ``edges(src, dst)``; returns ``(levels, has_loops, node_count)``."""
-    level = _cut(edges.select("src", "dst").where(F.col("dst").isNotNull()).distinct())
+
+def jump_tables(rounds: Rounds, edges: DataFrame) -> tuple[list[DataFrame], bool]:
+    """Jump tables over ``edges(src, dst)`` with a running minimum ``m``; returns ``(levels, has_loops)``."""
+    level = rounds.cut(
+        edges.select("src", "dst").where(F.col("dst").isNotNull()).distinct().withColumn("m", F.col("src"))
+    )
     n = level.count()
     levels = [level]
-    while not level.isEmpty() and (1 << (len(levels) - 1)) <= n:
+    while n > 0 and (1 << (len(levels) - 1)) <= n and not level.isEmpty():
         a, b = level.alias("a"), level.alias("b")
-        level = _cut(a.join(b, F.col("a.dst") == F.col("b.src")).select("a.src", F.col("b.dst").alias("dst")))
+        level = rounds.cut(
+            a.join(b, F.col("a.dst") == F.col("b.src")).select(
+                "a.src", F.col("b.dst").alias("dst"), F.least("a.m", "b.m").alias("m")
+            )
+        )
         levels.append(level)
-    has_loops = n > 0 and not levels[-1].isEmpty() and (1 << (len(levels) - 1)) > n
-    return levels, has_loops, n
+    has_loops = n > 0 and (1 << (len(levels) - 1)) > n and not levels[-1].isEmpty()
+    return levels, has_loops
 
 
 def loop_sizes(levels: list[DataFrame]) -> DataFrame:
     """``(node, loop_len)`` for every node on a loop (valid only when loops exist)."""
-    loop_nodes = levels[-1].select(F.col("dst").alias("node")).distinct()
-    label = _cut(loop_nodes.withColumn("label", F.col("node")))
-    for k, jump in enumerate(levels):
-        on_loop = jump.join(loop_nodes, jump.src == loop_nodes.node, "left_semi")
-        ahead = on_loop.join(label.withColumnRenamed("node", "dst").withColumnRenamed("label", "ahead"), "dst")
-        label = _cut(
-            label.join(ahead.select(F.col("src").alias("node"), "ahead"), "node", "left").select(
-                "node", F.least("label", F.coalesce("ahead", "label")).alias("label")
-            )
-        )
-    sizes = label.groupBy("label").agg(F.count(F.lit(1)).alias("loop_len"))
-    return label.join(sizes, "label").select("node", "loop_len")
+    top = levels[-1]
+    loop_nodes = top.select(F.col("dst").alias("node")).distinct()
+    # On a loop, the minimum over 2^top > n consecutive steps is the loop's least node.
+    named = top.join(loop_nodes, top.src == loop_nodes.node, "left_semi").select(F.col("src").alias("node"), "m")
+    sizes = named.groupBy("m").agg(F.count(F.lit(1)).alias("loop_len"))
+    return named.join(sizes, "m").select("node", "loop_len")
 
 
-def follow_chains(starts: DataFrame, edges: DataFrame) -> DataFrame:
+def follow_chains(spark: SparkSession, starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Every chain page: ``(chain, url, page_no)`` with ``page_no`` counted from 1.
 
     ``starts(chain, url)`` names each chain's first page; ``edges(src, dst)``
     gives each page's successor. A chain follows successors until a page has
-    none or the next page is already in the chain.
+    none or the next page is already in the chain. The result is
+    materialised before the scratch rounds are removed.
     """
-    levels, has_loops, _ = jump_tables(edges)
+    with Rounds(spark, "chains") as rounds:
+        rows = _follow(rounds, starts, edges)
+        out_path = work_path(spark, "scratch", f"chains-out-{uuid.uuid4().hex}")
+        rows.write.parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def _follow(rounds: Rounds, starts: DataFrame, edges: DataFrame) -> DataFrame:
+    levels, has_loops = jump_tables(rounds, edges)
     top = len(levels) - 1
     first = starts.select("chain", F.col("url").alias("start")).distinct()
 
-    if has_loops:
-        sizes = loop_sizes(levels)
-        loop_flag = sizes.select(F.col("node").alias("_n"), F.lit(True).alias("_loop"))
-    else:
-        sizes = None
+    sizes = rounds.cut(loop_sizes(levels)) if has_loops else None
 
     def on_loop(df: DataFrame, col: str, name: str) -> DataFrame:
         if sizes is None:
             return df.withColumn(name, F.lit(False))
-        flagged = df.join(loop_flag, df[col] == loop_flag["_n"], "left").drop("_n")
+        flags = sizes.select(F.col("node").alias("_n"), F.lit(True).alias("_loop"))
+        flagged = df.join(flags, df[col] == flags["_n"], "left").drop("_n")
         return flagged.withColumn(name, F.coalesce(F.col("_loop"), F.lit(False))).drop("_loop")
 
     # Binary lifting: go as far as possible without stepping onto a loop.
-    walk = on_loop(first.withColumn("cur", F.col("start")).withColumn("steps", F.lit(0).cast("long")), "start", "start_on_loop")
+    walk = on_loop(
+        first.withColumn("cur", F.col("start")).withColumn("steps", F.lit(0).cast("long")), "start", "start_on_loop"
+    )
     for k in range(top, -1, -1):
         jump = levels[k].select(F.col("src").alias("cur"), F.col("dst").alias("_to"))
-        walk = walk.join(jump, "cur", "left")
-        walk = on_loop(walk, "_to", "_to_loop")
+        walk = on_loop(walk.join(jump, "cur", "left"), "_to", "_to_loop")
         move = F.col("_to").isNotNull() & ~F.col("_to_loop") & ~F.col("start_on_loop")
         walk = walk.select(
             "chain",
@@ -98,13 +137,13 @@ def follow_chains(starts: DataFrame, edges: DataFrame) -> DataFrame:
             F.when(move, F.col("_to")).otherwise(F.col("cur")).alias("cur"),
             (F.col("steps") + F.when(move, F.lit(1 << k)).otherwise(F.lit(0))).alias("steps"),
         )
-    walk = _cut(walk)
 
     succ = levels[0].select(F.col("src").alias("cur"), F.col("dst").alias("_next"))
     ends = walk.join(succ, "cur", "left")
     if sizes is not None:
         loop_len = sizes.select(F.col("node").alias("_ln"), "loop_len")
-        ends = ends.join(loop_len, F.coalesce(F.when(F.col("start_on_loop"), F.col("start")), F.col("_next")) == loop_len["_ln"], "left")
+        entry = F.coalesce(F.when(F.col("start_on_loop"), F.col("start")), F.col("_next"))
+        ends = ends.join(loop_len, entry == loop_len["_ln"], "left")
         length = (
             F.when(F.col("start_on_loop"), F.col("loop_len"))
             .when(F.col("_next").isNotNull(), F.col("steps") + 1 + F.col("loop_len"))
@@ -112,50 +151,55 @@ def follow_chains(starts: DataFrame, edges: DataFrame) -> DataFrame:
         )
     else:
         length = F.col("steps") + 1
-    lengths = _cut(ends.select("chain", "start", length.alias("length")))
-
-    # Unfold positions 0 .. length-1, highest jumps first.
-    rows = _cut(lengths.select("chain", "length", F.lit(0).cast("long").alias("pos"), F.col("start").alias("node")))
+    lengths = ends.select("chain", "start", length.alias("length"))
+
+    # Every position 0 .. length-1 of every chain, then its page: from the
+    # start, take the jump of each set bit of the position. One job: each
+    # bit is a join of the position rows with one jump table.
+    rows = rounds.cut(
+        lengths.select("chain", F.col("start").alias("node"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1)).alias("pos"))
+    )
     for k in range(top, -1, -1):
         jump = levels[k].select(F.col("src").alias("node"), F.col("dst").alias("_to"))
-        grown = (
-            rows.where(F.col("pos") + (1 << k) < F.col("length"))
-            .join(jump, "node", "inner")
-            .select("chain", "length", (F.col("pos") + (1 << k)).alias("pos"), F.col("_to").alias("node"))
+        bit = F.shiftright(F.col("pos"), k).bitwiseAND(F.lit(1)) == 1
+        rows = rows.join(jump, "node", "left").select(
+            "chain", "pos", F.when(bit, F.col("_to")).otherwise(F.col("node")).alias("node")
         )
-        rows = _cut(rows.unionByName(grown))
     return rows.select("chain", F.col("node").alias("url"), (F.col("pos") + 1).cast("int").alias("page_no"))
 
 
-def bfs_depths(roots: DataFrame, edges: DataFrame, compact_every: int = 8) -> DataFrame:
-    """Least link distance from each root: ``roots(group, url)``, ``edges(src, dst)`` → ``(group, url, depth)``.
+def least_distances(spark: SparkSession, roots: DataFrame, edges: DataFrame) -> DataFrame:
+    """Least total weight from each root: ``roots(group, url)``, ``edges(src, dst, w)`` → ``(group, url, depth)``.
 
-    Each round joins only the newest frontier with the edge list and removes
-    nodes already reached in the same group; the edge list is repartitioned
-    by source once and reused by every round.
+    Frontier relaxation: each round joins only the nodes whose distance
+    improved in the previous round with the edge list (partitioned by source
+    once and reused), keeps the best candidate per node, and records the
+    improvements. Weights are positive integers, so with unit links this is
+    breadth-first search; weighted shortcut edges (each standing for a real
+    path of that many links) cut the number of rounds on long paths.
     """
-    adj = _cut(edges.select("src", "dst").distinct().repartition("src"))
-    frontier = _cut(roots.select("group", "url").distinct())
-    pieces = [frontier.withColumn("depth", F.lit(0))]
-    seen = frontier
-    depth = 0
-    while True:
-        depth += 1
-        step = (
-            frontier.join(adj, frontier.url == adj.src)
-            .select("group", F.col("dst").alias("url"))
-            .distinct()
-            .join(seen, ["group", "url"], "left_anti")
-        )
-        step = _cut(step)
-        if step.isEmpty():
-            break
-        pieces.append(step.withColumn("depth", F.lit(depth)))
-        seen = seen.unionByName(step)
-        if depth % compact_every == 0:
-            seen = _cut(seen)
-        frontier = step
-    out = pieces[0]
-    for p in pieces[1:]:
-        out = out.unionByName(p)
-    return out
+    with Rounds(spark, "distances") as rounds:
+        adj = rounds.cut(edges.select("src", "dst", "w").groupBy("src", "dst").agg(F.min("w").alias("w")).repartition("src"))
+        dist = rounds.cut(roots.select("group", "url").distinct().withColumn("depth", F.lit(0).cast("long")).withColumn("_new", F.lit(True)))
+        while True:
+            frontier = dist.where("_new").select("group", "url", "depth")
+            if frontier.isEmpty():
+                break
+            cand = (
+                frontier.join(adj, frontier.url == adj.src)
+                .groupBy("group", F.col("dst").alias("url"))
+                .agg(F.min(F.col("depth") + F.col("w")).alias("_cand"))
+            )
+            merged = dist.select("group", "url", "depth").join(cand, ["group", "url"], "full_outer")
+            better = F.col("_cand").isNotNull() & (F.col("depth").isNull() | (F.col("_cand") < F.col("depth")))
+            dist = rounds.cut(
+                merged.select(
+                    "group",
+                    "url",
+                    F.when(better, F.col("_cand")).otherwise(F.col("depth")).alias("depth"),
+                    better.alias("_new"),
+                )
+            )
+        out = work_path(spark, "scratch", f"distances-out-{uuid.uuid4().hex}")
+        dist.select("group", "url", "depth").write.parquet(out)
+    return spark.read.parquet(out)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions import normalize_key
-from keelson.operators.graph import bfs_depths, follow_chains
+from keelson.operators.graph import follow_chains, least_distances
 from keelson.operators.html import PARSED_PAGE_SCHEMA, parse_pages
 
 
@@ -52,6 +52,7 @@ class Crawl:
     seeds: DataFrame
     pages: DataFrame  # parsed current pages, one row per URL
     fetches: DataFrame  # every fetch, without its body
+    chains: DataFrame | None = None  # category_page_chains, when already computed
 
 
 def latest_page_fetches(site_pages: DataFrame) -> DataFrame:
@@ -119,6 +120,8 @@ def _page_ids(c: Crawl) -> DataFrame:
 
 
 def category_page_chains(c: Crawl) -> DataFrame:
+    if c.chains is not None:
+        return c.chains
     starts = (
         category_links(c)
         .select("site_id", "category_url")
@@ -131,7 +134,7 @@ def category_page_chains(c: Crawl) -> DataFrame:
         .select(F.col("url").alias("src"), F.col("next_url").alias("dst"))
         .join(_page_ids(c).select(F.col("url").alias("dst")), "dst", "left_semi")
     )
-    chains = follow_chains(starts.select(F.col("category_url").alias("chain"), F.col("category_url").alias("url")), edges)
+    chains = follow_chains(c.pages.sparkSession, starts.select(F.col("category_url").alias("chain"), F.col("category_url").alias("url")), edges)
     return chains.join(starts.withColumnRenamed("category_url", "chain"), "chain").select(
         "site_id", F.col("chain").alias("category_url"), "url", "page_no"
     )
@@ -304,15 +307,39 @@ def _strip_fragment(c: Column) -> Column:
     return F.regexp_replace(c, "#.*$", "")
 
 
+def chain_shortcuts(chains: DataFrame) -> DataFrame:
+    """Edges from each chain page to the page ``2^k`` next-links further, weighted ``2^k``.
+
+    Each stands for a real path of that many links, so adding them to the
+    link graph leaves every least distance unchanged while letting a search
+    cross a long pagination chain in a logarithmic number of rounds.
+    """
+    lengths = chains.groupBy("category_url").agg(F.max("page_no").alias("_len"))
+    powers = F.transform(F.sequence(F.lit(1), F.lit(30)), lambda k: F.pow(F.lit(2), k).cast("int"))
+    a = chains.join(lengths, "category_url").select(
+        "category_url",
+        F.col("url").alias("src"),
+        "page_no",
+        F.explode(F.filter(powers, lambda s: F.col("page_no") + s <= F.col("_len"))).alias("w"),
+    )
+    b = chains.select("category_url", F.col("url").alias("dst"), F.col("page_no").alias("_to"))
+    return a.join(b, (a.category_url == b.category_url) & (a.page_no + a.w == b._to)).select(
+        "src", "dst", F.col("w").cast("long").alias("w")
+    )
+
+
 def reachable_pages(c: Crawl) -> DataFrame:
     roots = _home_pages(c).select(F.col("site_id").alias("group"), "url")
     current = _page_ids(c).select(F.col("url").alias("dst"))
-    edges = (
+    links = (
         page_links_resolved(c)
-        .select(F.col("url").alias("src"), _strip_fragment(F.col("target_url")).alias("dst"))
+        .select(F.col("url").alias("src"), _strip_fragment(F.col("target_url")).alias("dst"), F.lit(1).cast("long").alias("w"))
         .join(current, "dst", "left_semi")
     )
-    return bfs_depths(roots, edges).select(F.col("group").alias("site_id"), "url", F.col("depth").cast("int"))
+    edges = links.unionByName(chain_shortcuts(category_page_chains(c)))
+    return least_distances(c.pages.sparkSession, roots, edges).select(
+        F.col("group").alias("site_id"), "url", F.col("depth").cast("int").alias("depth")
+    )
 
 
 def url_prefixes(url: Column) -> Column:

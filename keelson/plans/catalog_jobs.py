@@ -16,6 +16,7 @@ from keelson.sources.snapshots import latest_version, read_version, write_versio
 from keelson.sources.tables import read_table
 
 _PARSED: dict[tuple[str, str], str] = {}
+_CHAINS: dict[tuple[str, str], str] = {}
 
 
 def fetch_index(site_pages: DataFrame) -> DataFrame:
@@ -32,7 +33,13 @@ def crawl(spark: SparkSession, base: str) -> cat.Crawl:
         cat.current_pages(site_pages).write.mode("overwrite").parquet(path)
         _PARSED[key] = path
     pages = spark.read.parquet(_PARSED[key])
-    return cat.Crawl(read_table(spark, base, "crawl_seeds"), pages, fetch_index(site_pages))
+    c = cat.Crawl(read_table(spark, base, "crawl_seeds"), pages, fetch_index(site_pages))
+    if key not in _CHAINS:
+        path = work_path(spark, "chains", input_key(base))
+        cat.category_page_chains(c).write.mode("overwrite").parquet(path)
+        _CHAINS[key] = path
+    c.chains = spark.read.parquet(_CHAINS[key])
+    return c
 
 
 def latest_page_fetches(spark: SparkSession, base: str) -> DataFrame:
