@@ -1,0 +1,119 @@
+"""Catalogue jobs against a sequential plain-Python walk of the same stored crawl."""
+
+from __future__ import annotations
+
+import pytest
+
+from keelson.plans import catalog_jobs as jobs
+from tests import crawl_reference as ref
+from tests.conftest import as_bag, data_dir, norm
+
+FOLDERS = ["sf0.001", "odd", "sf0.01"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def world(request):
+    base = data_dir(request.param)
+    seeds, fetches = ref.load(base)
+    return base, seeds, ref.current(fetches), fetches
+
+
+def bag(rows):
+    return as_bag([tuple(norm(x) for x in r) for r in rows])
+
+
+def test_current_fetches(spark, world):
+    base, _, pages, _ = world
+    got = bag(jobs.latest_page_fetches(spark, base).collect())
+    want = bag((u, p["page_id"], p["fetched_at"], p["html"]) for u, p in pages.items())
+    assert got == want
+
+
+def test_titles_and_links(spark, world):
+    base, _, pages, _ = world
+    assert bag(jobs.page_title_texts(spark, base).collect()) == bag((u, p["title"]) for u, p in pages.items())
+    want = [(u, i, l["href"], l["target"]) for u, p in pages.items() for i, l in enumerate(p["links"])]
+    assert bag(jobs.page_links_resolved(spark, base).collect()) == bag(want)
+
+
+def test_category_links(spark, world):
+    base, seeds, pages, _ = world
+    assert bag(jobs.category_links(spark, base).collect()) == bag(ref.category_links(seeds, pages))
+
+
+def test_chains(spark, world):
+    base, seeds, pages, _ = world
+    got = jobs.category_page_chains(spark, base).collect()
+    assert bag(got) == bag(ref.chains(seeds, pages))
+
+
+def test_listing_product_pairs(spark, world):
+    base, seeds, pages, _ = world
+    got = jobs.listing_product_pairs(spark, base).collect()
+    assert bag(got) == bag(ref.pairs(seeds, pages))
+
+
+def test_documents(spark, world):
+    base, seeds, pages, _ = world
+    got = [
+        (r.site_id, r.category_url, r.listing_url, r.pos, r.item_url, r.doc, r.error is not None)
+        for r in jobs.product_documents(spark, base).collect()
+    ]
+    assert bag(got) == bag(ref.documents(seeds, pages))
+    assert all((r[5] is None) == r[6] for r in got)
+
+
+def test_reachable(spark, world):
+    base, seeds, pages, _ = world
+    assert bag(jobs.reachable_pages(spark, base).collect()) == bag(ref.reachable(seeds, pages))
+
+
+def test_unreachable(spark, world):
+    base, seeds, pages, _ = world
+    reached = {(s, u) for s, u, _ in ref.reachable(seeds, pages)}
+    want = [
+        (s["site_id"], u)
+        for s in seeds
+        for u in pages
+        if u.startswith(s["root_url"]) and (s["site_id"], u) not in reached
+    ]
+    assert bag(jobs.unreachable_pages(spark, base).collect()) == bag(want)
+
+
+def test_pager_cycles(spark, world):
+    base, seeds, pages, _ = world
+    chain = ref.chains(seeds, pages)
+    last = {}
+    for site, cat, url, n in chain:
+        if n > last.get(cat, (0, None))[0]:
+            last[cat] = (n, url, site)
+    want = []
+    for cat, (n, url, site) in last.items():
+        nxt = pages[url]["next_url"] if pages[url]["has_row_list"] else None
+        hits = [m for s, c, u, m in chain if c == cat and u == nxt]
+        if hits:
+            want.append((site, cat, url, nxt, hits[0]))
+    assert bag(jobs.pager_cycles(spark, base).collect()) == bag(want)
+
+
+def test_products_listed_twice(spark, world):
+    base, seeds, pages, _ = world
+    groups = {}
+    for site, cat, _, _, _, item, _ in ref.pairs(seeds, pages):
+        if item is not None:
+            groups.setdefault((site, item), []).append(cat)
+    want = [(s, i, len(c), len(set(c))) for (s, i), c in groups.items() if len(c) >= 2]
+    assert bag(jobs.products_listed_twice(spark, base).collect()) == bag(want)
+
+
+def test_dead_links(spark, world):
+    base, seeds, pages, fetches = world
+    by_url = {}
+    for f in fetches:
+        by_url.setdefault(f["url"], []).append(f)
+    want = [
+        (site, cat, url, pos, item, ref.newest(by_url[item])["status"] if item in by_url else None)
+        for site, cat, url, pos, _, item, pid in ref.pairs(seeds, pages)
+        if item is not None and pid is None
+    ]
+    assert bag(jobs.dead_product_links(spark, base).collect()) == bag(want)
