@@ -66,24 +66,31 @@ def load_rental_tables(spark: SparkSession, base: str) -> DataFrame:
     """Run the whole load and report rows read, loaded and rejected per table."""
     target, version = run_load(spark, base)
     remember_load(spark, base, target, version)
-    quarantine = read_version(spark, target, "quarantine", version)
-    parts = []
-    for name in LOAD_ORDER:
-        read = read_table(spark, base, name).select(F.count(F.lit(1))).scalar()
-        loaded = read_version(spark, target, name, version).select(F.count(F.lit(1))).scalar()
-        rejected = quarantine.where(F.col("table_name") == name).select(F.count(F.lit(1))).scalar()
-        parts.append(
-            spark.range(1).select(
-                F.lit(name).alias("table_name"),
-                read.alias("rows_read"),
-                loaded.alias("rows_loaded"),
-                rejected.alias("rows_rejected"),
-            )
+
+    def per_table(frames: dict[str, DataFrame], name: str) -> DataFrame:
+        parts = [df.groupBy().agg(F.count(F.lit(1)).alias(name)).withColumn("table_name", F.lit(t)) for t, df in frames.items()]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    read = per_table({t: read_table(spark, base, t) for t in LOAD_ORDER}, "rows_read")
+    loaded = per_table({t: read_version(spark, target, t, version) for t in LOAD_ORDER}, "rows_loaded")
+    rejected = (
+        read_version(spark, target, "quarantine", version)
+        .groupBy("table_name")
+        .agg(F.count(F.lit(1)).alias("rows_rejected"))
+    )
+    return (
+        read.join(loaded, "table_name")
+        .join(rejected, "table_name", "left")
+        .select(
+            "table_name",
+            "rows_read",
+            "rows_loaded",
+            F.coalesce("rows_rejected", F.lit(0).cast("bigint")).alias("rows_rejected"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    )
 
 
 def rejected_rental_rows(spark: SparkSession, base: str) -> DataFrame:

@@ -124,19 +124,23 @@ def check_reviews(raw: DataFrame, reserves: DataFrame) -> Checked:
     return Checked("reviews", marked.select(*cols, reason.alias("_reason")))
 
 
+# An accepted id has exactly one version, so collapsing exact repeats leaves
+# one row per id (a hash aggregate over all columns, no sort).
+
+
 def typed_sailors(checked: Checked) -> DataFrame:
-    return checked.accepted().dropDuplicates(["sid"])
+    return checked.accepted().distinct()
 
 
 def typed_boats(checked: Checked) -> DataFrame:
-    return checked.accepted().dropDuplicates(["bid"])
+    return checked.accepted().distinct()
 
 
 def typed_reserves(checked: Checked) -> DataFrame:
-    # Every accepted id has a single version, so any of its rows will do.
     return (
         checked.accepted()
-        .dropDuplicates(["rsrvid"])
+        .select("rsrvid", "sid", "bid", "day")
+        .distinct()
         .select("rsrvid", "sid", "bid", parse_day("day").alias("day"))
     )
 
@@ -201,22 +205,51 @@ def load_target(spark: SparkSession, base: str) -> str:
 
 
 def run_load(spark: SparkSession, base: str, target: str | None = None) -> tuple[str, str]:
-    """Validate all four feeds, then write them parents first as one committed version.
-
-    Returns ``(target, version)``. Nothing becomes visible until the commit
-    marker is written after the last table, so readers never see a partial
-    load; a rerun writes and commits an identical version.
+    """Validate and write the four feeds, parents first, as one committed version.
+
+    Returns ``(target, version)``. Each feed is checked once (the checked
+    rows are persisted and feed both the typed table and the quarantine);
+    children are checked against the parents as written, so no parent is
+    recomputed. Tables go into a fresh version folder and nothing becomes
+    visible until the commit marker is written after the quarantine, so a
+    failed load replaces nothing and a rerun commits an identical version.
     """
+    from pyspark import StorageLevel
+
+    from keelson.sources.snapshots import commit_version, new_version, version_path
+
     target = target or load_target(spark, base)
-    plan = plan_load(read_raw(spark, base, RAW_TABLES))
-    frames = {
-        "sailors": plan.tables.sailors,
-        "boats": plan.tables.boats,
-        "reserves": plan.tables.reserves,
-        "reviews": plan.tables.reviews,
-        "quarantine": plan.quarantine(),
-    }
-    version = write_version(spark, target, frames, (*LOAD_ORDER, "quarantine"))
+    version = new_version()
+    raw = read_raw(spark, base, RAW_TABLES)
+    held: list[DataFrame] = []
+
+    def hold(checked: Checked) -> Checked:
+        checked.rows = checked.rows.persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(checked.rows)
+        return checked
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        path = version_path(target, version, name)
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    try:
+        cs, cb = hold(check_sailors(raw["sailors"])), hold(check_boats(raw["boats"]))
+        sailors = write("sailors", typed_sailors(cs))
+        boats = write("boats", typed_boats(cb))
+        cr = hold(check_reserves(raw["reserves"], sailors, boats))
+        reserves = write("reserves", typed_reserves(cr))
+        cv = hold(check_reviews(raw["reviews"], reserves))
+        write("reviews", typed_reviews(cv))
+        parts = [c.quarantine() for c in (cs, cb, cr, cv)]
+        quarantine = parts[0]
+        for p in parts[1:]:
+            quarantine = quarantine.unionByName(p)
+        write("quarantine", quarantine)
+        commit_version(spark, target, version)
+    finally:
+        for df in held:
+            df.unpersist()
     return target, version
 
 

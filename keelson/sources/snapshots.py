@@ -37,10 +37,15 @@ def write_version(
     version = new_version()
     for name in order or frames:
         frames[name].write.mode("overwrite").parquet(version_path(base, version, name))
+    commit_version(spark, base, version)
+    return version
+
+
+def commit_version(spark: SparkSession, base: str, version: str) -> None:
+    """Make a fully written version visible to readers."""
     spark.createDataFrame([(version,)], "committed string").write.mode("overwrite").parquet(
         f"{base}/_commits/{version}"
     )
-    return version
 
 
 def latest_version(spark: SparkSession, base: str) -> str | None:
