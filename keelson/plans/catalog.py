@@ -228,7 +228,7 @@ def cleaned_entries(writes: Column) -> Column:
     )
 
     def last(k: Column) -> Column:
-        return F.element_at(F.filter(writes, lambda w: w["k"] == k), -1)["v"]
+        return F.try_element_at(F.filter(writes, lambda w: w["k"] == k), F.lit(-1))["v"]
 
     def cleaned(k: Column) -> Column:
         v = last(k)
@@ -245,7 +245,7 @@ def document_map(entries: Column) -> Column:
     """Build the map; of colliding renamed keys the later-written one wins."""
     names = F.array_distinct(F.transform(entries, lambda e: e["k"]))
     return F.map_from_entries(
-        F.transform(names, lambda n: _entry(n, F.element_at(F.filter(entries, lambda e: e["k"] == n), -1)["v"]))
+        F.transform(names, lambda n: _entry(n, F.try_element_at(F.filter(entries, lambda e: e["k"] == n), F.lit(-1))["v"]))
     )
 
 
