@@ -71,8 +71,17 @@ def test_matches_reference_sql(spark, folder, name):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_one_star_texts_in_reservation_order(spark, folder):
+    """Texts come in reservation order; within one reservation any order is fine."""
     base = data_dir(folder)
-    df = jobs.reviews_enriched(spark, base)
-    one_star = [r.rsrvid for r in df.where("rating = 1.0").orderBy("rsrvid").collect()]
+    one_star = sorted(
+        (r.rsrvid, r.contents) for r in jobs.reviews_enriched(spark, base).where("rating = 1.0").collect()
+    )
     texts = [r.contents for r in jobs.one_star_review_texts(spark, base).collect()]
     assert len(texts) == len(one_star)
+    i = 0
+    while i < len(one_star):
+        j = i
+        while j < len(one_star) and one_star[j][0] == one_star[i][0]:
+            j += 1
+        assert sorted(texts[i:j]) == sorted(c for _, c in one_star[i:j])
+        i = j
