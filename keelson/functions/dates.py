@@ -20,11 +20,9 @@ def parse_day(c: Column | str) -> Column:
     date (``2021/2/30``), gives null; so does a null input.
     """
     c = _col(c)
-    part = [F.regexp_extract(c, DAY_PATTERN, i).cast("int") for i in (1, 2, 3)]
-    return F.when(
-        c.rlike(DAY_PATTERN),
-        F.try_make_timestamp_ntz(part[0], part[1], part[2], F.lit(0), F.lit(0), F.lit(0)),
-    )
+    # The pattern fixes the digit counts (the date parser alone would accept a
+    # five-digit year or a three-digit month); the parser rejects impossible dates.
+    return F.when(c.rlike(DAY_PATTERN), F.try_to_date(c, "yyyy/M/d").cast("timestamp_ntz"))
 
 
 def is_bad_day(c: Column | str) -> Column:

@@ -24,8 +24,12 @@ def fetch_index(site_pages: DataFrame) -> DataFrame:
     return site_pages.select("page_id", "url", "fetched_at", "status", F.col("html").isNull().alias("no_body"))
 
 
-def crawl(spark: SparkSession, base: str) -> cat.Crawl:
-    """Seeds, parsed current pages and the fetch index of the crawl under ``base``."""
+def crawl(spark: SparkSession, base: str, with_chains: bool = False) -> cat.Crawl:
+    """Seeds, parsed current pages and the fetch index of the crawl under ``base``.
+
+    With ``with_chains`` the category page chains are computed too (once per
+    session and folder) for the jobs that follow pagination.
+    """
     key = (str(id(spark._jsparkSession)), base.rstrip("/"))
     site_pages = read_table(spark, base, "site_pages")
     if key not in _PARSED:
@@ -34,6 +38,8 @@ def crawl(spark: SparkSession, base: str) -> cat.Crawl:
         _PARSED[key] = path
     pages = spark.read.parquet(_PARSED[key])
     c = cat.Crawl(read_table(spark, base, "crawl_seeds"), pages, fetch_index(site_pages))
+    if not with_chains:
+        return c
     if key not in _CHAINS:
         path = work_path(spark, "chains", input_key(base))
         cat.category_page_chains(c).write.mode("overwrite").parquet(path)
@@ -51,9 +57,9 @@ def fetch_health(spark: SparkSession, base: str) -> DataFrame:
     return cat.fetch_health(cat.Crawl(None, None, fetch_index(site_pages)))
 
 
-def _job(fn):
+def _job(fn, with_chains: bool = False):
     def run(spark: SparkSession, base: str) -> DataFrame:
-        return fn(crawl(spark, base))
+        return fn(crawl(spark, base, with_chains))
 
     run.__name__ = fn.__name__
     run.__qualname__ = fn.__name__
@@ -66,18 +72,18 @@ page_title_texts = _job(cat.page_title_texts)
 category_links = _job(cat.category_links)
 listing_entries = _job(cat.listing_entries)
 listing_next_links = _job(cat.listing_next_links)
-category_page_chains = _job(cat.category_page_chains)
-pager_cycles = _job(cat.pager_cycles)
-listing_product_pairs = _job(cat.listing_product_pairs)
+category_page_chains = _job(cat.category_page_chains, with_chains=True)
+pager_cycles = _job(cat.pager_cycles, with_chains=True)
+listing_product_pairs = _job(cat.listing_product_pairs, with_chains=True)
 product_descriptions = _job(cat.product_descriptions)
 product_attribute_tables = _job(cat.product_attribute_tables)
 product_star_ratings = _job(cat.product_star_ratings)
 document_key_collisions = _job(cat.document_key_collisions)
-product_documents = _job(cat.product_documents)
-dead_product_links = _job(cat.dead_product_links)
-products_listed_twice = _job(cat.products_listed_twice)
-reachable_pages = _job(cat.reachable_pages)
-unreachable_pages = _job(cat.unreachable_pages)
+product_documents = _job(cat.product_documents, with_chains=True)
+dead_product_links = _job(cat.dead_product_links, with_chains=True)
+products_listed_twice = _job(cat.products_listed_twice, with_chains=True)
+reachable_pages = _job(cat.reachable_pages, with_chains=True)
+unreachable_pages = _job(cat.unreachable_pages, with_chains=True)
 
 
 def write_documents(docs: DataFrame, path: str) -> None:
@@ -92,7 +98,7 @@ def extract_catalog(spark: SparkSession, base: str, out: str | None = None) -> D
     restarted leaves neither duplicates nor gaps.
     """
     out = out or work_path(spark, "documents", input_key(base))
-    write_documents(cat.product_documents(crawl(spark, base)), out)
+    write_documents(cat.product_documents(crawl(spark, base, with_chains=True)), out)
     return spark.read.schema(DOCUMENT_SCHEMA).parquet(out)
 
 
@@ -130,6 +136,6 @@ def merge_into_store(spark: SparkSession, docs: DataFrame, pages: DataFrame, sto
 
 
 def merge_product_documents(spark: SparkSession, base: str) -> DataFrame:
-    c = crawl(spark, base)
+    c = crawl(spark, base, with_chains=True)
     store = work_path(spark, "document_store", input_key(base))
     return merge_into_store(spark, cat.product_documents(c, keep_page_id=True), c.pages, store).select("item_url", "doc", "page_id")
