@@ -86,9 +86,17 @@ reachable_pages = _job(cat.reachable_pages, with_chains=True)
 unreachable_pages = _job(cat.unreachable_pages, with_chains=True)
 
 
-def write_documents(docs: DataFrame, path: str) -> None:
-    """Write the documents dataset, replacing the previous run's output."""
-    docs.select(*DOCUMENT_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
+def write_documents(docs: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write the documents dataset, replacing the previous run's output.
+
+    ``fmt`` is ``parquet`` (the document as a map column) or ``json`` (one
+    JSON object per line, the document nested under ``doc``).
+    """
+    cols = docs.select(*DOCUMENT_SCHEMA.fieldNames())
+    if fmt == "json":
+        cols.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    else:
+        cols.write.mode("overwrite").parquet(path)
 
 
 def extract_catalog(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
