@@ -359,3 +359,27 @@ def unreachable_pages(c: Crawl, reachable: DataFrame | None = None) -> DataFrame
         .select("site_id", "url")
     )
     return under_root.join(reachable.select("site_id", "url"), ["site_id", "url"], "left_anti")
+
+
+def category_chain_lengths(c: Crawl) -> DataFrame:
+    """Per category chain: pages, listing entries, and whether it ends by looping back.
+
+    A pagination health report: very long chains, chains without entries and
+    chains whose last page links back into the chain stand out.
+    """
+    chains = category_page_chains(c)
+    sizes = c.pages.select("url", F.coalesce(F.size("entries"), F.lit(0)).alias("_entries"))
+    loops = pager_cycles(c, chains).select("category_url", F.lit(True).alias("ends_in_loop"))
+    return (
+        chains.join(sizes, "url", "left")
+        .groupBy("site_id", "category_url")
+        .agg(F.count(F.lit(1)).alias("pages"), F.sum("_entries").cast("bigint").alias("entries"))
+        .join(loops, "category_url", "left")
+        .select(
+            "site_id",
+            "category_url",
+            "pages",
+            "entries",
+            F.coalesce("ends_in_loop", F.lit(False)).alias("ends_in_loop"),
+        )
+    )

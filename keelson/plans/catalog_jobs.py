@@ -84,6 +84,7 @@ dead_product_links = _job(cat.dead_product_links, with_chains=True)
 products_listed_twice = _job(cat.products_listed_twice, with_chains=True)
 reachable_pages = _job(cat.reachable_pages, with_chains=True)
 unreachable_pages = _job(cat.unreachable_pages, with_chains=True)
+category_chain_lengths = _job(cat.category_chain_lengths, with_chains=True)
 
 
 def write_documents(docs: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -117,3 +117,21 @@ def test_dead_links(spark, world):
         if item is not None and pid is None
     ]
     assert bag(jobs.dead_product_links(spark, base).collect()) == bag(want)
+
+
+def test_category_chain_lengths(spark, world):
+    base, seeds, pages, _ = world
+    chain = ref.chains(seeds, pages)
+    stats = {}
+    for site, cat, url, n in chain:
+        pages_, entries, last = stats.get((site, cat), (0, 0, (0, None)))
+        stats[(site, cat)] = (pages_ + 1, entries + len(pages[url]["entries"] or []), max(last, (n, url)))
+    want = []
+    members = {}
+    for site, cat, url, _ in chain:
+        members.setdefault(cat, set()).add(url)
+    for (site, cat), (n, e, (_, last)) in stats.items():
+        p = pages[last]
+        nxt = p["next_url"] if p["has_row_list"] else None
+        want.append((site, cat, n, e, nxt in members[cat]))
+    assert bag(jobs.category_chain_lengths(spark, base).collect()) == bag(want)
