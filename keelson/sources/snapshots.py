@@ -63,3 +63,14 @@ def read_version(spark: SparkSession, base: str, table: str, version: str | None
     if version is None:
         raise FileNotFoundError(f"no committed version under {base}")
     return spark.read.parquet(version_path(base, version, table))
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p))

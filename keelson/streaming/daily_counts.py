@@ -1,0 +1,116 @@
+"""Running reservations per outing day, maintained incrementally from the feed.
+
+A stateful step keyed by reservation id keeps that reservation's winning
+version (latest recorded_at, then bid, sid and day text, nulls lowest) in the
+stream's checkpointed state. When a row beats the stored winner it emits two
+deltas: -1 for the old winner's day and +1 for the new one. Each micro-batch
+folds its deltas into the per-day counts, which hold one row per day,
+whatever the size of the feed. The counts after batch ``b`` are written under
+``b`` and derived only from the counts after ``b - 1``, so a batch replayed
+after a failure rewrites the same result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from keelson.functions import parse_day
+from keelson.sources.snapshots import child_names
+
+STATE_SCHEMA = "recorded_at timestamp, bid long, sid long, day string"
+DELTA_SCHEMA = "rsrvid long, day string, delta int"
+
+
+def _rank(recorded_at, bid, sid, day) -> tuple:
+    def part(v):
+        return (0,) if v is None or (isinstance(v, float) and v != v) or v is pd.NaT else (1, v)
+
+    return (part(recorded_at), part(bid), part(sid), part(day))
+
+
+def _clean(v):
+    return None if v is None or v is pd.NaT or (isinstance(v, float) and v != v) else v
+
+
+def winner_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep one reservation's winning version; emit day deltas when it changes."""
+    old = state.get if state.exists else None
+    best = old
+    best_rank = _rank(*old) if old is not None else None
+    for pdf in batches:
+        for rec, bid, sid, day in zip(pdf["recorded_at"], pdf["bid"], pdf["sid"], pdf["day"]):
+            cand = (_clean(rec), _clean(bid), _clean(sid), _clean(day))
+            cand = (cand[0], None if cand[1] is None else int(cand[1]), None if cand[2] is None else int(cand[2]), cand[3])
+            r = _rank(*cand)
+            if best_rank is None or r > best_rank:
+                best, best_rank = cand, r
+    if best is None or (old is not None and _rank(*old) == best_rank):
+        return
+    state.update(best)
+    rows = [(key[0], best[3], 1)]
+    if old is not None:
+        rows.append((key[0], old[3], -1))
+    yield pd.DataFrame(rows, columns=["rsrvid", "day", "delta"])
+
+
+def day_deltas(feed: DataFrame) -> DataFrame:
+    """The stream of per-reservation day deltas (see module notes)."""
+    rows = feed.where(F.col("rsrvid").isNotNull()).select(
+        "rsrvid", F.col("recorded_at").cast("timestamp").alias("recorded_at"), "bid", "sid", "day"
+    )
+    return rows.groupBy("rsrvid").applyInPandasWithState(
+        winner_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _batch_dir(root: str, batch_id: int) -> str:
+    return f"{root}/batch-{batch_id:012d}"
+
+
+def latest_counts(spark: SparkSession, root: str) -> DataFrame:
+    names = [n for n in child_names(spark, root) if n.startswith("batch-")]
+    if not names:
+        return spark.createDataFrame([], "day timestamp_ntz, reservations bigint")
+    return spark.read.parquet(f"{root}/{names[-1]}").where(F.col("reservations") > 0)
+
+
+def fold_deltas(spark: SparkSession, deltas: DataFrame, batch_id: int, root: str) -> None:
+    """Counts after ``batch_id`` = counts after the previous batch + this batch's deltas."""
+    change = (
+        deltas.select(parse_day("day").alias("day"), "delta")
+        .where(F.col("day").isNotNull())
+        .groupBy("day")
+        .agg(F.sum("delta").cast("bigint").alias("reservations"))
+    )
+    previous = [n for n in child_names(spark, root) if n.startswith("batch-") and n < f"batch-{batch_id:012d}"]
+    if previous:
+        change = change.unionByName(spark.read.parquet(f"{root}/{previous[-1]}"))
+    (
+        change.groupBy("day")
+        .agg(F.sum("reservations").alias("reservations"))
+        .write.mode("overwrite")
+        .parquet(_batch_dir(root, batch_id))
+    )
+
+
+def run_daily_counts(spark: SparkSession, feed: DataFrame, root: str, checkpoint: str) -> DataFrame:
+    """Consume everything available in ``feed``, keeping per-day counts; return the counts."""
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        fold_deltas(spark, batch, batch_id, root)
+
+    query = (
+        day_deltas(feed)
+        .writeStream.foreachBatch(on_batch)
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return latest_counts(spark, root)

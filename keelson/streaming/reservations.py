@@ -84,7 +84,7 @@ def reservations_stream_load(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_reservations_stream(spark: SparkSession, base: str) -> DataFrame:
     """Stream the feed and keep the running count of reservations per outing day."""
-    store_path, checkpoint = _paths(spark, base, "daily_reservations")
-    counts = store_path.rsplit("/", 1)[0] + "/counts"
-    run_feed(spark, reservation_feed(spark, base), store_path, checkpoint, counts)
-    return read_version(spark, counts, "daily")
+    from keelson.streaming.daily_counts import run_daily_counts
+
+    root = work_path(spark, "daily_reservations", input_key(base))
+    return run_daily_counts(spark, reservation_feed(spark, base), f"{root}/counts", f"{root}/_checkpoint")

@@ -113,3 +113,29 @@ def test_stream_restart_gives_the_same_table(spark, tmp_path):
     got = collect_bag(result)
     assert got == want
     assert result.count() == result.select("rsrvid").distinct().count()
+
+
+def test_daily_counts_stream_restarts_to_the_same_counts(spark, tmp_path):
+    from keelson.streaming.daily_counts import run_daily_counts
+
+    base = data_dir("odd")
+    incoming = tmp_path / "incoming"
+    os.makedirs(incoming)
+    pieces = read_table(spark, base, "reserves").orderBy(F.rand(5)).randomSplit([1.0] * 3, seed=2)
+    for i, p in enumerate(pieces):
+        p.coalesce(1).write.parquet(str(tmp_path / f"staged{i}"))
+
+    def arrive(i):
+        src = tmp_path / f"staged{i}"
+        for f in os.listdir(src):
+            if f.endswith(".parquet"):
+                os.link(src / f, incoming / f"part{i}-{f}")
+
+    root, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
+    arrive(1)
+    run_daily_counts(spark, reservation_feed(spark, str(incoming), "*.parquet", 1), root, ckpt)
+    arrive(0)
+    arrive(2)
+    got = collect_bag(run_daily_counts(spark, reservation_feed(spark, str(incoming), "*.parquet", 1), root, ckpt))
+    want = as_bag(rows_of(duck(base).execute(sql.DAILY_RESERVATIONS_SQL).fetchall()))
+    assert got == want
