@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -302,4 +301,4 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", "fetched_at", "html").mapInArrow(_parse_batches, PARSED_PAGE_SCHEMA)
 
 
-__all__ = ["PARSED_PAGE_SCHEMA", "Element", "page_fields", "parse_html", "parse_pages", "IntegerType"]
+__all__ = ["PARSED_PAGE_SCHEMA", "Element", "page_fields", "parse_html", "parse_pages"]

@@ -17,8 +17,6 @@ from keelson.plans.rental_changes import ReservationStore, feed_lateness_by_mont
 from keelson.plans.rental_load import (
     LOAD_ORDER,
     check_boats,
-    check_reserves,
-    check_reviews,
     check_sailors,
 
     plan_load,

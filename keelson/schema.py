@@ -11,7 +11,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DecimalType,
     IntegerType,
     LongType,
@@ -130,7 +129,6 @@ RESERVATION_LIST_TYPE = ArrayType(
 )
 
 __all__ = [
-    "BooleanType",
     "DOCUMENT_SCHEMA",
     "ForeignKey",
     "LOAD_ORDER",

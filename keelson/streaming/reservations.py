@@ -12,13 +12,10 @@ no row is dropped for arriving late.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keelson.config import input_key, work_path
-from keelson.functions import parse_day
 from keelson.plans.rental_changes import ReservationStore
 from keelson.schema import RAW_SCHEMAS
-from keelson.sources.snapshots import read_version, write_version
 
 
 def reservation_feed(
@@ -31,34 +28,17 @@ def reservation_feed(
     return reader.parquet(folder)
 
 
-def daily_counts(winners: DataFrame) -> DataFrame:
-    """Reservations per outing day among winning versions with a valid day."""
-    return (
-        winners.select("rsrvid", parse_day("day").alias("day"))
-        .where(F.col("day").isNotNull())
-        .groupBy("day")
-        .agg(F.count_distinct("rsrvid").alias("reservations"))
-    )
-
-
 def run_feed(
     spark: SparkSession,
     feed: DataFrame,
     store_path: str,
     checkpoint: str,
-    counts_path: str | None = None,
 ) -> ReservationStore:
-    """Consume everything available in ``feed`` into the store, then stop.
-
-    With ``counts_path`` the per-day counts are rewritten after every batch,
-    so a late or revised row moves its reservation to the right day.
-    """
+    """Consume everything available in ``feed`` into the store, then stop."""
     store = ReservationStore(spark, store_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         store.merge(batch, name=f"batch-{batch_id:012d}")
-        if counts_path:
-            write_version(spark, counts_path, {"daily": daily_counts(store.raw_table())})
 
     query = (
         feed.writeStream.foreachBatch(merge)
