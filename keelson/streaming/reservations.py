@@ -66,5 +66,5 @@ def daily_reservations_stream(spark: SparkSession, base: str) -> DataFrame:
     """Stream the feed and keep the running count of reservations per outing day."""
     from keelson.streaming.daily_counts import run_daily_counts
 
-    root = work_path(spark, "daily_reservations", input_key(base))
+    root = work_path(spark, "daily_reservation_counts", input_key(base))
     return run_daily_counts(spark, reservation_feed(spark, base), f"{root}/counts", f"{root}/_checkpoint")
