@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
+    IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -301,4 +303,59 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", "fetched_at", "html").mapInArrow(_parse_batches, PARSED_PAGE_SCHEMA)
 
 
-__all__ = ["PARSED_PAGE_SCHEMA", "Element", "page_fields", "parse_html", "parse_pages"]
+__all__ = ["ELEMENT_SCHEMA", "PARSED_PAGE_SCHEMA", "Element", "page_fields", "parse_html", "parse_pages", "select_elements"]
+
+
+ELEMENT_SCHEMA = StructType(
+    [
+        StructField("url", StringType()),
+        StructField("pos", IntegerType()),
+        StructField("tag", StringType()),
+        StructField("text", StringType()),
+        StructField("attrs", MapType(StringType(), StringType())),
+    ]
+)
+
+
+def _element_batches(tag: str, cls: str | None, element_id: str | None, attr: str | None):
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    schema = to_arrow_schema(ELEMENT_SCHEMA)
+    wanted = {}
+    if element_id is not None:
+        wanted["id"] = element_id
+    if attr is not None:
+        wanted[attr] = True
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cols = batch.to_pydict()
+            out = []
+            for url, html in zip(cols["url"], cols["html"]):
+                doc = parse_html(html or "")
+                for pos, el in enumerate(doc.find_all(tag, cls, **wanted)):
+                    out.append(
+                        {"url": url, "pos": pos, "tag": el.tag, "text": el.text(), "attrs": list(el.attrs.items())}
+                    )
+            yield pa.RecordBatch.from_pylist(out, schema=schema)
+
+    return run
+
+
+def select_elements(
+    pages: DataFrame,
+    tag: str,
+    cls: str | None = None,
+    element_id: str | None = None,
+    attr: str | None = None,
+) -> DataFrame:
+    """Every element of ``tag`` (optionally with class ``cls``, id ``element_id``,
+    or an ``attr`` attribute) in each page of ``pages(url, html)``, in document order.
+
+    Returns ``(url, pos, tag, text, attrs)``; ``text`` is the element text
+    (pieces stripped and joined) and ``attrs`` its decoded attributes.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return pages.select("url", "html").mapInArrow(_element_batches(tag, cls, element_id, attr), ELEMENT_SCHEMA)

@@ -135,3 +135,21 @@ def test_category_chain_lengths(spark, world):
         nxt = p["next_url"] if p["has_row_list"] else None
         want.append((site, cat, n, e, nxt in members[cat]))
     assert bag(jobs.category_chain_lengths(spark, base).collect()) == bag(want)
+
+
+def test_select_elements_agrees_with_links(spark, world):
+    from keelson.operators.html import select_elements
+    from keelson.plans import catalog as cat
+
+    base, _, pages, _ = world
+    from keelson.sources.tables import read_table
+
+    current = cat.latest_page_fetches(read_table(spark, base, "site_pages"))
+    got = bag(
+        (r.url, r.pos, r.attrs["href"])
+        for r in select_elements(current, "a", attr="href").collect()
+    )
+    want = bag((u, i, l["href"]) for u, p in pages.items() for i, l in enumerate(p["links"]))
+    assert got == want
+    titles = {r.url: r.text for r in select_elements(current, "title").where("pos = 0").collect()}
+    assert titles == {u: p["title"] for u, p in pages.items() if p["title"] is not None}

@@ -36,3 +36,20 @@ def test_documents_round_trip_as_json_and_parquet(spark, tmp_path):
         write_documents(df, out, fmt)
         back = spark.read.schema(DOCUMENT_SCHEMA).format(fmt).load(out)
         assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+
+
+def test_parser_survives_awkward_web_pages(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from keelson.operators.html import select_elements
+
+    pages = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "pages.parquet"))
+    n = pages.count()
+    titles = select_elements(pages, "title").where("pos = 0")
+    assert titles.count() == n
+    assert titles.where(F.col("text") == "").count() == 0
+    links = select_elements(pages, "a", attr="href")
+    assert links.where(~F.col("attrs")["href"].startswith("/")).count() == 0
+    assert links.select("url").distinct().count() > 0
