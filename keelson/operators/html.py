@@ -291,16 +291,30 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pylist(out, schema=schema)
 
 
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Give a CPU-heavy per-page step at least one task per core.
+
+    A large crawl arrives in many file splits and is parsed where it is read,
+    without a shuffle. Only an input with fewer splits than the cluster has
+    cores (at most a few splits' worth of pages) is spread out first.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Parse ``(page_id, url, fetched_at, html)`` rows into ``PARSED_PAGE_SCHEMA`` rows.
 
-    Runs as a narrow ``mapInArrow`` stage right after the scan. This module is
+    Runs as a ``mapInArrow`` stage right after the scan. This module is
     shipped to the Python workers by value, so executors need no installed copy.
     """
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return pages.select("page_id", "url", "fetched_at", "html").mapInArrow(_parse_batches, PARSED_PAGE_SCHEMA)
+    rows = spread_for_parsing(pages.select("page_id", "url", "fetched_at", "html"))
+    return rows.mapInArrow(_parse_batches, PARSED_PAGE_SCHEMA)
 
 
 __all__ = ["ELEMENT_SCHEMA", "PARSED_PAGE_SCHEMA", "Element", "page_fields", "parse_html", "parse_pages", "select_elements"]
@@ -358,4 +372,5 @@ def select_elements(
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return pages.select("url", "html").mapInArrow(_element_batches(tag, cls, element_id, attr), ELEMENT_SCHEMA)
+    rows = spread_for_parsing(pages.select("url", "html"))
+    return rows.mapInArrow(_element_batches(tag, cls, element_id, attr), ELEMENT_SCHEMA)
