@@ -291,19 +291,6 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pylist(out, schema=schema)
 
 
-def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Give a CPU-heavy per-page step at least one task per core.
-
-    A large crawl arrives in many file splits and is parsed where it is read,
-    without a shuffle. Only an input with fewer splits than the cluster has
-    cores (at most a few splits' worth of pages) is spread out first.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Parse ``(page_id, url, fetched_at, html)`` rows into ``PARSED_PAGE_SCHEMA`` rows.
 
@@ -312,8 +299,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """
     from pyspark import cloudpickle
 
+    from keelson.operators.partitioning import spread_small_input
+
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    rows = spread_for_parsing(pages.select("page_id", "url", "fetched_at", "html"))
+    rows = spread_small_input(pages.select("page_id", "url", "fetched_at", "html"))
     return rows.mapInArrow(_parse_batches, PARSED_PAGE_SCHEMA)
 
 
@@ -371,6 +360,8 @@ def select_elements(
     """
     from pyspark import cloudpickle
 
+    from keelson.operators.partitioning import spread_small_input
+
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    rows = spread_for_parsing(pages.select("url", "html"))
+    rows = spread_small_input(pages.select("url", "html"))
     return rows.mapInArrow(_element_batches(tag, cls, element_id, attr), ELEMENT_SCHEMA)

@@ -1,0 +1,18 @@
+"""Keeping every core busy when an input arrives in too few splits."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy row work at least one task per core.
+
+    A large table arrives in many file splits and is processed where it is
+    read, without a shuffle. Only an input with fewer splits than the cluster
+    has cores (so at most a few splits' worth of rows) is spread out first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

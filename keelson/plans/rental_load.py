@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from keelson.config import input_key, work_path
 from keelson.functions import is_bad_day, is_bad_score, parse_day, parse_score, too_long
 from keelson.operators.integrity import conflicting_keys, flag_present
+from keelson.operators.partitioning import spread_small_input
 from keelson.schema import LOAD_ORDER, RAW_SCHEMAS, SPECS
 from keelson.sources.snapshots import read_version
 from keelson.sources.tables import read_raw
@@ -220,7 +221,7 @@ def run_load(spark: SparkSession, base: str, target: str | None = None) -> tuple
 
     target = target or load_target(spark, base)
     version = new_version()
-    raw = read_raw(spark, base, RAW_TABLES)
+    raw = {n: spread_small_input(df) for n, df in read_raw(spark, base, RAW_TABLES).items()}
     held: list[DataFrame] = []
 
     def hold(checked: Checked) -> Checked:
