@@ -156,8 +156,9 @@ def not_in(left: DataFrame, right: DataFrame, cols: str | Sequence[str]) -> Data
     An empty right side keeps every left row, nulls included.
     """
     cols = _keys(cols)
+    # One distinct projection feeds every branch, so its exchange is computed once and reused.
+    r = right.select(*cols).distinct()
     n = len(cols)
-    r = right.select(*cols)
     parts: list[DataFrame] = []
     for size in range(n, -1, -1):
         for non_null in combinations(cols, size):

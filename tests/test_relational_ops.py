@@ -94,3 +94,13 @@ def test_only_and_never_are_disjoint_without_nulls(spark):
     assert only.isdisjoint(never)
     for s in only:
         assert any(f == s and b in (1, 2) for f, b in rows)
+
+
+def test_duplicate_facts_do_not_change_division(spark):
+    rows = [(s, b) for s in range(1, 6) for b in range(1, 4) if (s + b) % 4]
+    facts = spark.createDataFrame(rows, "s int, b int")
+    doubled = facts.unionByName(facts).unionByName(facts.where("b = 1"))
+    divisor = spark.createDataFrame([(1,), (2,), (3,)], "b int")
+    once = sorted(r.s for r in divide(facts, divisor, "s", "b").collect())
+    many = sorted(r.s for r in divide(doubled, divisor, "s", "b").collect())
+    assert once == many
