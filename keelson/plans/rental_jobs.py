@@ -201,6 +201,3 @@ multi_review_reservations = _question(q.multi_review_reservations)
 boat_reservation_lists = _question(q.boat_reservation_lists)
 approx_renters_per_boat = _question(q.approx_renters_per_boat)
 approx_median_age_per_rating = _question(q.approx_median_age_per_rating)
-
-__all__ = [n for n in dir() if not n.startswith("_")]
-
