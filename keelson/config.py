@@ -63,6 +63,18 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "keelson", *parts])
 
 
+# Format tag of what the streaming jobs keep under the shared folder (their
+# checkpoints and outputs). A change to what a stream stores must change the
+# tag, so that it starts from fresh state instead of resuming a checkpoint
+# whose output no longer matches.
+STREAM_STATE_FORMAT = "s1"
+
+
+def stream_path(spark: SparkSession, name: str, key: str) -> str:
+    """Working folder of one streaming job over one input."""
+    return work_path(spark, "streams", STREAM_STATE_FORMAT, name, key)
+
+
 def input_key(path: str) -> str:
     """A short stable name for an input folder, used to keep outputs apart."""
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.config import input_key, work_path
+from keelson.config import input_key, stream_path
 from keelson.operators.html import PARSED_PAGE_SCHEMA, parse_pages
 from keelson.plans import catalog as cat
 from keelson.schema import RAW_SCHEMAS
@@ -71,7 +71,7 @@ def page_fetch_stream(
 
 
 def extract_catalog_stream(spark: SparkSession, base: str) -> DataFrame:
-    root = work_path(spark, "catalog_stream", input_key(base))
+    root = stream_path(spark, "catalog_stream", input_key(base))
     return run_catalog_stream(
         spark,
         read_table(spark, base, "crawl_seeds"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.config import input_key, work_path
+from keelson.config import input_key, stream_path
 from keelson.plans.rental_changes import ReservationStore
 from keelson.schema import RAW_SCHEMAS
 
@@ -51,7 +51,7 @@ def run_feed(
 
 
 def _paths(spark: SparkSession, base: str, name: str) -> tuple[str, str]:
-    root = work_path(spark, name, input_key(base))
+    root = stream_path(spark, name, input_key(base))
     return f"{root}/store", f"{root}/_checkpoint"
 
 
@@ -66,5 +66,5 @@ def daily_reservations_stream(spark: SparkSession, base: str) -> DataFrame:
     """Stream the feed and keep the running count of reservations per outing day."""
     from keelson.streaming.daily_counts import run_daily_counts
 
-    root = work_path(spark, "daily_reservation_counts", input_key(base))
+    root = stream_path(spark, "daily_reservation_counts", input_key(base))
     return run_daily_counts(spark, reservation_feed(spark, base), f"{root}/counts", f"{root}/_checkpoint")
