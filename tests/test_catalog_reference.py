@@ -153,3 +153,54 @@ def test_select_elements_agrees_with_links(spark, world):
     assert got == want
     titles = {r.url: r.text for r in select_elements(current, "title").where("pos = 0").collect()}
     assert titles == {u: p["title"] for u, p in pages.items() if p["title"] is not None}
+
+
+def test_fetch_health(spark, world):
+    base, _, _, fetches = world
+    by_url = {}
+    for f in fetches:
+        by_url.setdefault(f["url"], []).append(f)
+    want = []
+    for url, rows in by_url.items():
+        last = ref.newest(rows)
+        if last["status"] != 200 or last["html"] is None:
+            good = [r for r in rows if r["status"] == 200 and r["html"] is not None]
+            want.append((url, last["status"], last["fetched_at"], ref.newest(good)["fetched_at"] if good else None))
+    assert bag(jobs.fetch_health(spark, base).collect()) == bag(want)
+
+
+def test_document_key_collisions(spark, world):
+    base, _, pages, _ = world
+    want = []
+    for url, p in pages.items():
+        if not p["is_product"] or not p["has_table"]:
+            continue
+        seen = {}
+        for r in p["table_rows"]:
+            if r["header"] is None:
+                continue
+            k = r["header"].replace(" ", "_").replace(".", "").replace("(", "").replace(")", "")
+            n, _ = seen.get(k, (0, None))
+            seen[k] = (n + 1, r["value"])
+        want.extend((url, k, n, v) for k, (n, v) in seen.items() if n >= 2)
+    assert bag(jobs.document_key_collisions(spark, base).collect()) == bag(want)
+
+
+def test_merge_product_documents_is_idempotent(spark, world, tmp_path):
+    from keelson.plans import catalog as cat
+
+    base, seeds, pages, _ = world
+    c = jobs.crawl(spark, base, with_chains=True)
+    docs = cat.product_documents(c, keep_page_id=True)
+    store = str(tmp_path / "store")
+    first = bag(jobs.merge_into_store(spark, docs, c.pages, store).collect())
+    again = bag(jobs.merge_into_store(spark, docs, c.pages, store).collect())
+    assert first == again
+    best = {}
+    for site, category, url, pos, item, doc, failed in ref.documents(seeds, pages):
+        if not failed and (item not in best or (category, url, pos) < best[item][0]):
+            best[item] = ((category, url, pos), doc)
+    got = {r[0]: r for r in first}
+    assert set(got) == set(best)
+    for item, (_, doc) in best.items():
+        assert got[item][1] == tuple(sorted(doc.items())) and got[item][2] == pages[item]["page_id"]
