@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, TimestampNTZType
 
 from keelson.config import input_key, work_path
 from keelson.plans import catalog as cat
 from keelson.schema import DOCUMENT_SCHEMA
-from keelson.sources.snapshots import latest_version, read_version, write_version
+from keelson.sources.keyed_store import KeyedStore
 from keelson.sources.tables import read_table
 
 _PARSED: dict[tuple[str, str], str] = {}
@@ -111,12 +112,28 @@ def extract_catalog(spark: SparkSession, base: str, out: str | None = None) -> D
     return spark.read.schema(DOCUMENT_SCHEMA).parquet(out)
 
 
+DOCUMENT_STORE_SCHEMA = StructType(
+    [
+        StructField("item_url", StringType()),
+        StructField("doc", MapType(StringType(), StringType())),
+        StructField("page_id", LongType()),
+        StructField("fetched_at", TimestampNTZType()),
+    ]
+)
+
+
+def document_store(spark: SparkSession, path: str) -> KeyedStore:
+    """Documents keyed by item_url; the one from the newest product page wins."""
+    return KeyedStore(spark, path, "item_url", ("fetched_at", "page_id"), DOCUMENT_STORE_SCHEMA)
+
+
 def merge_into_store(spark: SparkSession, docs: DataFrame, pages: DataFrame, store: str) -> DataFrame:
     """Upsert good documents into the store keyed by item_url; the newest product page wins.
 
     Among several entries of one product the least (category_url,
-    listing_url, pos) gives the document. The merged store is committed as a
-    new version, so reruns and interrupted runs leave one row per product.
+    listing_url, pos) gives the document. A merge writes only this run's
+    documents; merging the same crawl again, or crawls in fetch-time order,
+    leaves one row per product holding the newest successful page.
     """
     good = docs.where(F.col("error").isNull())
     fresh = (
@@ -131,17 +148,9 @@ def merge_into_store(spark: SparkSession, docs: DataFrame, pages: DataFrame, sto
         .join(pages.select("page_id", "fetched_at"), "page_id")
         .select("item_url", "doc", "page_id", "fetched_at")
     )
-    previous = latest_version(spark, store)
-    merged = fresh
-    if previous is not None:
-        merged = read_version(spark, store, "documents", previous).unionByName(fresh)
-    winners = (
-        merged.groupBy("item_url")
-        .agg(F.max_by(F.struct("doc", "page_id", "fetched_at"), F.struct("fetched_at", "page_id")).alias("w"))
-        .select("item_url", "w.doc", "w.page_id", "w.fetched_at")
-    )
-    version = write_version(spark, store, {"documents": winners})
-    return read_version(spark, store, "documents", version)
+    target = document_store(spark, store)
+    target.merge(fresh)
+    return target.table()
 
 
 def merge_product_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from keelson.functions import parse_day
 from keelson.operators.integrity import cascade_delete
 from keelson.plans.rental_load import RentalTables
-from keelson.sources.snapshots import new_version, read_version, write_version
+from keelson.schema import RAW_SCHEMAS
+from keelson.sources.keyed_store import KeyedStore
+from keelson.sources.snapshots import read_version, write_version
 
 # Boat -> its reservations -> their reviews.
 BOAT_CASCADE = (("boats", "reserves", "bid"), ("reserves", "reviews", "rsrvid"))
@@ -39,93 +41,19 @@ def run_cascade_delete(spark: SparkSession, t: RentalTables, predicate: Column,
 VERSION_ORDER = ("recorded_at", "bid", "sid", "day")
 
 
-def latest_reservation_versions(feed: DataFrame) -> DataFrame:
-    """One row per rsrvid with its winning version; raw day text kept for later merges.
+class ReservationStore(KeyedStore):
+    """The reservation feed merged into one row per rsrvid (see ``KeyedStore``).
 
-    ``max`` over a struct compares field by field with nulls lowest, and it is
-    associative and commutative, so the result does not depend on how the
-    feed is split into batches or in which order they arrive.
-    """
-    return (
-        feed.where(F.col("rsrvid").isNotNull())
-        .groupBy("rsrvid")
-        .agg(F.max(F.struct(*VERSION_ORDER)).alias("_v"))
-        .select("rsrvid", *[F.col(f"_v.{c}").alias(c) for c in VERSION_ORDER])
-    )
-
-
-class ReservationStore:
-    """Reservation table keyed by rsrvid, merged batch by batch (merge on read).
-
-    Each merge writes the batch's winning versions as one change set; the
-    table is the winning version per rsrvid over all change sets. Writing a
-    change set under a fixed name is idempotent, and the winner rule is order
-    free, so replays and restarts leave the same table.
-
-    Compaction keeps reads proportional to the table rather than to the
-    number of batches: it commits the current winners as a snapshot that
-    lists the change sets folded into it, and later reads take that snapshot
-    plus the change sets it does not list. Merges compact on their own once
-    ``compact_after`` change sets are pending.
+    Stored rows keep the raw day text, so that later merges can still break
+    ties on it; ``table`` parses it.
     """
 
     def __init__(self, spark: SparkSession, path: str, compact_after: int = 32):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.compact_after = compact_after
-
-    def merge(self, batch: DataFrame, name: str | None = None) -> str:
-        name = name or new_version()
-        cols = ["rsrvid", "sid", "bid", "day", "recorded_at"]
-        latest_reservation_versions(batch.select(*cols)).write.mode("overwrite").parquet(
-            f"{self.path}/changes/{name}"
-        )
-        if len(self._pending()[1]) >= self.compact_after:
-            self.compact()
-        return name
-
-    def _pending(self) -> tuple[str | None, list[str]]:
-        """The newest compaction and the change sets it has not folded in."""
-        from keelson.sources.snapshots import child_names, latest_version
-
-        snapshot = latest_version(self.spark, f"{self.path}/compacted")
-        folded: set[str] = set()
-        if snapshot is not None:
-            names = read_version(self.spark, f"{self.path}/compacted", "folded", snapshot)
-            folded = {r.name for r in names.collect()}
-        pending = [n for n in child_names(self.spark, f"{self.path}/changes") if n not in folded]
-        return snapshot, pending
-
-    def changes(self) -> DataFrame:
-        from keelson.schema import RAW_SCHEMAS
-
-        schema = RAW_SCHEMAS["reserves"]
-        snapshot, pending = self._pending()
-        parts = [self.spark.read.schema(schema).parquet(f"{self.path}/changes/{n}") for n in pending]
-        if snapshot is not None:
-            parts.append(read_version(self.spark, f"{self.path}/compacted", "winners", snapshot))
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def compact(self) -> str:
-        """Commit the current winners as a snapshot; earlier files are left in place."""
-        snapshot, pending = self._pending()
-        folded = pending
-        if snapshot is not None:
-            previous = read_version(self.spark, f"{self.path}/compacted", "folded", snapshot)
-            folded = sorted({r.name for r in previous.collect()} | set(pending))
-        names = self.spark.createDataFrame([(n,) for n in folded], "name string")
-        return write_version(
-            self.spark, f"{self.path}/compacted", {"winners": self.raw_table(), "folded": names}
-        )
+        super().__init__(spark, path, "rsrvid", VERSION_ORDER, RAW_SCHEMAS["reserves"], compact_after)
 
     def raw_table(self) -> DataFrame:
         """Winning versions with the raw day text."""
-        return latest_reservation_versions(self.changes())
+        return super().table()
 
     def table(self) -> DataFrame:
         return self.raw_table().select(

@@ -1,0 +1,98 @@
+"""A table keyed by one column, merged batch by batch (merge on read, with compaction).
+
+Each merge writes the batch's winning row per key as one change set; the
+table is the winning row per key over all change sets, the winner being the
+row with the greatest ``order`` columns (compared left to right, nulls
+lowest). Writing a change set under a fixed name is idempotent and the winner
+rule is order free, so replayed or reordered batches leave the same table.
+
+Compaction keeps reads proportional to the table rather than to the number
+of batches: it commits the current winners as a snapshot listing the change
+sets folded into it, and later reads take that snapshot plus the change sets
+it does not list. Merges compact on their own once ``compact_after`` change
+sets are pending. Files of earlier runs are left in place.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from keelson.sources.snapshots import child_names, latest_version, new_version, read_version, write_version
+
+
+class KeyedStore:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        order: Sequence[str],
+        schema: StructType,
+        compact_after: int = 32,
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.order = list(order)
+        self.schema = schema
+        self.compact_after = compact_after
+
+    def winners(self, rows: DataFrame) -> DataFrame:
+        """The winning row per key among ``rows``."""
+        cols = [c for c in self.schema.fieldNames() if c != self.key]
+        return (
+            rows.where(F.col(self.key).isNotNull())
+            .groupBy(self.key)
+            .agg(F.max_by(F.struct(*cols), F.struct(*self.order)).alias("_w"))
+            .select(self.key, *[F.col(f"_w.{c}").alias(c) for c in cols])
+        )
+
+    def merge(self, batch: DataFrame, name: str | None = None) -> str:
+        name = name or new_version()
+        self.winners(batch.select(*self.schema.fieldNames())).write.mode("overwrite").parquet(
+            f"{self.path}/changes/{name}"
+        )
+        if len(self._pending()[1]) >= self.compact_after:
+            self.compact()
+        return name
+
+    def _pending(self) -> tuple[str | None, list[str]]:
+        """The newest compaction and the change sets it has not folded in."""
+        snapshot = latest_version(self.spark, f"{self.path}/compacted")
+        folded: set[str] = set()
+        if snapshot is not None:
+            names = read_version(self.spark, f"{self.path}/compacted", "folded", snapshot)
+            folded = {r.name for r in names.collect()}
+        pending = [n for n in child_names(self.spark, f"{self.path}/changes") if n not in folded]
+        return snapshot, pending
+
+    def changes(self) -> DataFrame:
+        snapshot, pending = self._pending()
+        parts = [self.spark.read.schema(self.schema).parquet(f"{self.path}/changes/{n}") for n in pending]
+        if snapshot is not None:
+            parts.append(read_version(self.spark, f"{self.path}/compacted", "winners", snapshot))
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def compact(self) -> str:
+        """Commit the current winners as a snapshot; earlier files are left in place."""
+        snapshot, pending = self._pending()
+        folded = set(pending)
+        if snapshot is not None:
+            previous = read_version(self.spark, f"{self.path}/compacted", "folded", snapshot)
+            folded |= {r.name for r in previous.collect()}
+        names = self.spark.createDataFrame([(n,) for n in sorted(folded)], "name string")
+        winners = KeyedStore.table(self)
+        return write_version(self.spark, f"{self.path}/compacted", {"winners": winners, "folded": names})
+
+    def table(self) -> DataFrame:
+        """The winning row per key over the whole store."""
+        return self.winners(self.changes())
