@@ -1,4 +1,4 @@
-"""A plain-Python walk of a stored crawl, used as the brute-force reference.
+"""A plain-Python, one-page-at-a-time walk of a stored crawl, used as the brute-force check.
 
 It follows the same rules as the Spark jobs one page and one link at a time
 (as a sequential crawler would), using the same per-page field extraction.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from keelson.plans import catalog_jobs as jobs
-from tests import crawl_reference as ref
+from tests import sequential_crawl as ref
 from tests.conftest import as_bag, data_dir, norm
 
 FOLDERS = ["sf0.001", "odd", "sf0.01"]
