@@ -1,10 +1,10 @@
 """Keeping extracted product documents current while page fetches arrive.
 
 ``site_pages`` is read as a stream. Each micro-batch parses its successful
-fetches (once each) and records them as a change set of parsed pages under
-the batch id; the current page of a URL is the newest parsed fetch over all
-change sets, so a failed later fetch changes nothing and a newer good one
-replaces the old. After each batch the catalogue is rebuilt from the parsed
+fetches (once each) and merges them into a keyed store of parsed pages under
+the batch id; the current page of a URL is the newest parsed fetch in the
+store, so a failed later fetch changes nothing and a newer good one replaces
+the old. After each batch the catalogue is rebuilt from the parsed
 current pages (no HTML is parsed twice) and committed as a new version, so
 pages linked before they arrived are picked up when they arrive, and a
 restart converges to the same output.
@@ -13,23 +13,19 @@ restart converges to the same output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keelson.config import input_key, stream_path
 from keelson.operators.html import PARSED_PAGE_SCHEMA, parse_pages
 from keelson.plans import catalog as cat
 from keelson.schema import RAW_SCHEMAS
+from keelson.sources.keyed_store import KeyedStore
 from keelson.sources.snapshots import read_version, write_version
 from keelson.sources.tables import read_table
 
 
-def newest_parsed(changes: DataFrame) -> DataFrame:
-    cols = PARSED_PAGE_SCHEMA.fieldNames()
-    return (
-        changes.groupBy("url")
-        .agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "page_id")).alias("p"))
-        .select("p.*")
-    )
+def parsed_page_store(spark: SparkSession, path: str) -> KeyedStore:
+    """Parsed fetches keyed by URL; the newest fetch (ties to the larger page_id) is current."""
+    return KeyedStore(spark, path, "url", ("fetched_at", "page_id"), PARSED_PAGE_SCHEMA)
 
 
 def run_catalog_stream(
@@ -40,14 +36,12 @@ def run_catalog_stream(
     checkpoint: str,
 ) -> DataFrame:
     """Consume the available fetches, keep the documents current, return the latest documents."""
-    parsed_root = f"{root}/parsed"
+    parsed = parsed_page_store(spark, f"{root}/parsed")
     docs_root = f"{root}/documents"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        good = batch.where(cat.successful(batch))
-        newest_parsed(parse_pages(good)).write.mode("overwrite").parquet(f"{parsed_root}/batch-{batch_id:012d}")
-        pages = newest_parsed(spark.read.schema(PARSED_PAGE_SCHEMA).parquet(f"{parsed_root}/*"))
-        docs = cat.product_documents(cat.Crawl(seeds, pages, None))
+        parsed.merge(parse_pages(batch.where(cat.successful(batch))), name=f"batch-{batch_id:012d}")
+        docs = cat.product_documents(cat.Crawl(seeds, parsed.table(), None))
         write_version(spark, docs_root, {"documents": docs})
 
     query = (
