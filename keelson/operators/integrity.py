@@ -47,13 +47,17 @@ def orphans(child: DataFrame, parent: DataFrame, on: str, parent_col: str | None
     return child.where(F.col(on).isNotNull()).join(parent_keys, on, "left_anti")
 
 
-def flag_present(df: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:
+def flag_present(df: DataFrame, keys: DataFrame, on: str, flag: str, unique: bool = False) -> DataFrame:
     """Add boolean ``flag``: whether the row's ``on`` value occurs in ``keys``.
 
-    The key set is reduced to distinct values first; adaptive execution turns
-    the join into a broadcast when that set proves small at runtime.
+    The key set is reduced to distinct values first (skipped when the caller
+    knows ``on`` is already unique in ``keys``); adaptive execution turns the
+    join into a broadcast when that set proves small at runtime.
     """
-    marked = keys.select(on).where(F.col(on).isNotNull()).distinct().withColumn(flag, F.lit(True))
+    marked = keys.select(on).where(F.col(on).isNotNull())
+    if not unique:
+        marked = marked.distinct()
+    marked = marked.withColumn(flag, F.lit(True))
     return df.join(marked, on, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

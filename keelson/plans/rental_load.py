@@ -96,8 +96,9 @@ def check_reserves(raw: DataFrame, sailors: DataFrame, boats: DataFrame) -> Chec
     """Reservations: one (sid, bid, day) version per id, a real day, loaded parents."""
     cols = RAW_SCHEMAS["reserves"].fieldNames()
     marked = _mark_conflicts(raw, "rsrvid", ["sid", "bid", "day"])
-    marked = flag_present(marked, sailors, "sid", "_sid_ok")
-    marked = flag_present(marked, boats, "bid", "_bid_ok")
+    # Loaded parents hold each key once.
+    marked = flag_present(marked, sailors, "sid", "_sid_ok", unique=True)
+    marked = flag_present(marked, boats, "bid", "_bid_ok", unique=True)
     orphan = (F.col("sid").isNotNull() & ~F.col("_sid_ok")) | (F.col("bid").isNotNull() & ~F.col("_bid_ok"))
     reason = _first_reason(
         ("null_key", F.col("rsrvid").isNull()),
@@ -111,7 +112,7 @@ def check_reserves(raw: DataFrame, sailors: DataFrame, boats: DataFrame) -> Chec
 def check_reviews(raw: DataFrame, reserves: DataFrame) -> Checked:
     """Reviews: no null key column, text within 160 characters, a real day, a valid score, a loaded reservation."""
     cols = RAW_SCHEMAS["reviews"].fieldNames()
-    marked = flag_present(raw, reserves, "rsrvid", "_parent_ok")
+    marked = flag_present(raw, reserves, "rsrvid", "_parent_ok", unique=True)
     any_null = F.lit(False)
     for c in cols:
         any_null = any_null | F.col(c).isNull()
