@@ -73,8 +73,9 @@ def latest_fetch_status(fetches: DataFrame) -> DataFrame:
     )
 
 
-def fetch_health(c: Crawl) -> DataFrame:
-    last = latest_fetch_status(c.fetches)
+def fetch_health(fetches: DataFrame) -> DataFrame:
+    """URLs whose newest fetch failed, with the time of their newest good fetch."""
+    last = latest_fetch_status(fetches)
     return last.where((F.col("last.status") != 200) | F.col("last.no_body")).select(
         "url", F.col("last.status").alias("status"), F.col("last.fetched_at").alias("fetched_at"), "last_ok_at"
     )

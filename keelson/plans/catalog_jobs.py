@@ -6,6 +6,8 @@ current pages are written to the shared folder; every job reads those.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, TimestampNTZType
@@ -34,7 +36,8 @@ def crawl(spark: SparkSession, base: str, with_chains: bool = False) -> cat.Craw
     key = (str(id(spark._jsparkSession)), base.rstrip("/"))
     site_pages = read_table(spark, base, "site_pages")
     if key not in _PARSED:
-        path = work_path(spark, "parsed_pages", input_key(base))
+        # A folder of its own, so concurrent sessions never overwrite each other.
+        path = work_path(spark, "parsed_pages", input_key(base), uuid.uuid4().hex)
         cat.current_pages(site_pages).write.mode("overwrite").parquet(path)
         _PARSED[key] = path
     pages = spark.read.parquet(_PARSED[key])
@@ -42,7 +45,7 @@ def crawl(spark: SparkSession, base: str, with_chains: bool = False) -> cat.Craw
     if not with_chains:
         return c
     if key not in _CHAINS:
-        path = work_path(spark, "chains", input_key(base))
+        path = work_path(spark, "chains", input_key(base), uuid.uuid4().hex)
         cat.category_page_chains(c).write.mode("overwrite").parquet(path)
         _CHAINS[key] = path
     c.chains = spark.read.parquet(_CHAINS[key])
@@ -54,8 +57,7 @@ def latest_page_fetches(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fetch_health(spark: SparkSession, base: str) -> DataFrame:
-    site_pages = read_table(spark, base, "site_pages")
-    return cat.fetch_health(cat.Crawl(None, None, fetch_index(site_pages)))
+    return cat.fetch_health(fetch_index(read_table(spark, base, "site_pages")))
 
 
 def _job(fn, with_chains: bool = False):
