@@ -56,6 +56,7 @@ class Crawl:
 
 
 def latest_page_fetches(site_pages: DataFrame) -> DataFrame:
+    """The newest successful fetch of each URL, with its HTML."""
     ok = site_pages.where(successful(site_pages))
     return (
         ok.groupBy("url")
@@ -82,12 +83,14 @@ def fetch_health(fetches: DataFrame) -> DataFrame:
 
 
 def page_links_resolved(c: Crawl) -> DataFrame:
+    """Every link of every current page in document order, resolved to an absolute URL."""
     return c.pages.select("url", F.posexplode("links").alias("pos", "l")).select(
         "url", F.col("pos").cast("int").alias("pos"), "l.href", F.col("l.target").alias("target_url")
     )
 
 
 def page_title_texts(c: Crawl) -> DataFrame:
+    """The title text of every current page (null without a title element)."""
     return c.pages.select("url", "title")
 
 
@@ -96,6 +99,7 @@ def _home_pages(c: Crawl) -> DataFrame:
 
 
 def category_links(c: Crawl) -> DataFrame:
+    """Category URLs on each seed's home page, skipping the first 'everything' link."""
     return (
         _home_pages(c)
         .select("site_id", F.posexplode("side_links").alias("pos", "category_url"))
@@ -105,6 +109,7 @@ def category_links(c: Crawl) -> DataFrame:
 
 
 def listing_entries(c: Crawl) -> DataFrame:
+    """Product entries of every listing page: link title and resolved product URL."""
     return (
         c.pages.where(F.col("entries").isNotNull())
         .select("url", F.posexplode("entries").alias("pos", "e"))
@@ -113,6 +118,7 @@ def listing_entries(c: Crawl) -> DataFrame:
 
 
 def listing_next_links(c: Crawl) -> DataFrame:
+    """For each listing page, the resolved next-page URL, or null on the last page."""
     return c.pages.where(F.col("has_row_list")).select("url", "next_url")
 
 
@@ -121,6 +127,7 @@ def _page_ids(c: Crawl) -> DataFrame:
 
 
 def category_page_chains(c: Crawl) -> DataFrame:
+    """All pages of each category, following next links until the chain ends or repeats."""
     if c.chains is not None:
         return c.chains
     starts = (
@@ -142,6 +149,7 @@ def category_page_chains(c: Crawl) -> DataFrame:
 
 
 def pager_cycles(c: Crawl, chains: DataFrame | None = None) -> DataFrame:
+    """Category chains whose last page links back to a page already in the chain."""
     chains = chains if chains is not None else category_page_chains(c)
     last = chains.groupBy("site_id", "category_url").agg(F.max("page_no").alias("page_no"))
     last_pages = chains.join(last, ["site_id", "category_url", "page_no"]).join(listing_next_links(c), "url")
@@ -152,6 +160,7 @@ def pager_cycles(c: Crawl, chains: DataFrame | None = None) -> DataFrame:
 
 
 def listing_product_pairs(c: Crawl, chains: DataFrame | None = None) -> DataFrame:
+    """Each reachable listing entry with the page_id of its stored product page (null when dead)."""
     chains = chains if chains is not None else category_page_chains(c)
     entries = listing_entries(c).withColumnRenamed("url", "listing_url")
     products = _page_ids(c).select(F.col("url").alias("item_url"), F.col("page_id").alias("product_page_id"))
@@ -168,10 +177,12 @@ def _product_pages(c: Crawl) -> DataFrame:
 
 
 def product_descriptions(c: Crawl) -> DataFrame:
+    """The optional description text of every product page."""
     return _product_pages(c).select("url", "description")
 
 
 def product_attribute_tables(c: Crawl) -> DataFrame:
+    """Header and value of each row of every product page's information table."""
     return (
         _product_pages(c)
         .where(F.col("has_table"))
@@ -181,10 +192,12 @@ def product_attribute_tables(c: Crawl) -> DataFrame:
 
 
 def product_star_ratings(c: Crawl) -> DataFrame:
+    """Whether each product page has the stock paragraph, and its star-rating word."""
     return _product_pages(c).select("url", "has_stock", "stars")
 
 
 def document_key_collisions(c: Crawl) -> DataFrame:
+    """Product pages whose table writes one (renamed) document key more than once, with the last value."""
     rows = product_attribute_tables(c).where(F.col("header").isNotNull())
     return (
         rows.groupBy("url", normalize_key("header").alias("key"))
@@ -285,6 +298,7 @@ def product_documents(c: Crawl, pairs: DataFrame | None = None, keep_page_id: bo
 
 
 def dead_product_links(c: Crawl, pairs: DataFrame | None = None) -> DataFrame:
+    """Reachable entries whose product page has no current fetch, with the last status seen."""
     pairs = pairs if pairs is not None else listing_product_pairs(c)
     last = latest_fetch_status(c.fetches).select(F.col("url").alias("item_url"), F.col("last.status").alias("last_status"))
     return (
@@ -295,6 +309,7 @@ def dead_product_links(c: Crawl, pairs: DataFrame | None = None) -> DataFrame:
 
 
 def products_listed_twice(c: Crawl, pairs: DataFrame | None = None) -> DataFrame:
+    """Products in two or more reachable listing entries, with entry and category counts."""
     pairs = pairs if pairs is not None else listing_product_pairs(c)
     return (
         pairs.where(F.col("item_url").isNotNull())
@@ -330,6 +345,7 @@ def chain_shortcuts(chains: DataFrame) -> DataFrame:
 
 
 def reachable_pages(c: Crawl) -> DataFrame:
+    """Stored pages reachable from each seed's home page, with their least link distance."""
     roots = _home_pages(c).select(F.col("site_id").alias("group"), "url")
     current = _page_ids(c).select(F.col("url").alias("dst"))
     links = (
@@ -353,6 +369,7 @@ def url_prefixes(url: Column) -> Column:
 
 
 def unreachable_pages(c: Crawl, reachable: DataFrame | None = None) -> DataFrame:
+    """Current pages under a seed's root URL that no chain of links from its home page reaches."""
     reachable = reachable if reachable is not None else reachable_pages(c)
     under_root = (
         c.pages.select("url", F.explode(url_prefixes(F.col("url"))).alias("root_url"))

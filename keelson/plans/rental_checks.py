@@ -15,10 +15,12 @@ from keelson.schema import SPECS
 
 
 def key_violations_sailors(sailors: DataFrame) -> DataFrame:
+    """Member ids held by two or more raw rows (or null), with rows and distinct versions."""
     return key_violations(sailors, ["sid"], ["sname", "rating", "age"]).select("sid", "rows", "versions")
 
 
 def key_violations_reserves(reserves: DataFrame) -> DataFrame:
+    """Reservation ids in two or more raw rows (or null): rows, versions, first and last record time."""
     grouped = reserves.groupBy("rsrvid").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.struct("sid", "bid", "day")).alias("versions"),
@@ -29,6 +31,7 @@ def key_violations_reserves(reserves: DataFrame) -> DataFrame:
 
 
 def key_violations_reviews(reviews: DataFrame) -> DataFrame:
+    """Raw review key tuples repeated or holding a null, with their row count."""
     keys = list(SPECS["reviews"].key)
     has_null = F.lit(False)
     for k in keys:
@@ -37,6 +40,7 @@ def key_violations_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def orphan_reservations(reserves: DataFrame, sailors: DataFrame, boats: DataFrame) -> DataFrame:
+    """Raw reservations naming a sailor or boat absent from the raw parents, and which is missing."""
     marked = flag_present(reserves.select("rsrvid", "sid", "bid"), sailors, "sid", "_s")
     marked = flag_present(marked, boats, "bid", "_b")
     lost_s = F.col("sid").isNotNull() & ~F.col("_s")
@@ -50,18 +54,21 @@ def orphan_reservations(reserves: DataFrame, sailors: DataFrame, boats: DataFram
 
 
 def orphan_reviews(reviews: DataFrame, reserves: DataFrame) -> DataFrame:
+    """Reviewed reservation ids absent from the raw reservation feed, with their review count."""
     counts = reviews.where(F.col("rsrvid").isNotNull()).groupBy("rsrvid").agg(F.count(F.lit(1)).alias("reviews"))
     known = reserves.select("rsrvid").where(F.col("rsrvid").isNotNull()).distinct()
     return counts.join(known, "rsrvid", "left_anti")
 
 
 def domain_violations_sailors(sailors: DataFrame) -> DataFrame:
+    """Raw member rows whose name is over 20 characters."""
     return sailors.where(too_long("sname", 20)).select(
         "sid", "sname", F.char_length("sname").cast("int").alias("name_length")
     )
 
 
 def domain_violations_boats(boats: DataFrame) -> DataFrame:
+    """Raw fleet values (name or colour) over 20 characters, one row per offending cell."""
     cells = F.explode(
         F.array(
             F.struct(F.lit("bname").alias("column_name"), F.col("bname").alias("value")),
@@ -77,10 +84,12 @@ def domain_violations_boats(boats: DataFrame) -> DataFrame:
 
 
 def domain_violations_reserves(reserves: DataFrame) -> DataFrame:
+    """Raw reservation rows whose day is not a real year/month/day date."""
     return reserves.where(is_bad_day("day")).select("rsrvid", "day", "recorded_at")
 
 
 def domain_violations_reviews(reviews: DataFrame) -> DataFrame:
+    """Raw review cells that break their declared type: long text, bad score or bad day."""
     limit = SPECS["reviews"].max_lengths["contents"]
     cells = F.explode(
         F.array(

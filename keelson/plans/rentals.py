@@ -40,21 +40,25 @@ def _review_totals(t: RentalTables) -> DataFrame:
 
 
 def reservations_per_boat(t: RentalTables) -> DataFrame:
+    """Reservations per boat that has any, with the boat's name; boats never reserved are absent."""
     return count_related(t.boats, t.reserves, "bid", "counts").select("bid", "bname", "counts")
 
 
 def sailors_all_red_boats(t: RentalTables) -> DataFrame:
+    """Sailors who reserved every red boat (exact colour match); none when there are no red boats."""
     who = divide(t.reserves, _boats_of_colour(t, RED), "sid", "bid")
     return t.sailors.join(who, "sid", "inner").select("sid", "sname")
 
 
 def sailors_all_boats_per_colour(t: RentalTables) -> DataFrame:
+    """For each colour, the sailors who reserved every boat of that colour."""
     divisor = t.boats.where(F.col("color").isNotNull()).select("color", "bid")
     who = divide(t.reserves, divisor, "sid", "bid", by="color")
     return who.join(t.sailors, "sid", "inner").select("color", "sid", "sname")
 
 
 def sailors_only_red_boats(t: RentalTables) -> DataFrame:
+    """Sailors with reservations, none of them on a boat of a known colour other than red; by sid."""
     other = t.boats.where(F.col("color").isNotNull() & (F.col("color") != F.lit(RED))).select("bid")
     return (
         related_only(t.sailors, t.reserves, "sid", other, "bid")
@@ -64,17 +68,20 @@ def sailors_only_red_boats(t: RentalTables) -> DataFrame:
 
 
 def most_reserved_boats(t: RentalTables) -> DataFrame:
+    """The most reserved boat or boats, ties kept; a null boat may hold the maximum and then shows no row."""
     winners = most_frequent(t.reserves, "bid")
     return winners.join(t.boats, "bid", "inner").select("bid", "bname")
 
 
 def sailors_never_red_boat(t: RentalTables) -> DataFrame:
+    """Sailors with no reservation on a red boat, including sailors who never reserved."""
     return related_never(t.sailors, t.reserves, "sid", _boats_of_colour(t, RED), "bid").select(
         "sid", "sname"
     )
 
 
 def mean_age_top_rating(t: RentalTables) -> DataFrame:
+    """Mean age of the sailors rated 10 (null when there are none)."""
     return (
         t.sailors.where((F.col("rating") == 10) & F.col("age").isNotNull())
         .agg(F.avg(F.col("age").cast("double")).alias("avg_age"))
@@ -82,6 +89,7 @@ def mean_age_top_rating(t: RentalTables) -> DataFrame:
 
 
 def youngest_sailors_per_rating(t: RentalTables) -> DataFrame:
+    """For each rating, the youngest sailors, ties kept; ordered by rating, then sid."""
     known = t.sailors.where(F.col("rating").isNotNull() & F.col("age").isNotNull())
     return (
         extreme_rows(known, "rating", "age")
@@ -91,6 +99,7 @@ def youngest_sailors_per_rating(t: RentalTables) -> DataFrame:
 
 
 def top_renters_per_boat(t: RentalTables) -> DataFrame:
+    """For each boat, the sailor or sailors who reserved it most often, ties kept; by bid, then sid."""
     winners = most_frequent(t.reserves.where(F.col("bid").isNotNull()), "sid", by="bid")
     return (
         winners.where(F.col("sid").isNotNull())
@@ -101,6 +110,7 @@ def top_renters_per_boat(t: RentalTables) -> DataFrame:
 
 
 def max_renter_count_per_boat(t: RentalTables) -> DataFrame:
+    """Per boat: the most reservations by any one sailor, and the number of distinct renters."""
     per_pair = (
         t.reserves.where(F.col("bid").isNotNull())
         .groupBy("bid", "sid")
@@ -112,12 +122,14 @@ def max_renter_count_per_boat(t: RentalTables) -> DataFrame:
 
 
 def mean_review_rating(t: RentalTables) -> DataFrame:
+    """Mean review score, rounded half up to 5 places."""
     return t.reviews.agg(
         decimal_mean(F.sum("rating"), F.count("rating")).alias("avg_rating")
     )
 
 
 def one_star_review_texts(t: RentalTables) -> DataFrame:
+    """Texts of the one-star reviews (exactly 1.0), in reservation order."""
     return (
         t.reviews.where(F.col("rating") == F.lit(1).cast("decimal(2,1)"))
         .orderBy("rsrvid")
@@ -134,6 +146,7 @@ def _reviewed_boats(t: RentalTables) -> DataFrame:
 
 
 def mean_rating_per_colour(t: RentalTables) -> DataFrame:
+    """Mean review score per boat colour, each review weighing the same."""
     per_boat = _reviewed_boats(t).groupBy("bid").agg(F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"))
     return (
         per_boat.join(t.boats.select("bid", "color"), "bid", "inner")
@@ -143,6 +156,7 @@ def mean_rating_per_colour(t: RentalTables) -> DataFrame:
 
 
 def mean_rating_per_boat(t: RentalTables) -> DataFrame:
+    """Review count and mean review score per reviewed boat."""
     return (
         _reviewed_boats(t)
         .groupBy("bid")
@@ -154,10 +168,12 @@ def mean_rating_per_boat(t: RentalTables) -> DataFrame:
 
 
 def sailor_boat_pair_counts(t: RentalTables) -> DataFrame:
+    """Reservations per (sid, bid) pair, null values forming their own groups."""
     return t.reserves.groupBy("sid", "bid").agg(F.count(F.lit(1)).alias("reservations"))
 
 
 def distinct_boats_reserved(t: RentalTables) -> DataFrame:
+    """Exact counts: boats reserved at least once, red boats among them, and red boats in the fleet."""
     red = _boats_of_colour(t, RED).withColumn("_red", F.lit(True))
     reserved = t.reserves.where(F.col("bid").isNotNull()).select("bid").distinct()
     red_count = red.select(F.count(F.lit(1))).scalar()
@@ -172,16 +188,19 @@ def distinct_boats_reserved(t: RentalTables) -> DataFrame:
 
 
 def min_age_per_rating(t: RentalTables) -> DataFrame:
+    """Youngest age and number of sailors per rating, a null rating forming its own row."""
     return t.sailors.groupBy("rating").agg(
         F.min("age").alias("min_age"), F.count(F.lit(1)).alias("sailors")
     )
 
 
 def unreviewed_reservations(t: RentalTables) -> DataFrame:
+    """Reservations whose id is NOT IN the reviewed ids, under SQL's null rule."""
     return not_in(t.reserves, t.reviews.select("rsrvid"), "rsrvid").select("rsrvid", "sid", "bid", "day")
 
 
 def unreviewed_sailor_boat_pairs(t: RentalTables) -> DataFrame:
+    """(sid, bid) pairs of reservations that are NOT IN the reviewed pairs, with three-valued logic."""
     reviewed = t.reviews.select("rsrvid").distinct()
     pairs = t.reserves.select("sid", "bid").distinct()
     reviewed_pairs = t.reserves.join(reviewed, "rsrvid", "left_semi").select("sid", "bid")
@@ -189,6 +208,7 @@ def unreviewed_sailor_boat_pairs(t: RentalTables) -> DataFrame:
 
 
 def reviews_enriched(t: RentalTables) -> DataFrame:
+    """Each review flattened with its reservation, sailor and boat (sailor or boat null when unknown)."""
     res = t.reserves.select("rsrvid", "sid", "bid", F.col("day").alias("reserve_day"))
     sailors = t.sailors.select("sid", "sname", F.col("rating").alias("sailor_rating"), "age")
     boats = t.boats.select("bid", "bname", "color")
@@ -205,15 +225,18 @@ def reviews_enriched(t: RentalTables) -> DataFrame:
 
 
 def longest_boats(t: RentalTables) -> DataFrame:
+    """Boats whose length equals the fleet's greatest length, ties kept."""
     return rows_at_global_extreme(t.boats, "length").select("bid", "bname", "color", "length")
 
 
 def boats_never_reserved(t: RentalTables) -> DataFrame:
+    """Boats that no reservation refers to."""
     used = t.reserves.where(F.col("bid").isNotNull()).select("bid").distinct()
     return t.boats.join(used, "bid", "left_anti").select("bid", "bname", "color")
 
 
 def top_boats_per_colour(t: RentalTables) -> DataFrame:
+    """For each colour (null its own group), the most reserved boat or boats, counting boats never reserved as 0."""
     counts = t.reserves.where(F.col("bid").isNotNull()).groupBy("bid").agg(F.count(F.lit(1)).alias("reservations"))
     fleet = (
         t.boats.join(counts, "bid", "left")
@@ -223,6 +246,7 @@ def top_boats_per_colour(t: RentalTables) -> DataFrame:
 
 
 def sailor_activity_summary(t: RentalTables) -> DataFrame:
+    """Per active sailor: reservations, distinct boats, first and last outing and reviews received."""
     per_res = t.reserves.where(F.col("sid").isNotNull()).join(
         _review_totals(t).select("rsrvid", "_n"), "rsrvid", "left"
     )
@@ -239,6 +263,7 @@ def sailor_activity_summary(t: RentalTables) -> DataFrame:
 
 
 def boat_review_summary(t: RentalTables) -> DataFrame:
+    """Per boat, reserved or not: reservations, distinct renters, reviews and mean score."""
     per_res = t.reserves.where(F.col("bid").isNotNull()).join(_review_totals(t), "rsrvid", "left")
     agg = per_res.groupBy("bid").agg(
         F.count(F.lit(1)).alias("reservations"),
@@ -259,6 +284,7 @@ def boat_review_summary(t: RentalTables) -> DataFrame:
 
 
 def colours_per_sailor(t: RentalTables) -> DataFrame:
+    """Distinct boat colours each sailor reserved and whether that covers every colour in the fleet."""
     coloured = t.boats.where(F.col("color").isNotNull()).select("bid", "color")
     total = coloured.select(F.count_distinct("color")).scalar()
     pairs = t.reserves.where(F.col("sid").isNotNull() & F.col("bid").isNotNull()).select("sid", "bid").distinct()
@@ -271,6 +297,7 @@ def colours_per_sailor(t: RentalTables) -> DataFrame:
 
 
 def multi_review_reservations(t: RentalTables) -> DataFrame:
+    """Reservations with two or more reviews and their lowest and highest score."""
     return (
         t.reviews.groupBy("rsrvid")
         .agg(
@@ -283,6 +310,7 @@ def multi_review_reservations(t: RentalTables) -> DataFrame:
 
 
 def boat_reservation_lists(t: RentalTables) -> DataFrame:
+    """Every boat with the array of its reservations sorted by rsrvid (empty, never null)."""
     return nest(
         t.boats.select("bid", "bname", "color"), t.reserves, "bid", "reservations", ["rsrvid", "sid", "day"]
     )
