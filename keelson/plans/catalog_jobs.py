@@ -53,10 +53,12 @@ def crawl(spark: SparkSession, base: str, with_chains: bool = False) -> cat.Craw
 
 
 def latest_page_fetches(spark: SparkSession, base: str) -> DataFrame:
+    """The newest successful fetch of each URL, with its HTML."""
     return cat.latest_page_fetches(read_table(spark, base, "site_pages"))
 
 
 def fetch_health(spark: SparkSession, base: str) -> DataFrame:
+    """URLs whose newest fetch failed, with the time of their newest good fetch."""
     return cat.fetch_health(fetch_index(read_table(spark, base, "site_pages")))
 
 
@@ -156,6 +158,7 @@ def merge_into_store(spark: SparkSession, docs: DataFrame, pages: DataFrame, sto
 
 
 def merge_product_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Upsert good product documents into the store keyed by item_url; return the store."""
     c = crawl(spark, base, with_chains=True)
     store = work_path(spark, "document_store", input_key(base))
     return merge_into_store(spark, cat.product_documents(c, keep_page_id=True), c.pages, store).select("item_url", "doc", "page_id")

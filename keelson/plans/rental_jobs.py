@@ -41,21 +41,25 @@ def _write_single(spark: SparkSession, base: str, name: str, typed: DataFrame, q
 
 
 def load_sailors(spark: SparkSession, base: str) -> DataFrame:
+    """Type the raw member feed; conflicting or over-long records go to the quarantine. Writes and returns the table."""
     checked = check_sailors(read_table(spark, base, "sailors"))
     return _write_single(spark, base, "sailors", typed_sailors(checked), checked.quarantine())
 
 
 def load_boats(spark: SparkSession, base: str) -> DataFrame:
+    """Type the raw fleet register; conflicting or over-long records go to the quarantine. Writes and returns the table."""
     checked = check_boats(read_table(spark, base, "boats"))
     return _write_single(spark, base, "boats", typed_boats(checked), checked.quarantine())
 
 
 def load_reserves(spark: SparkSession, base: str) -> DataFrame:
+    """Type the reservation feed: parse days, collapse repeats, reject conflicts, bad days and orphans."""
     plan = plan_load(read_raw(spark, base, LOAD_ORDER))
     return _write_single(spark, base, "reserves", plan.tables.reserves, plan.checked["reserves"].quarantine())
 
 
 def load_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """Type the review feed keyed by all four columns, rejecting null keys, long texts, bad days and scores, orphans."""
     plan = plan_load(read_raw(spark, base, LOAD_ORDER))
     return _write_single(spark, base, "reviews", plan.tables.reviews, plan.checked["reviews"].quarantine())
 
@@ -92,6 +96,7 @@ def load_rental_tables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rejected_rental_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The load's quarantine: every rejected raw row with the first reason that applies."""
     from keelson.plans.rental_load import loaded_quarantine
 
     return loaded_quarantine(spark, base)
@@ -101,44 +106,54 @@ def rejected_rental_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def key_violations_sailors(spark: SparkSession, base: str) -> DataFrame:
+    """Member ids held by two or more raw rows (or null), with rows and distinct versions."""
     return checks.key_violations_sailors(read_table(spark, base, "sailors"))
 
 
 def key_violations_reserves(spark: SparkSession, base: str) -> DataFrame:
+    """Reservation ids in two or more raw rows (or null): rows, versions, first and last record time."""
     return checks.key_violations_reserves(read_table(spark, base, "reserves"))
 
 
 def key_violations_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """Raw review key tuples repeated or holding a null, with their row count."""
     return checks.key_violations_reviews(read_table(spark, base, "reviews"))
 
 
 def orphan_reservations(spark: SparkSession, base: str) -> DataFrame:
+    """Raw reservations naming a sailor or boat absent from the raw parents, and which is missing."""
     r = read_raw(spark, base, ("reserves", "sailors", "boats"))
     return checks.orphan_reservations(r["reserves"], r["sailors"], r["boats"])
 
 
 def orphan_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """Reviewed reservation ids absent from the raw reservation feed, with their review count."""
     r = read_raw(spark, base, ("reviews", "reserves"))
     return checks.orphan_reviews(r["reviews"], r["reserves"])
 
 
 def domain_violations_sailors(spark: SparkSession, base: str) -> DataFrame:
+    """Raw member rows whose name is over 20 characters."""
     return checks.domain_violations_sailors(read_table(spark, base, "sailors"))
 
 
 def domain_violations_boats(spark: SparkSession, base: str) -> DataFrame:
+    """Raw fleet values (name or colour) over 20 characters, one row per offending cell."""
     return checks.domain_violations_boats(read_table(spark, base, "boats"))
 
 
 def domain_violations_reserves(spark: SparkSession, base: str) -> DataFrame:
+    """Raw reservation rows whose day is not a real year/month/day date."""
     return checks.domain_violations_reserves(read_table(spark, base, "reserves"))
 
 
 def domain_violations_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """Raw review cells that break their declared type: long text, bad score or bad day."""
     return checks.domain_violations_reviews(read_table(spark, base, "reviews"))
 
 
 def feed_lateness_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, late rows and the largest lateness in days, per month of the outing day."""
     return _lateness(read_table(spark, base, "reserves"))
 
 

@@ -65,6 +65,7 @@ def page_fetch_stream(
 
 
 def extract_catalog_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Stream page fetches and keep the extracted product documents current; return the documents."""
     root = stream_path(spark, "catalog_stream", input_key(base))
     return run_catalog_stream(
         spark,
