@@ -87,8 +87,22 @@ document_key_collisions = _job(cat.document_key_collisions)
 product_documents = _job(cat.product_documents, with_chains=True)
 dead_product_links = _job(cat.dead_product_links, with_chains=True)
 products_listed_twice = _job(cat.products_listed_twice, with_chains=True)
-reachable_pages = _job(cat.reachable_pages, with_chains=True)
-unreachable_pages = _job(cat.unreachable_pages, with_chains=True)
+_REACHABLE: dict[tuple[str, str], str] = {}
+
+
+def reachable_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Stored pages reachable from each seed's home page, with their least link distance."""
+    key = (str(id(spark._jsparkSession)), base.rstrip("/"))
+    if key not in _REACHABLE:
+        path = work_path(spark, "reachable", input_key(base), uuid.uuid4().hex)
+        cat.reachable_pages(crawl(spark, base, with_chains=True)).write.parquet(path)
+        _REACHABLE[key] = path
+    return spark.read.parquet(_REACHABLE[key])
+
+
+def unreachable_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Current pages under a seed's root URL that no chain of links from its home page reaches."""
+    return cat.unreachable_pages(crawl(spark, base), reachable_pages(spark, base))
 category_chain_lengths = _job(cat.category_chain_lengths, with_chains=True)
 
 
