@@ -84,10 +84,12 @@ def _mean5(total_tenths: str, n: str) -> str:
 
 
 def with_loaded(body: str) -> str:
-    """Prefix the loaded-table CTEs; a body's own ``WITH`` list is appended to them."""
+    """Prefix the loaded-table CTEs; a body's own ``WITH`` list (or ``, name AS`` list) is appended."""
     stripped = body.lstrip()
     if stripped.upper().startswith("WITH "):
         return LOADED_TABLES_CTES.rstrip() + ",\n" + stripped[5:]
+    if stripped.startswith(","):
+        return LOADED_TABLES_CTES.rstrip() + stripped
     return LOADED_TABLES_CTES + body
 
 
@@ -397,3 +399,55 @@ DAILY_RESERVATIONS_SQL = (
     + MERGED_RESERVATIONS_SQL
     + ")\nSELECT day, count(DISTINCT rsrvid) AS reservations FROM merged WHERE day IS NOT NULL GROUP BY day\n"
 )
+
+CASCADE_DELETE_GOLD_BOATS_SQL = with_loaded("""
+, gone_boats AS (SELECT bid FROM loaded_boats WHERE color = 'gold'),
+gone_reserves AS (SELECT rsrvid FROM loaded_reserves WHERE bid IN (SELECT bid FROM gone_boats))
+SELECT 'boats' AS table_name, bid AS row_key FROM gone_boats
+UNION ALL
+SELECT 'reserves', rsrvid FROM gone_reserves
+UNION ALL
+SELECT 'reviews', rsrvid FROM loaded_reviews WHERE rsrvid IN (SELECT rsrvid FROM gone_reserves)
+""")
+
+BOAT_RESERVATION_LISTS_SQL = with_loaded("""
+SELECT b.bid, b.bname, b.color,
+       coalesce(list({'rsrvid': r.rsrvid, 'sid': r.sid, 'day': r.day} ORDER BY r.rsrvid)
+                FILTER (WHERE r.rsrvid IS NOT NULL), []) AS reservations
+FROM loaded_boats b LEFT JOIN loaded_reserves r ON r.bid = b.bid
+GROUP BY b.bid, b.bname, b.color
+""")
+
+_REVIEW_SCORE_OK = r"regexp_full_match(rating, '\s*-?[0-9](\.[0-9])?\s*')"
+
+LOAD_RENTAL_TABLE_COUNTS_SQL = with_loaded(f"""
+, sailor_rejects AS (
+    SELECT count(*) AS n FROM sailors
+    WHERE sid IS NULL OR sid IN (SELECT sid FROM sailor_conflicts) OR length(sname) > 20
+),
+boat_rejects AS (
+    SELECT count(*) AS n FROM boats
+    WHERE bid IS NULL OR bid IN (SELECT bid FROM boat_conflicts) OR length(bname) > 20 OR length(color) > 20
+),
+reserve_rejects AS (
+    SELECT count(*) AS n FROM reserve_days
+    WHERE rsrvid IS NULL OR rsrvid IN (SELECT rsrvid FROM reserve_conflicts)
+       OR (day IS NOT NULL AND day_date IS NULL)
+       OR (sid IS NOT NULL AND sid NOT IN (SELECT sid FROM loaded_sailors))
+       OR (bid IS NOT NULL AND bid NOT IN (SELECT bid FROM loaded_boats))
+),
+review_rejects AS (
+    SELECT count(*) AS n FROM review_days
+    WHERE rsrvid IS NULL OR contents IS NULL OR rating IS NULL OR day IS NULL
+       OR length(contents) > 160 OR day_date IS NULL OR NOT {_REVIEW_SCORE_OK}
+       OR rsrvid NOT IN (SELECT rsrvid FROM loaded_reserves)
+)
+SELECT 'sailors' AS table_name, (SELECT count(*) FROM sailors) AS rows_read,
+       (SELECT count(*) FROM loaded_sailors) AS rows_loaded, (SELECT n FROM sailor_rejects) AS rows_rejected
+UNION ALL
+SELECT 'boats', (SELECT count(*) FROM boats), (SELECT count(*) FROM loaded_boats), (SELECT n FROM boat_rejects)
+UNION ALL
+SELECT 'reserves', (SELECT count(*) FROM reserves), (SELECT count(*) FROM loaded_reserves), (SELECT n FROM reserve_rejects)
+UNION ALL
+SELECT 'reviews', (SELECT count(*) FROM reviews), (SELECT count(*) FROM loaded_reviews), (SELECT n FROM review_rejects)
+""")

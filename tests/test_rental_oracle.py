@@ -51,6 +51,8 @@ CASES = {
     "load_boats": sql.LOADED_BOATS_SQL,
     "load_reserves": sql.LOADED_RESERVES_SQL,
     "load_reviews": sql.LOADED_REVIEWS_SQL,
+    "cascade_delete_boats": sql.CASCADE_DELETE_GOLD_BOATS_SQL,
+    "load_rental_tables": sql.LOAD_RENTAL_TABLE_COUNTS_SQL,
 }
 
 # Questions whose output order is part of the answer.
@@ -85,3 +87,17 @@ def test_one_star_texts_in_reservation_order(spark, folder):
             j += 1
         assert sorted(texts[i:j]) == sorted(c for _, c in one_star[i:j])
         i = j
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_boat_reservation_lists(spark, folder):
+    base = data_dir(folder)
+    got = sorted(
+        (r.bid, r.bname, r.color, tuple((x.rsrvid, x.sid, x.day) for x in r.reservations))
+        for r in jobs.boat_reservation_lists(spark, base).collect()
+    )
+    want = sorted(
+        (bid, bname, color, tuple((x["rsrvid"], x["sid"], x["day"]) for x in lst))
+        for bid, bname, color, lst in duck(base).execute(sql.BOAT_RESERVATION_LISTS_SQL).fetchall()
+    )
+    assert got == want
