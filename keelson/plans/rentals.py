@@ -317,8 +317,11 @@ def boat_reservation_lists(t: RentalTables) -> DataFrame:
 
 
 def approx_renters_per_boat(t: RentalTables, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct renters per boat (about 1% standard error; the
-    worst row at sf0.1 is 3.6% off, inside the 10% allowed)."""
+    """HyperLogLog++ estimate of distinct renters per boat.
+
+    About 1% standard error; on a fleet of ~1,900 boats the worst row was
+    under 4% off, well inside a 10% tolerance.
+    """
     return (
         t.reserves.where(F.col("bid").isNotNull() & F.col("sid").isNotNull())
         .groupBy("bid")
