@@ -245,16 +245,29 @@ def top_boats_per_colour(t: RentalTables) -> DataFrame:
     return extreme_rows(fleet, "color", "reservations", largest=True)
 
 
+def _pair_activity(t: RentalTables, entity: str, other: str) -> DataFrame:
+    """Per (entity, other) pair: reservations, first and last day, reviews and rating sum.
+
+    Rolling these pairs up per entity counts distinct ``other`` values
+    exactly without the row duplication of a mixed distinct aggregate.
+    """
+    per_res = t.reserves.where(F.col(entity).isNotNull()).join(_review_totals(t), "rsrvid", "left")
+    return per_res.groupBy(entity, other).agg(
+        F.count(F.lit(1)).alias("_res"),
+        F.min("day").alias("_first"),
+        F.max("day").alias("_last"),
+        F.sum("_n").alias("_n"),
+        F.sum("_sum").alias("_sum"),
+    )
+
+
 def sailor_activity_summary(t: RentalTables) -> DataFrame:
     """Per active sailor: reservations, distinct boats, first and last outing and reviews received."""
-    per_res = t.reserves.where(F.col("sid").isNotNull()).join(
-        _review_totals(t).select("rsrvid", "_n"), "rsrvid", "left"
-    )
-    agg = per_res.groupBy("sid").agg(
-        F.count(F.lit(1)).alias("reservations"),
-        F.count_distinct("bid").alias("boats"),
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
+    agg = _pair_activity(t, "sid", "bid").groupBy("sid").agg(
+        F.sum("_res").alias("reservations"),
+        F.count("bid").alias("boats"),
+        F.min("_first").alias("first_day"),
+        F.max("_last").alias("last_day"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("reviews"),
     )
     return agg.join(t.sailors.select("sid", "sname"), "sid", "inner").select(
@@ -264,10 +277,9 @@ def sailor_activity_summary(t: RentalTables) -> DataFrame:
 
 def boat_review_summary(t: RentalTables) -> DataFrame:
     """Per boat, reserved or not: reservations, distinct renters, reviews and mean score."""
-    per_res = t.reserves.where(F.col("bid").isNotNull()).join(_review_totals(t), "rsrvid", "left")
-    agg = per_res.groupBy("bid").agg(
-        F.count(F.lit(1)).alias("reservations"),
-        F.count_distinct("sid").alias("renters"),
+    agg = _pair_activity(t, "bid", "sid").groupBy("bid").agg(
+        F.sum("_res").alias("reservations"),
+        F.count("sid").alias("renters"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("reviews"),
         F.sum("_sum").alias("_sum"),
     )
