@@ -451,3 +451,33 @@ SELECT 'reserves', (SELECT count(*) FROM reserves), (SELECT count(*) FROM loaded
 UNION ALL
 SELECT 'reviews', (SELECT count(*) FROM reviews), (SELECT count(*) FROM loaded_reviews), (SELECT n FROM review_rejects)
 """)
+
+REJECTION_REASONS_SQL = with_loaded(f"""
+SELECT 'sailors' AS table_name, sid AS row_key,
+    CASE WHEN sid IS NULL THEN 'null_key'
+         WHEN sid IN (SELECT sid FROM sailor_conflicts) THEN 'duplicate_key'
+         WHEN length(sname) > 20 THEN 'too_long' END AS reason
+FROM sailors
+UNION ALL
+SELECT 'boats', bid,
+    CASE WHEN bid IS NULL THEN 'null_key'
+         WHEN bid IN (SELECT bid FROM boat_conflicts) THEN 'duplicate_key'
+         WHEN length(bname) > 20 OR length(color) > 20 THEN 'too_long' END
+FROM boats
+UNION ALL
+SELECT 'reserves', rsrvid,
+    CASE WHEN rsrvid IS NULL THEN 'null_key'
+         WHEN rsrvid IN (SELECT rsrvid FROM reserve_conflicts) THEN 'duplicate_key'
+         WHEN day IS NOT NULL AND day_date IS NULL THEN 'bad_date'
+         WHEN (sid IS NOT NULL AND sid NOT IN (SELECT sid FROM loaded_sailors))
+           OR (bid IS NOT NULL AND bid NOT IN (SELECT bid FROM loaded_boats)) THEN 'orphan' END
+FROM reserve_days
+UNION ALL
+SELECT 'reviews', rsrvid,
+    CASE WHEN rsrvid IS NULL OR contents IS NULL OR rating IS NULL OR day IS NULL THEN 'null_key'
+         WHEN length(contents) > 160 THEN 'too_long'
+         WHEN day_date IS NULL THEN 'bad_date'
+         WHEN NOT {_REVIEW_SCORE_OK} THEN 'bad_rating'
+         WHEN rsrvid NOT IN (SELECT rsrvid FROM loaded_reserves) THEN 'orphan' END
+FROM review_days
+""")

@@ -101,3 +101,11 @@ def test_boat_reservation_lists(spark, folder):
         for bid, bname, color, lst in duck(base).execute(sql.BOAT_RESERVATION_LISTS_SQL).fetchall()
     )
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_rejected_rows_and_first_reasons(spark, folder):
+    base = data_dir(folder)
+    got = as_bag(rows_of(jobs.rejected_rental_rows(spark, base).select("table_name", "row_key", "reason").collect()))
+    want = as_bag([r for r in rows_of(duck(base).execute(sql.REJECTION_REASONS_SQL).fetchall()) if r[2] is not None])
+    assert got == want
