@@ -34,7 +34,7 @@ CATALOG_JOBS = (
     "pager_cycles", "listing_product_pairs", "product_descriptions", "product_attribute_tables",
     "product_star_ratings", "document_key_collisions", "product_documents", "dead_product_links",
     "products_listed_twice", "reachable_pages", "unreachable_pages", "category_chain_lengths",
-    "extract_catalog", "merge_product_documents",
+    "extract_catalog", "merge_product_documents", "product_changes",
 )
 
 STREAM_JOBS: dict[str, Job] = {

@@ -401,3 +401,47 @@ def category_chain_lengths(c: Crawl) -> DataFrame:
             F.coalesce("ends_in_loop", F.lit(False)).alias("ends_in_loop"),
         )
     )
+
+
+PRICE_KEY = "Price (incl. tax)"
+
+
+def _table_value(rows: Column, header: str) -> Column:
+    """The last value written under ``header`` in a page's information table."""
+    return F.try_element_at(F.filter(rows, lambda r: r["header"] == F.lit(header)), F.lit(-1))["value"]
+
+
+def product_changes(site_pages: DataFrame) -> DataFrame:
+    """Product pages whose two newest successful fetches differ in price or stock.
+
+    For catalogue monitoring: each product URL's newest and second-newest
+    good fetch (by fetch time, ties to the larger page_id), with the price
+    including tax and the stock text of each, where either changed.
+    """
+    parsed = parse_pages(site_pages.where(successful(site_pages))).where(F.col("is_product"))
+    facts = parsed.select(
+        "url",
+        "page_id",
+        "fetched_at",
+        _table_value(F.col("table_rows"), PRICE_KEY).alias("price"),
+        _table_value(F.col("table_rows"), STOCK_KEY).alias("stock"),
+    )
+    value = F.struct("page_id", "fetched_at", "price", "stock")
+    newest = facts.groupBy("url").agg(F.max_by(value, _newest()).alias("new"))
+    older = facts.join(newest, "url").where(
+        F.struct("fetched_at", "page_id") < F.struct("new.fetched_at", "new.page_id")
+    )
+    previous = older.groupBy("url").agg(F.max_by(value, _newest()).alias("old"))
+    return (
+        newest.join(previous, "url")
+        .where(~F.col("old.price").eqNullSafe(F.col("new.price")) | ~F.col("old.stock").eqNullSafe(F.col("new.stock")))
+        .select(
+            "url",
+            F.col("old.page_id").alias("old_page_id"),
+            F.col("new.page_id").alias("new_page_id"),
+            F.col("old.price").alias("old_price"),
+            F.col("new.price").alias("new_price"),
+            F.col("old.stock").alias("old_stock"),
+            F.col("new.stock").alias("new_stock"),
+        )
+    )

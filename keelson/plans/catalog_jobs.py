@@ -57,6 +57,11 @@ def latest_page_fetches(spark: SparkSession, base: str) -> DataFrame:
     return cat.latest_page_fetches(read_table(spark, base, "site_pages"))
 
 
+def product_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Product pages whose two newest successful fetches differ in price or stock."""
+    return cat.product_changes(read_table(spark, base, "site_pages"))
+
+
 def fetch_health(spark: SparkSession, base: str) -> DataFrame:
     """URLs whose newest fetch failed, with the time of their newest good fetch."""
     return cat.fetch_health(fetch_index(read_table(spark, base, "site_pages")))

@@ -204,3 +204,29 @@ def test_merge_product_documents_is_idempotent(spark, world, tmp_path):
     assert set(got) == set(best)
     for item, (_, doc) in best.items():
         assert got[item][1] == tuple(sorted(doc.items())) and got[item][2] == pages[item]["page_id"]
+
+
+def test_product_changes(spark, world):
+    base, _, _, fetches = world
+    by_url = {}
+    for f in fetches:
+        if f["status"] == 200 and f["html"] is not None:
+            fields = ref.page_fields(f["url"], f["html"])
+            if fields["is_product"]:
+                by_url.setdefault(f["url"], []).append((f, fields))
+
+    def last(rows, header):
+        vals = [r["value"] for r in rows or [] if r["header"] == header]
+        return vals[-1] if vals else None
+
+    want = []
+    for url, items in by_url.items():
+        if len(items) < 2:
+            continue
+        items.sort(key=lambda x: (x[0]["fetched_at"], x[0]["page_id"]))
+        (old, fo), (new, fn) = items[-2], items[-1]
+        a = (last(fo["table_rows"], "Price (incl. tax)"), last(fo["table_rows"], "Availability"))
+        b = (last(fn["table_rows"], "Price (incl. tax)"), last(fn["table_rows"], "Availability"))
+        if a != b:
+            want.append((url, old["page_id"], new["page_id"], a[0], b[0], a[1], b[1]))
+    assert bag(jobs.product_changes(spark, base).collect()) == bag(want)
