@@ -178,8 +178,18 @@ def least_distances(spark: SparkSession, roots: DataFrame, edges: DataFrame) ->
     breadth-first search; weighted shortcut edges (each standing for a real
     path of that many links) cut the number of rounds on long paths.
     """
+    from pyspark import StorageLevel
+
     with Rounds(spark, "distances") as rounds:
-        adj = rounds.cut(edges.select("src", "dst", "w").groupBy("src", "dst").agg(F.min("w").alias("w")).repartition("src"))
+        # Kept as persisted, hash-partitioned blocks (not re-read files) so
+        # each round's join shuffles only the frontier.
+        adj = (
+            edges.select("src", "dst", "w")
+            .groupBy("src", "dst")
+            .agg(F.min("w").alias("w"))
+            .repartition("src")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         dist = rounds.cut(roots.select("group", "url").distinct().withColumn("depth", F.lit(0).cast("long")).withColumn("_new", F.lit(True)))
         while True:
             frontier = dist.where("_new").select("group", "url", "depth")
@@ -202,4 +212,5 @@ def least_distances(spark: SparkSession, roots: DataFrame, edges: DataFrame) ->
             )
         out = work_path(spark, "scratch", f"distances-out-{uuid.uuid4().hex}")
         dist.select("group", "url", "depth").write.parquet(out)
+        adj.unpersist()
     return spark.read.parquet(out)
