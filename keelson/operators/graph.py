@@ -17,7 +17,9 @@ round per page, and it stops each chain at its first repeated page:
 
 Every round's result is written to a scratch folder under the shared
 working folder and read back, which keeps plans short and lets a lost
-executor recompute only one round.
+executor recompute only one round. Jump tables are then held hash-partitioned
+by source, so the many joins that look pages up in them shuffle only the
+other side.
 
 ``least_distances`` relaxes distances from a frontier of improved nodes;
 with shortcut edges along the chains its rounds stay near the number of
@@ -44,6 +46,7 @@ class Rounds:
         self.spark = spark
         self.root = work_path(spark, "scratch", f"{name}-{uuid.uuid4().hex}")
         self.n = 0
+        self.held: list[DataFrame] = []
 
     def cut(self, df: DataFrame) -> DataFrame:
         path = f"{self.root}/r{self.n:05d}"
@@ -51,7 +54,17 @@ class Rounds:
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
+    def keyed(self, df: DataFrame, key: str) -> DataFrame:
+        """Cut ``df``, then hold it hash-partitioned by ``key`` so later joins on ``key`` skip its shuffle."""
+        from pyspark import StorageLevel
+
+        held = self.cut(df).repartition(key).persist(StorageLevel.MEMORY_AND_DISK)
+        self.held.append(held)
+        return held
+
     def close(self) -> None:
+        for df in self.held:
+            df.unpersist()
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         path = jvm.org.apache.hadoop.fs.Path(self.root)
@@ -66,17 +79,18 @@ class Rounds:
 
 def jump_tables(rounds: Rounds, edges: DataFrame) -> tuple[list[DataFrame], bool]:
     """Jump tables over ``edges(src, dst)`` with a running minimum ``m``; returns ``(levels, has_loops)``."""
-    level = rounds.cut(
-        edges.select("src", "dst").where(F.col("dst").isNotNull()).distinct().withColumn("m", F.col("src"))
+    level = rounds.keyed(
+        edges.select("src", "dst").where(F.col("dst").isNotNull()).distinct().withColumn("m", F.col("src")), "src"
     )
     n = level.count()
     levels = [level]
     while n > 0 and (1 << (len(levels) - 1)) <= n and not level.isEmpty():
         a, b = level.alias("a"), level.alias("b")
-        level = rounds.cut(
+        level = rounds.keyed(
             a.join(b, F.col("a.dst") == F.col("b.src")).select(
                 "a.src", F.col("b.dst").alias("dst"), F.least("a.m", "b.m").alias("m")
-            )
+            ),
+            "src",
         )
         levels.append(level)
     has_loops = n > 0 and (1 << (len(levels) - 1)) > n and not levels[-1].isEmpty()
