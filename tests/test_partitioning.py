@@ -1,0 +1,14 @@
+"""Inputs are spread over the cores only when they arrive in fewer splits than cores."""
+
+from __future__ import annotations
+
+from keelson.operators.partitioning import spread_small_input
+
+
+def test_spreads_only_small_inputs(spark):
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(0, 1000, 1, numPartitions=1)
+    many = spark.range(0, 1000, 1, numPartitions=cores * 2)
+    assert spread_small_input(few).rdd.getNumPartitions() == cores
+    assert spread_small_input(many).rdd.getNumPartitions() == cores * 2
+    assert spread_small_input(few).count() == 1000
