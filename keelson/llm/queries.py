@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import bpe, imatch, secrets, url_filter, warc
+from keelson.llm import bpe, contamination, imatch, near_duplicates, secrets, url_filter, warc
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -70,3 +70,13 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     """Write every page to WARC archives and read the records back."""
     return warc.archive_and_read(table(spark, base, "pages").select("page_id", "url", "html"))
+
+
+def near_duplicates_by_group(spark: SparkSession, base: str) -> DataFrame:
+    """The near-duplicate group of every document, named by its least id."""
+    return near_duplicates.group_documents(table(spark, base, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how closely it matches."""
+    return contamination.find_items(table(spark, base, "documents"), table(spark, base, "benchmark"))
