@@ -8,9 +8,10 @@ similarity. Texts that agree in all samples of a band meet in a bucket, and
 every link found there is verified by the exact similarity.
 
 Equal texts are one node throughout, so copies cost nothing. In a bucket, all
-texts are compared with its least text, not with each other. Where this leaves a
-bucket in several groups, the next turn compares its texts with a member of each
-group they do not belong to, until no bucket has a comparison left.
+texts are compared with its least text, not with each other, so the work follows
+the number of texts. Where this leaves a bucket in several groups, the next turns
+compare its texts with a member of two of these groups, drawn anew each time, until
+a turn links nothing new.
 """
 
 from __future__ import annotations
@@ -154,23 +155,22 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = saved(rows.join(met, same_row).select(rows["node"], "text").dropDuplicates(["node"]))
 
     pairs = saved(members.where("node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct())
-    tested, links = pairs, saved(_verified(pairs, texts, common))
+    tested, links, turn = pairs, saved(_verified(pairs, texts, common)), 0
     while True:
         roots = components(links)
-        held = members.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-        apart = held.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("key")
-        held = saved(held.join(apart, "key"))
-        leads = held.groupBy("key", F.col("root").alias("other")).agg(F.max("node").alias("lead"))
-        pairs = held.join(leads, "key").where("root != other").select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b"))
+        held = members.select("key", "node").join(roots, "node", "left")
+        held = saved(held.select("key", "node", F.coalesce("root", "node").alias("root")))
+        turn += 1
+        member = F.struct(F.xxhash64("root", F.lit(turn)).alias("order"), "root", F.xxhash64("node", F.lit(turn)).alias("place"), "node")
+        leads = held.groupBy("key").agg(F.min(member).alias("x"), F.max(member).alias("y")).where("x.root != y.root")
+        leads = leads.select("key", F.explode(F.array("x", "y")).alias("lead"))
+        pairs = held.join(leads, "key").where("root != lead.root")
+        pairs = pairs.select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b"))
         known = tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        pairs = saved(pairs.distinct().join(known, ["a", "b"], "left_anti"))
-        if pairs.isEmpty():
-            break
-        found = saved(_verified(pairs, texts, common))
-        tested = tested.union(pairs)
+        found = saved(_verified(saved(pairs.distinct().join(known, ["a", "b"], "left_anti")), texts, common))
         if found.isEmpty():
             break
-        links = links.union(found)
+        tested, links = tested.union(pairs), links.union(found)
     named = classes.join(roots, "node", "left").select("node", "least_id", F.coalesce("root", "node").alias("root"))
     least = named.groupBy("root").agg(F.min("least_id").alias("group_id"))
     return saved(named.join(least, "root").select("node", "group_id"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import bpe, contamination, imatch, near_duplicates, secrets, url_filter, warc
+from keelson.llm import bpe, contamination, imatch, main_text, near_duplicates, quality, secrets, toxicity, url_filter, warc
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -80,3 +80,38 @@ def near_duplicates_by_group(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how closely it matches."""
     return contamination.find_items(table(spark, base, "documents"), table(spark, base, "benchmark"))
+
+
+def _learned(labels: DataFrame, column: str, folds: int, held_out: int) -> DataFrame:
+    """The labels that may be learned from: all but those of the held-out fold."""
+    kept = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds != held_out
+    return labels.where(kept).select("doc_id", F.col(column).alias("label"))
+
+
+def _judged(scored: DataFrame, folds: int, held_out: int, least: float) -> DataFrame:
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+    return scored.select(
+        "doc_id",
+        F.coalesce(fold == held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= least).cast("int").alias("predicted"),
+    )
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Score every document's quality; a fifth of the labels is held out."""
+    labels = _learned(table(spark, base, "labels"), "quality", 5, 0)
+    return _judged(quality.score_quality(table(spark, base, "documents"), labels), 5, 0, 0.3)
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Score every document's toxicity; a third of the labels is held out."""
+    labels = _learned(table(spark, base, "labels"), "toxic", 3, 1)
+    scored = toxicity.score_toxicity(table(spark, base, "documents").select("doc_id", "text"), labels)
+    return _judged(scored.withColumnRenamed("toxicity", "score"), 3, 1, 0.7)
+
+
+def article_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    texts = main_text.extract_main_text(table(spark, base, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -60,9 +60,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(texts: pa.Array) -> Items:
     """Hash of every word of every text, in order."""
-    data, offsets = text_bytes(texts)
+    return located_words(*text_bytes(texts))[0]
+
+
+def located_words(data: np.ndarray, offsets: np.ndarray) -> tuple[Items, np.ndarray, np.ndarray]:
+    """Word hashes of the texts that ``text_bytes`` gave, and where each word starts and ends."""
     if not len(data):
-        return Items(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
+        none = np.zeros(0, np.int64)
+        return Items(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)), none, none
     inside = _IS_WORD[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[0] = edge[-1] = True
@@ -82,7 +87,7 @@ def word_hashes(texts: pa.Array) -> Items:
         s = starts[first:last] - low
         hashes[first:last] = (sums[ends[first:last] - low] - sums[s]) * inverse[s]
         first = last
-    return Items(mixed(hashes), np.searchsorted(starts, offsets))
+    return Items(mixed(hashes), np.searchsorted(starts, offsets)), starts, ends
 
 
 def shingles(words: Items, size: int) -> Items:
