@@ -27,8 +27,8 @@ WIDTH, STATE = 8, 8
 # The training sample: so many labelled texts of each class at most, none longer than this.
 SAMPLE, SAMPLE_CHARS = 4_000, 20_000
 UPDATES, BATCH, RATE, DECAY = 180, 250, 0.01, 0.1
-# Words and runs in fewer texts of the sample have no vector.
-LEAST_TEXTS = 12
+# Words and runs in a smaller share of the sample, or in one or two texts, have no vector.
+LEAST_SHARE = 0.004
 Params = dict[str, np.ndarray]
 
 
@@ -164,7 +164,7 @@ def train(texts: pa.Array, toxic: np.ndarray) -> Params:
     for name, cells in held.items():
         bad = toxic[cells // CELLS] > 0
         texts_with = [np.bincount(cells[b] % CELLS, minlength=CELLS) for b in (bad, ~bad)]
-        common[name] = (texts_with[0] + texts_with[1] >= LEAST_TEXTS)[:, None]
+        common[name] = (texts_with[0] + texts_with[1] >= max(3, LEAST_SHARE * len(texts)))[:, None]
         p[name][:, 0] = np.log((texts_with[0] + 1) / n_bad) - np.log((texts_with[1] + 1) / max(1, len(toxic) - n_bad))
         p[name] *= common[name]
     mean, power = {k: np.zeros_like(v) for k, v in p.items()}, {k: np.zeros_like(v) for k, v in p.items()}
