@@ -67,7 +67,7 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 # checkpoints and outputs). A change to what a stream stores must change the
 # tag, so that it starts from fresh state instead of resuming a checkpoint
 # whose output no longer matches.
-STREAM_STATE_FORMAT = "s2"
+STREAM_STATE_FORMAT = "s3"
 
 
 def stream_path(spark: SparkSession, name: str, key: str) -> str:
@@ -75,6 +75,17 @@ def stream_path(spark: SparkSession, name: str, key: str) -> str:
     return work_path(spark, "streams", STREAM_STATE_FORMAT, name, key)
 
 
+def input_state(spark: SparkSession, *tables: str) -> str:
+    """A name for the present content of some tables: it changes when files come, go or change.
+
+    Only the file listing is read. What a job keeps from an earlier run is
+    reused under this name, and so never outlives its input.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    files = listing.load(list(tables)).select("path", "modificationTime", "length").collect()
+    return hashlib.sha1(repr(sorted(map(tuple, files))).encode("utf-8")).hexdigest()
+
+
 def input_key(path: str) -> str:
     """A short stable name for an input folder, used to keep outputs apart."""
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]

@@ -1,2 +1,2 @@
 """Schema-independent operators: integrity checks, relational operators, the HTML parse pass,
-link following and input partitioning. Each takes and returns DataFrames."""
+link following and shipping to workers. Each takes and returns DataFrames."""

@@ -16,7 +16,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
-from urllib.parse import urljoin
+from urllib.parse import urljoin, urlsplit, urlunsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -117,6 +117,8 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.open: list[Element] = [self.root]
+        # Whether markup came since the last text, which then starts a new piece.
+        self.cut = True
 
     def _attrs(self, attrs: list[tuple[str, str | None]]) -> dict[str, str]:
         out: dict[str, str] = {}
@@ -125,23 +127,35 @@ class TreeBuilder(HTMLParser):
         return out
 
     def handle_starttag(self, tag, attrs):
+        self.cut = True
         el = Element(tag, self._attrs(attrs), self.open[-1])
         self.open[-1].children.append(el)
         if tag not in VOID_ELEMENTS:
             self.open.append(el)
 
     def handle_startendtag(self, tag, attrs):
+        self.cut = True
         el = Element(tag, self._attrs(attrs), self.open[-1])
         self.open[-1].children.append(el)
 
     def handle_endtag(self, tag):
+        self.cut = True
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
                 del self.open[i:]
                 return
 
+    def handle_comment(self, data):
+        self.cut = True
+
     def handle_data(self, data):
-        self.open[-1].children.append(data)
+        # The parser hands over "a < b" in three parts, which are one text.
+        pieces = self.open[-1].children
+        if self.cut or not pieces:
+            pieces.append(data)
+        else:
+            pieces[-1] += data
+        self.cut = False
 
 
 def parse_html(html: str) -> Element:
@@ -151,8 +165,16 @@ def parse_html(html: str) -> Element:
     return builder.root
 
 
-def _resolve(base: str, href: str) -> str:
-    return urljoin(base, href)
+def _resolve(base: str, href: str) -> str | None:
+    """The absolute URL of a link, without dot segments; None where it is malformed."""
+    try:
+        target = urljoin(base, href)
+        parts = urlsplit(target)
+    except ValueError:
+        return None
+    if "/." in parts.path and parts.netloc and not parts.path.startswith("//"):
+        return urljoin(f"{parts.scheme}://{parts.netloc}/", urlunsplit(("", "", *parts[2:])))
+    return target
 
 
 def page_fields(url: str, html: str) -> dict:
@@ -299,10 +321,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """
     from pyspark import cloudpickle
 
-    from keelson.operators.partitioning import spread_small_input
-
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    rows = spread_small_input(pages.select("page_id", "url", "fetched_at", "html"))
+    rows = pages.select("page_id", "url", "fetched_at", "html")
     return rows.mapInArrow(_parse_batches, PARSED_PAGE_SCHEMA)
 
 
@@ -360,8 +380,6 @@ def select_elements(
     """
     from pyspark import cloudpickle
 
-    from keelson.operators.partitioning import spread_small_input
-
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    rows = spread_small_input(pages.select("url", "html"))
+    rows = pages.select("url", "html")
     return rows.mapInArrow(_element_batches(tag, cls, element_id, attr), ELEMENT_SCHEMA)

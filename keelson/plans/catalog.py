@@ -153,10 +153,13 @@ def pager_cycles(c: Crawl, chains: DataFrame | None = None) -> DataFrame:
     chains = chains if chains is not None else category_page_chains(c)
     last = chains.groupBy("site_id", "category_url").agg(F.max("page_no").alias("page_no"))
     last_pages = chains.join(last, ["site_id", "category_url", "page_no"]).join(listing_next_links(c), "url")
-    back = chains.select("category_url", F.col("url").alias("to_url"), F.col("page_no").alias("to_page_no"))
+    back = chains.select("site_id", "category_url", F.col("url").alias("to_url"), F.col("page_no").alias("to_page_no"))
     return last_pages.join(
-        back, (last_pages.category_url == back.category_url) & (last_pages.next_url == back.to_url)
-    ).select("site_id", last_pages.category_url, F.col("url").alias("from_url"), "to_url", "to_page_no")
+        back,
+        (last_pages.site_id == back.site_id)
+        & (last_pages.category_url == back.category_url)
+        & (last_pages.next_url == back.to_url),
+    ).select(last_pages.site_id, last_pages.category_url, F.col("url").alias("from_url"), "to_url", "to_page_no")
 
 
 def listing_product_pairs(c: Crawl, chains: DataFrame | None = None) -> DataFrame:
@@ -359,20 +362,14 @@ def reachable_pages(c: Crawl) -> DataFrame:
     )
 
 
-def url_prefixes(url: Column) -> Column:
-    """Every prefix of ``url`` that ends in ``/`` (to equi-join pages with site roots)."""
-    parts = F.split(url, "/")
-    return F.transform(
-        F.sequence(F.lit(1), F.size(parts) - 1),
-        lambda n: F.concat(F.array_join(F.slice(parts, 1, n), "/"), F.lit("/")),
-    )
-
-
 def unreachable_pages(c: Crawl, reachable: DataFrame | None = None) -> DataFrame:
     """Current pages under a seed's root URL that no chain of links from its home page reaches."""
     reachable = reachable if reachable is not None else reachable_pages(c)
+    # Roots are matched as equal prefixes; they have few lengths, as sites are few.
+    sizes = [n for (n,) in c.seeds.select(F.length("root_url")).distinct().collect() if n is not None]
+    prefixes = F.array(*(F.when(F.length("url") >= n, F.substring("url", 1, n)) for n in sizes)).cast("array<string>")
     under_root = (
-        c.pages.select("url", F.explode(url_prefixes(F.col("url"))).alias("root_url"))
+        c.pages.select("url", F.explode(prefixes).alias("root_url"))
         .join(c.seeds.select("site_id", "root_url"), "root_url")
         .select("site_id", "url")
     )
@@ -387,12 +384,12 @@ def category_chain_lengths(c: Crawl) -> DataFrame:
     """
     chains = category_page_chains(c)
     sizes = c.pages.select("url", F.coalesce(F.size("entries"), F.lit(0)).alias("_entries"))
-    loops = pager_cycles(c, chains).select("category_url", F.lit(True).alias("ends_in_loop"))
+    loops = pager_cycles(c, chains).select("site_id", "category_url", F.lit(True).alias("ends_in_loop"))
     return (
         chains.join(sizes, "url", "left")
         .groupBy("site_id", "category_url")
         .agg(F.count(F.lit(1)).alias("pages"), F.sum("_entries").cast("bigint").alias("entries"))
-        .join(loops, "category_url", "left")
+        .join(loops, ["site_id", "category_url"], "left")
         .select(
             "site_id",
             "category_url",

@@ -1,7 +1,7 @@
 """Runnable catalogue jobs: each takes ``(spark, base)``, ``base`` holding ``crawl_seeds`` and ``site_pages``.
 
-The stored pages are parsed once per session and folder and the parsed
-current pages are written to the shared folder; every job reads those.
+The stored pages are parsed once per session, and again when fetches were added;
+the parsed current pages are written to the shared folder; every job reads those.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, TimestampNTZType
 
-from keelson.config import input_key, work_path
+from keelson.config import input_key, input_state, work_path
 from keelson.plans import catalog as cat
 from keelson.schema import DOCUMENT_SCHEMA
 from keelson.sources.keyed_store import KeyedStore
@@ -27,13 +27,19 @@ def fetch_index(site_pages: DataFrame) -> DataFrame:
     return site_pages.select("page_id", "url", "fetched_at", "status", F.col("html").isNull().alias("no_body"))
 
 
+def _crawl_key(spark: SparkSession, base: str) -> tuple[str, str]:
+    """The session and the present state of the stored crawl."""
+    tables = [f"{base.rstrip('/')}/{name}.parquet" for name in ("crawl_seeds", "site_pages")]
+    return str(id(spark._jsparkSession)), input_state(spark, *tables)
+
+
 def crawl(spark: SparkSession, base: str, with_chains: bool = False) -> cat.Crawl:
     """Seeds, parsed current pages and the fetch index of the crawl under ``base``.
 
     With ``with_chains`` the category page chains are computed too (once per
-    session and folder) for the jobs that follow pagination.
+    session and state of the crawl) for the jobs that follow pagination.
     """
-    key = (str(id(spark._jsparkSession)), base.rstrip("/"))
+    key = _crawl_key(spark, base)
     site_pages = read_table(spark, base, "site_pages")
     if key not in _PARSED:
         # A folder of its own, so concurrent sessions never overwrite each other.
@@ -92,12 +98,13 @@ document_key_collisions = _job(cat.document_key_collisions)
 product_documents = _job(cat.product_documents, with_chains=True)
 dead_product_links = _job(cat.dead_product_links, with_chains=True)
 products_listed_twice = _job(cat.products_listed_twice, with_chains=True)
+category_chain_lengths = _job(cat.category_chain_lengths, with_chains=True)
 _REACHABLE: dict[tuple[str, str], str] = {}
 
 
 def reachable_pages(spark: SparkSession, base: str) -> DataFrame:
     """Stored pages reachable from each seed's home page, with their least link distance."""
-    key = (str(id(spark._jsparkSession)), base.rstrip("/"))
+    key = _crawl_key(spark, base)
     if key not in _REACHABLE:
         path = work_path(spark, "reachable", input_key(base), uuid.uuid4().hex)
         cat.reachable_pages(crawl(spark, base, with_chains=True)).write.parquet(path)
@@ -108,7 +115,6 @@ def reachable_pages(spark: SparkSession, base: str) -> DataFrame:
 def unreachable_pages(spark: SparkSession, base: str) -> DataFrame:
     """Current pages under a seed's root URL that no chain of links from its home page reaches."""
     return cat.unreachable_pages(crawl(spark, base), reachable_pages(spark, base))
-category_chain_lengths = _job(cat.category_chain_lengths, with_chains=True)
 
 
 def write_documents(docs: DataFrame, path: str, fmt: str = "parquet") -> None:

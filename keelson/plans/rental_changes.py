@@ -48,8 +48,8 @@ class ReservationStore(KeyedStore):
     ties on it; ``table`` parses it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = 32):
-        super().__init__(spark, path, "rsrvid", VERSION_ORDER, RAW_SCHEMAS["reserves"], compact_after)
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "rsrvid", VERSION_ORDER, RAW_SCHEMAS["reserves"])
 
     def raw_table(self) -> DataFrame:
         """Winning versions with the raw day text."""

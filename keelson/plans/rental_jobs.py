@@ -167,9 +167,12 @@ def cascade_delete_boats(spark: SparkSession, base: str, colour: str = "gold") -
 
 
 def merge_reservations_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the whole reservation feed into the keyed store, then read the store."""
+    """Merge the whole reservation feed into the keyed store, then read the store.
+
+    Rows merged before stay unless the feed has a later version of them.
+    """
     store = ReservationStore(spark, work_path(spark, "reservation_store", input_key(base)))
-    store.merge(read_table(spark, base, "reserves"), name="feed")
+    store.merge(read_table(spark, base, "reserves"))
     return store.table()
 
 

@@ -18,10 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.config import input_key, work_path
+from keelson.config import input_key, input_state, work_path
 from keelson.functions import is_bad_day, is_bad_score, parse_day, parse_score, too_long
 from keelson.operators.integrity import conflicting_keys, flag_present
-from keelson.operators.partitioning import spread_small_input
 from keelson.schema import LOAD_ORDER, RAW_SCHEMAS, SPECS
 from keelson.sources.snapshots import read_version
 from keelson.sources.tables import read_raw
@@ -222,7 +221,7 @@ def run_load(spark: SparkSession, base: str, target: str | None = None) -> tuple
 
     target = target or load_target(spark, base)
     version = new_version()
-    raw = {n: spread_small_input(df) for n, df in read_raw(spark, base, RAW_TABLES).items()}
+    raw = read_raw(spark, base, RAW_TABLES)
     held: list[DataFrame] = []
 
     def hold(checked: Checked) -> Checked:
@@ -258,13 +257,18 @@ def run_load(spark: SparkSession, base: str, target: str | None = None) -> tuple
 _LOADED: dict[tuple[str, str], tuple[str, str]] = {}
 
 
+def _load_key(spark: SparkSession, base: str) -> tuple[str, str]:
+    feeds = [f"{base.rstrip('/')}/{name}.parquet" for name in RAW_TABLES]
+    return str(id(spark._jsparkSession)), input_state(spark, *feeds)
+
+
 def rental_tables(spark: SparkSession, base: str) -> RentalTables:
     """The loaded tables for the raw feeds under ``base``.
 
-    The load runs once per session and input folder; later questions read the
-    typed tables it wrote instead of re-validating the feeds.
+    The load runs once per session and state of the feeds; later questions read
+    the typed tables it wrote, until a feed changes.
     """
-    key = (str(id(spark._jsparkSession)), base.rstrip("/"))
+    key = _load_key(spark, base)
     if key not in _LOADED:
         _LOADED[key] = run_load(spark, base)
     target, version = _LOADED[key]
@@ -273,9 +277,9 @@ def rental_tables(spark: SparkSession, base: str) -> RentalTables:
 
 def loaded_quarantine(spark: SparkSession, base: str) -> DataFrame:
     rental_tables(spark, base)
-    target, version = _LOADED[(str(id(spark._jsparkSession)), base.rstrip("/"))]
+    target, version = _LOADED[_load_key(spark, base)]
     return read_version(spark, target, "quarantine", version)
 
 
 def remember_load(spark: SparkSession, base: str, target: str, version: str) -> None:
-    _LOADED[(str(id(spark._jsparkSession)), base.rstrip("/"))] = (target, version)
+    _LOADED[_load_key(spark, base)] = (target, version)

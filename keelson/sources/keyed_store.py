@@ -9,8 +9,8 @@ rule is order free, so replayed or reordered batches leave the same table.
 Compaction keeps reads proportional to the table rather than to the number
 of batches: it commits the current winners as a snapshot listing the change
 sets folded into it, and later reads take that snapshot plus the change sets
-it does not list. Merges compact on their own once ``compact_after`` change
-sets are pending. Files of earlier runs are left in place.
+it does not list. It is a call of its own, to be made between merges. Files of
+earlier runs are left in place.
 """
 
 from __future__ import annotations
@@ -32,14 +32,12 @@ class KeyedStore:
         key: str,
         order: Sequence[str],
         schema: StructType,
-        compact_after: int = 32,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.order = list(order)
         self.schema = schema
-        self.compact_after = compact_after
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """The winning row per key among ``rows``."""
@@ -56,8 +54,6 @@ class KeyedStore:
         self.winners(batch.select(*self.schema.fieldNames())).write.mode("overwrite").parquet(
             f"{self.path}/changes/{name}"
         )
-        if len(self._pending()[1]) >= self.compact_after:
-            self.compact()
         return name
 
     def _pending(self) -> tuple[str | None, list[str]]:

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from keelson.config import input_key, stream_path
 from keelson.operators.html import PARSED_PAGE_SCHEMA, parse_pages
 from keelson.plans import catalog as cat
-from keelson.schema import RAW_SCHEMAS
+from keelson.schema import DOCUMENT_SCHEMA, RAW_SCHEMAS
 from keelson.sources.keyed_store import KeyedStore
-from keelson.sources.snapshots import read_version, write_version
+from keelson.sources.snapshots import latest_version, read_version, write_version
 from keelson.sources.tables import read_table
 
 
@@ -51,17 +51,19 @@ def run_catalog_stream(
         .start()
     )
     query.awaitTermination()
+    if latest_version(spark, docs_root) is None:
+        return spark.createDataFrame([], DOCUMENT_SCHEMA)
     return read_version(spark, docs_root, "documents")
 
 
 def page_fetch_stream(
-    spark: SparkSession, folder: str, files: str = "site_pages.parquet", files_per_batch: int | None = None
+    spark: SparkSession, folder: str, files: str = "site_pages.parque[t]", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Page fetches as a stream: Parquet files named like ``files`` arriving in ``folder``."""
-    reader = spark.readStream.schema(RAW_SCHEMAS["site_pages"]).option("pathGlobFilter", files)
+    """Page fetches as a stream: Parquet files or folders named like ``files`` in ``folder``."""
+    reader = spark.readStream.schema(RAW_SCHEMAS["site_pages"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{files}")
 
 
 def extract_catalog_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keelson.functions import parse_day
+from keelson.operators.workers import ship_package
 from keelson.sources.snapshots import child_names
 
-STATE_SCHEMA = "recorded_at timestamp, bid long, sid long, day string"
+STATE_SCHEMA = "recorded_at string, bid long, sid long, day string"
 DELTA_SCHEMA = "rsrvid long, day string, delta int"
 
 
@@ -59,9 +60,13 @@ def winner_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
 
 
 def day_deltas(feed: DataFrame) -> DataFrame:
-    """The stream of per-reservation day deltas (see module notes)."""
+    """The stream of per-reservation day deltas (see module notes).
+
+    Record times are compared as written out, which no session time zone changes.
+    """
+    ship_package(feed.sparkSession)
     rows = feed.where(F.col("rsrvid").isNotNull()).select(
-        "rsrvid", F.col("recorded_at").cast("timestamp").alias("recorded_at"), "bid", "sid", "day"
+        "rsrvid", F.col("recorded_at").cast("string").alias("recorded_at"), "bid", "sid", "day"
     )
     return rows.groupBy("rsrvid").applyInPandasWithState(
         winner_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout

@@ -19,13 +19,17 @@ from keelson.schema import RAW_SCHEMAS
 
 
 def reservation_feed(
-    spark: SparkSession, folder: str, files: str = "reserves.parquet", files_per_batch: int | None = None
+    spark: SparkSession, folder: str, files: str = "reserves.parque[t]", files_per_batch: int | None = None
 ) -> DataFrame:
-    """The reservation feed as a stream: Parquet files named like ``files`` arriving in ``folder``."""
-    reader = spark.readStream.schema(RAW_SCHEMAS["reserves"]).option("pathGlobFilter", files)
+    """The reservation feed as a stream: Parquet files or folders named like ``files`` in ``folder``.
+
+    The default pattern matches one name. As a pattern, it reads a table
+    that is a single file as well as one that is a folder of part files.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS["reserves"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{files}")
 
 
 def run_feed(

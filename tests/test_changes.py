@@ -82,10 +82,11 @@ def test_merge_is_independent_of_batches_and_order(spark, tmp_path):
         split.merge(part, name=f"part-{i}")
     split.merge(parts[1], name="part-1-again")
     assert collect_bag(split.table()) == want
-    compacted = ReservationStore(spark, str(tmp_path / "compacted"), compact_after=2)
+    compacted = ReservationStore(spark, str(tmp_path / "compacted"))
     for i, part in enumerate(parts):
         compacted.merge(part, name=f"part-{i}")
-    assert len(compacted._pending()[1]) < 2
+        compacted.compact()
+    assert not compacted._pending()[1]
     assert collect_bag(compacted.table()) == want
     compacted.compact()
     compacted.merge(parts[0], name="part-0-again")

@@ -49,10 +49,7 @@ def test_scan_reads_only_needed_columns(spark):
 
 
 def test_html_never_shuffled(spark):
-    # With at least one split per core the parse runs where the pages are read.
     site_pages = read_table(spark, data_dir("sf0.001"), "site_pages")
-    cores = spark.sparkContext.defaultParallelism
-    site_pages = site_pages.repartition(cores).checkpoint() if site_pages.rdd.getNumPartitions() < cores else site_pages
     plan = executed(catalog.current_pages(site_pages))
     # In the top-down tree no exchange sits below the parse: only parsed fields are shuffled.
     parse_at = plan.find("MapInArrow")
