@@ -10,7 +10,7 @@ every link found there is verified by the exact similarity.
 Equal texts are one node throughout, so copies cost nothing. In a bucket, all
 texts are compared with its least text, not with each other, so the work follows
 the number of texts. Where this leaves a bucket in several groups, the next turns
-compare its texts with a member of two of these groups, drawn anew each time, until
+compare its texts with members of some of these groups, drawn anew each time, until
 a turn links nothing new.
 """
 
@@ -31,6 +31,8 @@ from keelson.llm.words import Items, distinct, shingles, word_hashes
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 3
+# Pairs of groups drawn from a bucket each turn.
+DRAWS = 3
 # Shingles in fewer documents than this share count as equally rare.
 RARE = 0.01
 RARE_WEIGHT = 1.5
@@ -161,9 +163,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         held = members.select("key", "node").join(roots, "node", "left")
         held = saved(held.select("key", "node", F.coalesce("root", "node").alias("root")))
         turn += 1
-        member = F.struct(F.xxhash64("root", F.lit(turn)).alias("order"), "root", F.xxhash64("node", F.lit(turn)).alias("place"), "node")
-        leads = held.groupBy("key").agg(F.min(member).alias("x"), F.max(member).alias("y")).where("x.root != y.root")
-        leads = leads.select("key", F.explode(F.array("x", "y")).alias("lead"))
+        ends = []
+        for draw in range(DRAWS):
+            seed = F.lit(turn * DRAWS + draw)
+            member = F.struct(F.xxhash64("root", seed).alias("order"), "root", F.xxhash64("node", seed).alias("place"), "node")
+            ends += [F.min(member).alias(f"x{draw}"), F.max(member).alias(f"y{draw}")]
+        leads = held.groupBy("key").agg(*ends).where("x0.root != y0.root")
+        found = F.transform(F.array(*(c for c in leads.columns if c != "key")), lambda m: F.struct(m["root"].alias("root"), m["node"].alias("node")))
+        leads = leads.select("key", F.explode(F.array_distinct(found)).alias("lead"))
         pairs = held.join(leads, "key").where("root != lead.root")
         pairs = pairs.select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b"))
         known = tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
