@@ -7,32 +7,38 @@ draw the same sample with the probability of their weighted Jaccard
 similarity. Texts that agree in all samples of a band meet in a bucket, and
 every link found there is verified by the exact similarity.
 
-Equal texts are one node throughout, so copies cost nothing. In a bucket, all
-texts are compared with its least text, not with each other, so the work follows
-the number of texts. Where this leaves a bucket in several groups, the next turns
-compare its texts with members of some of these groups, drawn anew each time, until
-a turn links nothing new.
+Equal texts are one node throughout, so copies cost nothing. The texts of a bucket
+are compared exhaustively, in blocks of bounded size. A larger bucket is dealt at
+random over several blocks, and three of its texts go into every block: the one
+that shares most buckets with others, which is often what the others were copied from,
+and one of each of two random groups. Such buckets are dealt anew, turn by turn, until a
+turn links nothing new. Work thus follows the number of texts, not its square.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.batches import map_batches
 from keelson.llm.components import components, saved
 from keelson.llm.frequent import Frequent, frequent_items
-from keelson.llm.words import Items, distinct, shingles, word_hashes
+from keelson.llm.words import BASE, Items, distinct, shingles, word_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 3
-# Pairs of groups drawn from a bucket each turn.
-DRAWS = 3
+# What one block of a bucket holds: texts, and bytes of text.
+BLOCK_TEXTS = 256
+BLOCK_BYTES = 8 << 20
+# Shingles that are compared at once within a block.
+COLUMNS = 4096
 # Shingles in fewer documents than this share count as equally rare.
 RARE = 0.01
 RARE_WEIGHT = 1.5
@@ -96,18 +102,54 @@ class Sampler:
         return out
 
 
-def similarities(a: pa.Array, b: pa.Array, common: Frequent) -> np.ndarray:
-    """Exact weighted Jaccard similarity of each pair of texts; 0 where both lack words."""
-    sides = [text_shingles(t) for t in (a, b)]
-    w = np.concatenate([weights(i.hashes, n, common) for i, n in sides])
-    h = np.concatenate([i.hashes for i, _ in sides])
-    rows = np.concatenate([i.rows() for i, _ in sides])
-    order = np.lexsort((h, rows))
-    h, rows, w = h[order], rows[order], w[order]
-    same = np.flatnonzero((h[1:] == h[:-1]) & (rows[1:] == rows[:-1]))
-    shared = np.bincount(rows[same], np.minimum(w[same], w[same + 1]), len(a))
-    total = np.bincount(rows, w, len(a)) - shared
-    return np.divide(shared, total, out=np.zeros(len(a)), where=total > 0)
+def similarities(texts: pa.Array, common: Frequent) -> np.ndarray:
+    """Exact weighted Jaccard similarity of every two of ``texts``; 0 for texts without words."""
+    items, counts = text_shingles(texts)
+    n = len(texts)
+    # A shingle that occurs k times is k items, so the lesser of two counts is what both hold.
+    rows = np.repeat(items.rows(), counts)
+    nth = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+    hashes = np.repeat(items.hashes, counts) + nth.astype(np.uint64) * np.uint64(BASE)
+    weight = np.repeat(weights(items.hashes, np.ones(len(counts)), common), counts)
+    total = np.bincount(rows, weight, n)
+    order = np.argsort(hashes, kind="stable")
+    hashes, rows, weight = hashes[order], rows[order], weight[order]
+    again = hashes[1:] == hashes[:-1]
+    held_twice = np.append(again, False) | np.insert(again, 0, False)[: len(hashes)]
+    hashes, rows, weight = hashes[held_twice], rows[held_twice], weight[held_twice]
+    column = np.cumsum(np.append(0, hashes[1:] != hashes[:-1]))[: len(hashes)]
+    shared = np.zeros((n, n))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+        holds = np.zeros((n, min(COLUMNS, int(column[-1]) + 1 - first)))
+        holds[rows[part], column[part] - first] = 1
+        weighted = holds.copy()
+        weighted[rows[part], column[part] - first] = weight[part]
+        shared += weighted @ holds.T
+    # Shingles that only one text holds were left out above.
+    np.fill_diagonal(shared, total)
+    either = total[:, None] + total[None] - shared
+    return np.divide(shared, either, out=np.zeros((n, n)), where=either > 0)
+
+
+def merged_roots(texts: pa.Array, roots: pa.Array, common: Frequent) -> tuple[pa.Array, pa.Array]:
+    """Groups that similar texts join: each such root, and the root of the group that it joins."""
+    coded = roots.dictionary_encode()
+    group = coded.indices.to_numpy()
+    into = np.arange(len(coded.dictionary))
+    if len(into) > 1:
+        alike = similarities(texts, common) >= SIMILARITY - 1e-12
+        while True:
+            near = np.where(alike, into[group], len(into)).min(axis=1)
+            lower = into.copy()
+            np.minimum.at(lower, group, near)
+            np.minimum.at(lower, into[group], near)
+            lower = lower[lower]
+            if (lower == into).all():
+                break
+            into = lower
+    moved = np.flatnonzero(into != np.arange(len(into)))
+    return coded.dictionary.take(pa.array(moved)), coded.dictionary.take(pa.array(into[moved]))
 
 
 def _nodes(docs: DataFrame) -> DataFrame:
@@ -115,16 +157,46 @@ def _nodes(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text.alias("text"), F.unhex(F.md5(text.cast("binary"))).alias("node"))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, common) -> DataFrame:
-    """The rows of ``pairs(a, b)`` whose texts are similar enough."""
-    with_a = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-    with_both = with_a.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-
-    def similar(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = similarities(batch.column("text_a"), batch.column("text_b"), common.value) >= SIMILARITY
-        return batch.select(["a", "b"]).filter(pa.array(found))
-
-    return map_batches(with_both.select("a", "b", "text_a", "text_b"), "text_a", similar, "a binary, b binary")
+def _buckets(members: DataFrame) -> DataFrame:
+    """``(key, blocks)`` of the buckets with several texts; of buckets with the same texts, one is left."""
+    held = members.groupBy("key").agg(
+        F.count("*").alias("n"),
+        F.sum("size").alias("bytes"),
+        F.min("node").alias("low"),
+        F.max("node").alias("high"),
+        F.bit_xor(F.xxhash64("node")).alias("mark"),
+    )
+    one = held.where("n > 1").groupBy("n", "bytes", "low", "high", "mark").agg(F.min("key").alias("key"))
+    return one.select("key", F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("bytes") / BLOCK_BYTES, F.lit(1))).cast("int").alias("blocks"))
+
+
+def _dealt(members: DataFrame, large: DataFrame, turn: int) -> DataFrame:
+    """``(key, block, node, root)``: ``members`` dealt over their buckets' blocks, with the leads of ``large`` buckets in each."""
+    seed = F.lit(turn)
+    drawn = F.struct(F.xxhash64("root", seed).alias("order"), F.xxhash64("node", seed).alias("place"), "node", "root")
+    leads = large.groupBy("key").agg(
+        F.first("blocks").alias("blocks"),
+        F.max(F.struct("met", F.lit(0).alias("place"), "node", "root")).alias("central"),
+        F.min(drawn).alias("one"),
+        F.max(drawn).alias("other"),
+    )
+    leads = leads.where("one.root != other.root")
+    lead = F.explode(F.array(*(F.struct(f"{c}.node", f"{c}.root") for c in ("central", "one", "other")))).alias("lead")
+    leads = leads.select("key", "blocks", lead).select("key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "lead.*")
+    block = F.pmod(F.xxhash64("node", "key", seed), "blocks").cast("int").alias("block")
+    return members.select("key", block, "node", "root").union(leads).distinct()
+
+
+def _merges(dealt: DataFrame, texts: DataFrame, common) -> DataFrame:
+    """``(a, b)``: roots of groups that similar texts of a block join."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = pa.Table.from_batches(batches).combine_chunks()
+        text, root = (block.column(c).combine_chunks() for c in ("text", "root"))
+        a, b = merged_roots(text, root, common.value)
+        yield pa.RecordBatch.from_pydict({"a": a, "b": b})
+
+    return dealt.join(texts, "node").select("key", "block", "root", "text").groupBy("key", "block").applyInArrow(compare, "a binary, b binary")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -144,40 +216,33 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         items, counts = text_shingles(batch.column("text"))
         keys = samplers[0].bands(items, weights(items.hashes, counts, common.value)).view(np.int64)
         lists = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, BANDS), pa.int32()), pa.array(keys.ravel()))
-        return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "node": batch.column("node"), "keys": lists})
+        size = pc.binary_length(batch.column("text")).cast(pa.int64())
+        return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "node": batch.column("node"), "size": size, "keys": lists})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sampled = saved(map_batches(rows, "text", sample, f"doc_id {id_type}, node binary, keys array<bigint>"))
+    sampled = saved(map_batches(rows, "text", sample, f"doc_id {id_type}, node binary, size long, keys array<bigint>"))
     classes = sampled.groupBy("node").agg(F.min("doc_id").alias("least_id"))
-    members = sampled.select("node", F.explode("keys").alias("key")).where("key != 0")
-    shared = members.groupBy("key").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead != last")
-    members = saved(members.join(shared.drop("last"), "key").distinct())
+    members = saved(sampled.select("node", "size", F.explode("keys").alias("key")).where("key != 0").distinct())
+    members = saved(members.join(_buckets(members), "key").select("key", "blocks", "node"))
     met = members.select("node").distinct().join(classes, "node")
     same_row = (rows["node"] == met["node"]) & rows["doc_id"].eqNullSafe(met["least_id"])
     texts = saved(rows.join(met, same_row).select(rows["node"], "text").dropDuplicates(["node"]))
 
-    pairs = saved(members.where("node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct())
-    tested, links, turn = pairs, saved(_verified(pairs, texts, common)), 0
-    while True:
-        roots = components(links)
-        held = members.select("key", "node").join(roots, "node", "left")
-        held = saved(held.select("key", "node", F.coalesce("root", "node").alias("root")))
+    large = members.where("blocks > 1")
+    central = large.groupBy("node").agg(F.sum("blocks").alias("met"))
+    large = saved(large.join(central, "node"))
+    start = _dealt(members.withColumn("root", F.col("node")), large.withColumn("root", F.col("node")), 0)
+    links, turn = saved(_merges(start, texts, common)), 0
+    roots = components(links)
+    while not large.isEmpty():
         turn += 1
-        ends = []
-        for draw in range(DRAWS):
-            seed = F.lit(turn * DRAWS + draw)
-            member = F.struct(F.xxhash64("root", seed).alias("order"), "root", F.xxhash64("node", seed).alias("place"), "node")
-            ends += [F.min(member).alias(f"x{draw}"), F.max(member).alias(f"y{draw}")]
-        leads = held.groupBy("key").agg(*ends).where("x0.root != y0.root")
-        found = F.transform(F.array(*(c for c in leads.columns if c != "key")), lambda m: F.struct(m["root"].alias("root"), m["node"].alias("node")))
-        leads = leads.select("key", F.explode(F.array_distinct(found)).alias("lead"))
-        pairs = held.join(leads, "key").where("root != lead.root")
-        pairs = pairs.select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b"))
-        known = tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        found = saved(_verified(saved(pairs.distinct().join(known, ["a", "b"], "left_anti")), texts, common))
+        held = saved(large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+        several = held.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        found = saved(_merges(_dealt(held.join(several, "key", "left_semi"), held, turn), texts, common))
         if found.isEmpty():
             break
-        tested, links = tested.union(pairs), links.union(found)
+        links = links.union(found)
+        roots = components(links)
     named = classes.join(roots, "node", "left").select("node", "least_id", F.coalesce("root", "node").alias("root"))
     least = named.groupBy("root").agg(F.min("least_id").alias("group_id"))
     return saved(named.join(least, "root").select("node", "group_id"))

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from keelson.llm import contamination, imatch, near_duplicates, quality, toxicity
-from keelson.llm.frequent import frequent_items
+from keelson.llm.frequent import Frequent, frequent_items
 from keelson.llm.words import distinct, shingles, word_hashes
 
 SCHEMA = "doc_id long, text string"
@@ -75,6 +75,33 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(groups[i] == i for i in range(30))
 
 
+def test_copies_of_one_text_meet_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 8)
+    base = prose(2, 200).split()
+    rows = [(0, " ".join(base))]
+    for i in range(1, 60):
+        # Two changed words each: every copy is like the first text, but hardly like another copy.
+        words = list(base)
+        words[i * 3] = words[(i * 3 + 90) % 190] = f"changed{i}"
+        rows.append((i, " ".join(words)))
+    got = near_duplicates.group_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.group_id for r in got} == {0}
+
+
+def test_similarity_counts_repeated_shingles():
+    texts = ["a b c d e " * 4, "a b c d e " * 5, prose(1, 30), None, "one two", "one two"]
+    nothing = Frequent(np.zeros(0, np.uint64), np.zeros(0, np.int64), 0)
+    got = near_duplicates.similarities(pa.array(texts), nothing)
+
+    def runs(text):
+        words = (text or "").split()
+        return Counter(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, min(len(words), 1))))
+
+    sets = [runs(t) for t in texts]
+    want = [[(a & b).total() / max((a | b).total(), 1) for b in sets] for a in sets]
+    assert np.allclose(got, want)
+
+
 def test_one_row_of_a_group_stays_with_all_columns(spark):
     text = prose(3, 50)
     rows = [(1, text, "a"), (1, text, "a"), (2, text, "b"), (3, None, "c")]
