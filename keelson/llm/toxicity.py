@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from keelson.llm.batches import arrow_schema, map_batches
 from keelson.llm.words import located_words, mixed, text_bytes
 
-WINDOW, STRIDE = 24, 12
+WINDOW, STRIDE = 72, 36
 CELLS = 1 << 15
 # Bytes of a run of characters.
 RUN = 6
@@ -27,8 +27,9 @@ WIDTH, STATE = 8, 8
 # The training sample: so many labelled texts of each class at most, none longer than this.
 SAMPLE, SAMPLE_CHARS = 4_000, 20_000
 UPDATES, BATCH, RATE, DECAY = 180, 250, 0.01, 0.1
-# Words and runs in a smaller share of the sample, or in one or two texts, have no vector.
-LEAST_SHARE = 0.004
+# Only words and runs that one class holds more often than chance explains have a vector: G squared
+# passes 24 by chance once in a million words.
+LEAST_EVIDENCE = 24.0
 Params = dict[str, np.ndarray]
 
 
@@ -144,6 +145,19 @@ def gradients(p: Params, w: Words, kept: dict, slope: np.ndarray) -> Params:
     return g
 
 
+def evidence(texts_with: np.ndarray, n_bad: float, n_good: float) -> np.ndarray:
+    """Likelihood ratio (G squared) against the guess that both classes hold a word equally often.
+
+    ``texts_with`` counts the toxic and the clean texts that hold each word.
+    """
+    sizes = np.array([[n_bad], [n_good]])
+    share = texts_with.sum(axis=0) / sizes.sum()
+    total = np.zeros(texts_with.shape[1])
+    for seen, expected in ((texts_with, sizes * share), (sizes - texts_with, sizes * (1 - share))):
+        total += 2 * np.sum(seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9)), axis=0)
+    return total
+
+
 def train(texts: pa.Array, toxic: np.ndarray) -> Params:
     """Fit the network to labelled texts; each teaches through its worst window."""
     draw = np.random.default_rng(7)
@@ -160,12 +174,12 @@ def train(texts: pa.Array, toxic: np.ndarray) -> Params:
     first = np.searchsorted(w.run_word, seen % len(w.cells))
     at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)
     held["run"] = np.unique(np.repeat(seen // len(w.cells), count) * CELLS + w.runs[at])
-    n_bad, common = max(1, toxic.sum()), {}
+    n_bad, common = float(toxic.sum()), {}
     for name, cells in held.items():
         bad = toxic[cells // CELLS] > 0
-        texts_with = [np.bincount(cells[b] % CELLS, minlength=CELLS) for b in (bad, ~bad)]
-        common[name] = (texts_with[0] + texts_with[1] >= max(3, LEAST_SHARE * len(texts)))[:, None]
-        p[name][:, 0] = np.log((texts_with[0] + 1) / n_bad) - np.log((texts_with[1] + 1) / max(1, len(toxic) - n_bad))
+        texts_with = np.stack([np.bincount(cells[b] % CELLS, minlength=CELLS) for b in (bad, ~bad)])
+        common[name] = (evidence(texts_with, n_bad, len(toxic) - n_bad) >= LEAST_EVIDENCE)[:, None]
+        p[name][:, 0] = np.log((texts_with[0] + 1) / n_bad) - np.log((texts_with[1] + 1) / (len(toxic) - n_bad))
         p[name] *= common[name]
     mean, power = {k: np.zeros_like(v) for k, v in p.items()}, {k: np.zeros_like(v) for k, v in p.items()}
     turn = 0
