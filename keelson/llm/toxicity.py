@@ -113,6 +113,11 @@ def run(p: Params, w: Words, start: np.ndarray, size: np.ndarray, keep: bool = F
     return pooled @ p["o"] + p["c"], {"x": x, "at": at, "mask": mask, "sides": sides, "states": states, "weight": weight, "pooled": pooled}
 
 
+def summed(places: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the ``rows`` that go to each of ``size`` places."""
+    return np.stack([np.bincount(places, column, size) for column in rows.T], axis=1).astype(np.float32)
+
+
 def gradients(p: Params, w: Words, kept: dict, slope: np.ndarray) -> Params:
     """Gradients of all parameters, given the loss's slope at each window's value."""
     states, weight, x, at = kept["states"], kept["weight"], kept["x"], kept["at"]
@@ -125,7 +130,7 @@ def gradients(p: Params, w: Words, kept: dict, slope: np.ndarray) -> Params:
     dx = np.zeros_like(x)
     for i, side in enumerate("fb"):
         ds, u = all_states[:, :, i * STATE : (i + 1) * STATE], p["u" + side]
-        dg, du, dh = np.zeros((len(x), 3 * STATE), np.float32), np.zeros_like(u), 0.0
+        each, du, dh = np.empty((*at.shape, 3 * STATE), np.float32), np.zeros_like(u), 0.0
         for t, h, z, r, n, a in reversed(kept["sides"][side][1]):
             dh = (dh + ds[t]) * kept["mask"][t]
             dn = dh * (1 - z) * (1 - n * n)
@@ -133,15 +138,14 @@ def gradients(p: Params, w: Words, kept: dict, slope: np.ndarray) -> Params:
             dr = dn * a * r * (1 - r)
             da = np.hstack((dz, dr, dn * r))
             du += h.T @ da
-            np.add.at(dg, at[t], np.hstack((dz, dr, dn)))
+            each[t] = np.hstack((dz, dr, dn))
             dh = dh * z + da @ u.T
+        dg = summed(at.ravel(), each.reshape(-1, 3 * STATE), len(x))
         g["u" + side], g["w" + side], g["b" + side] = du, x.T @ dg, dg.sum(axis=0)
         dx += dg @ p["w" + side].T
-    g["word"] = np.zeros_like(p["word"])
-    np.add.at(g["word"], w.cells, dx[:, :WIDTH])
-    g["run"] = np.zeros_like(p["run"])
+    g["word"] = summed(w.cells, dx[:, :WIDTH], CELLS)
     share = dx[:, WIDTH:] / np.sqrt(np.bincount(w.run_word, minlength=len(x)))[:, None]
-    np.add.at(g["run"], w.runs, share[w.run_word])
+    g["run"] = summed(w.runs, share[w.run_word], CELLS)
     return g
 
 
