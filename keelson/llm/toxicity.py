@@ -149,6 +149,26 @@ def gradients(p: Params, w: Words, kept: dict, slope: np.ndarray) -> Params:
     return g
 
 
+def count_texts(texts: pa.Array, toxic: np.ndarray) -> dict[str, np.ndarray]:
+    """How many toxic and how many clean texts hold each word and each run, ``BATCH`` texts at a time."""
+    totals = {"word": np.zeros((2, CELLS)), "run": np.zeros((2, CELLS))}
+    for cut in range(0, len(texts), BATCH):
+        w = read_words(texts.slice(cut, BATCH))
+        text = np.repeat(np.arange(len(w.offsets) - 1), np.diff(w.offsets))
+        text, word = np.divmod(np.unique(text * len(w.cells) + w.places), max(1, len(w.cells)))
+        # The runs of a word stand together in ``run_word``.
+        sizes = np.bincount(w.run_word, minlength=len(w.cells))
+        first = (np.cumsum(sizes) - sizes)[word]
+        sizes = sizes[word]
+        at = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+        held = {"word": text * CELLS + w.cells[word], "run": np.repeat(text, sizes) * CELLS + w.runs[at]}
+        for name, pairs in held.items():
+            text_of, cell = np.divmod(np.unique(pairs), CELLS)
+            bad = toxic[cut + text_of] > 0
+            totals[name] += [np.bincount(cell[side], minlength=CELLS) for side in (bad, ~bad)]
+    return totals
+
+
 def evidence(texts_with: np.ndarray, n_bad: float, n_good: float) -> np.ndarray:
     """Likelihood ratio (G squared) against the guess that both classes hold a word equally often.
 
@@ -170,18 +190,8 @@ def train(texts: pa.Array, toxic: np.ndarray) -> Params:
     for s in "fb":
         p |= {"w" + s: normal(2 * WIDTH, 3 * STATE), "u" + s: normal(STATE, 3 * STATE), "b" + s: np.zeros(3 * STATE, np.float32)}
     # Vectors start from how much more often toxic texts hold the word or run.
-    w = read_words(texts)
-    rows = np.repeat(np.arange(len(texts)), np.diff(w.offsets))
-    seen = np.unique(rows * len(w.cells) + w.places)
-    held = {"word": np.unique(seen // len(w.cells) * CELLS + w.cells[seen % len(w.cells)])}
-    count = np.bincount(w.run_word, minlength=len(w.cells))[seen % len(w.cells)]
-    first = np.searchsorted(w.run_word, seen % len(w.cells))
-    at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)
-    held["run"] = np.unique(np.repeat(seen // len(w.cells), count) * CELLS + w.runs[at])
     n_bad, common = float(toxic.sum()), {}
-    for name, cells in held.items():
-        bad = toxic[cells // CELLS] > 0
-        texts_with = np.stack([np.bincount(cells[b] % CELLS, minlength=CELLS) for b in (bad, ~bad)])
+    for name, texts_with in count_texts(texts, toxic).items():
         common[name] = (evidence(texts_with, n_bad, len(toxic) - n_bad) >= LEAST_EVIDENCE)[:, None]
         p[name][:, 0] = np.log((texts_with[0] + 1) / n_bad) - np.log((texts_with[1] + 1) / (len(toxic) - n_bad))
         p[name] *= common[name]
