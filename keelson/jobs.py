@@ -26,6 +26,7 @@ RENTAL_JOBS = (
     "reviews_enriched", "longest_boats", "boats_never_reserved", "top_boats_per_colour",
     "sailor_activity_summary", "boat_review_summary", "colours_per_sailor",
     "multi_review_reservations", "approx_renters_per_boat", "approx_median_age_per_rating",
+    "club_monthly_report", "double_booked_reservations", "reservation_history",
 )
 
 CATALOG_JOBS = (

@@ -21,6 +21,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelson.schema import SPECS
+
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -192,3 +194,9 @@ def _all(conds: list[Column]) -> Column:
     for c in conds:
         out = out & c
     return out
+
+
+def join_related(rows: DataFrame, table: str, parents: DataFrame, parent: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` of ``table`` with their rows in ``parent`` along the foreign key declared for them."""
+    key = next(k for k in SPECS[table].foreign_keys if k.parent == parent)
+    return rows.join(parents.withColumnRenamed(key.parent_column, key.column), key.column, how)

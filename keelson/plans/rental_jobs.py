@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from keelson.config import input_key, work_path
 from keelson.plans import rental_checks as checks
+from keelson.plans import rental_reports as reports
 from keelson.plans import rentals as q
 from keelson.plans.rental_changes import ReservationStore, feed_lateness_by_month as _lateness, run_cascade_delete
 from keelson.plans.rental_load import (
     LOAD_ORDER,
     check_boats,
     check_sailors,
-
     plan_load,
     remember_load,
     rental_tables,
@@ -219,3 +219,14 @@ multi_review_reservations = _question(q.multi_review_reservations)
 boat_reservation_lists = _question(q.boat_reservation_lists)
 approx_renters_per_boat = _question(q.approx_renters_per_boat)
 approx_median_age_per_rating = _question(q.approx_median_age_per_rating)
+club_monthly_report = _question(reports.club_monthly_report)
+
+
+def double_booked_reservations(spark: SparkSession, base: str) -> DataFrame:
+    """Loaded reservations that share boat and day with another, in the order in which they were booked."""
+    return reports.double_booked_reservations(rental_tables(spark, base), read_table(spark, base, "reserves"))
+
+
+def reservation_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each reservation with the period in which it held."""
+    return reports.reservation_history(read_table(spark, base, "reserves"))

@@ -481,3 +481,56 @@ SELECT 'reviews', rsrvid,
          WHEN rsrvid NOT IN (SELECT rsrvid FROM loaded_reserves) THEN 'orphan' END
 FROM review_days
 """)
+
+CLUB_MONTHLY_REPORT_SQL = with_loaded(f"""
+, outings AS (
+    SELECT r.*, date_trunc('month', r.day) AS month, b.color,
+        min(date_trunc('month', r.day)) OVER (PARTITION BY r.sid) AS first_month
+    FROM loaded_reserves r LEFT JOIN loaded_boats b USING (bid) WHERE r.day IS NOT NULL
+),
+reviewed AS (
+    SELECT o.*, v.rating FROM outings o LEFT JOIN loaded_reviews v USING (rsrvid)
+),
+report AS (
+    SELECT month, color, grouping(color) = 1 AS is_total, count(DISTINCT rsrvid) AS reservations,
+        count(DISTINCT sid) AS sailors, count(DISTINCT sid) FILTER (WHERE first_month = month) AS new_sailors,
+        count(DISTINCT bid) AS boats, count(rating) AS reviews, CAST(sum(rating * 10) AS BIGINT) AS tenths
+    FROM reviewed GROUP BY GROUPING SETS ((month, color), (month))
+)
+SELECT CAST(month AS TIMESTAMP) AS month, color, is_total, reservations, sailors, new_sailors, boats, reviews,
+    CASE WHEN reviews > 0 THEN {_mean5("tenths", "reviews")} END AS avg_rating
+FROM report
+""")
+
+DOUBLE_BOOKED_RESERVATIONS_SQL = with_loaded("""
+SELECT r.rsrvid, r.sid, r.bid, r.day, n.bookings, f.booked_at,
+    row_number() OVER (PARTITION BY r.bid, r.day ORDER BY f.booked_at, r.rsrvid) AS place
+FROM loaded_reserves r
+JOIN (SELECT bid, day, count(*) AS bookings FROM loaded_reserves GROUP BY bid, day HAVING count(*) > 1) n
+    ON r.bid = n.bid AND r.day = n.day
+JOIN (SELECT rsrvid, min(recorded_at) AS booked_at FROM reserves GROUP BY rsrvid) f ON f.rsrvid = r.rsrvid
+""")
+
+RESERVATION_HISTORY_SQL = r"""
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY rsrvid, recorded_at
+        ORDER BY bid DESC NULLS LAST, sid DESC NULLS LAST, day DESC NULLS LAST) AS rn
+    FROM reserves
+),
+versions AS (
+    SELECT rsrvid, recorded_at, sid, bid,
+        CAST(CASE WHEN regexp_full_match(day, '[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}') THEN
+            try_strptime(day, '%Y/%m/%d') END AS TIMESTAMP) AS day
+    FROM ranked WHERE rn = 1
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY rsrvid ORDER BY recorded_at) AS n FROM versions
+),
+starts AS (
+    SELECT a.* FROM numbered a LEFT JOIN numbered b ON a.rsrvid = b.rsrvid AND a.n = b.n + 1
+    WHERE b.n IS NULL OR a.sid IS DISTINCT FROM b.sid OR a.bid IS DISTINCT FROM b.bid OR a.day IS DISTINCT FROM b.day
+)
+SELECT rsrvid, sid, bid, day, recorded_at AS valid_from,
+    lead(recorded_at) OVER (PARTITION BY rsrvid ORDER BY recorded_at) AS valid_to
+FROM starts
+"""

@@ -17,6 +17,7 @@ from keelson.operators.relational import (
     decimal_mean,
     divide,
     extreme_rows,
+    join_related,
     most_frequent,
     not_in,
     related_never,
@@ -149,7 +150,7 @@ def mean_rating_per_colour(t: RentalTables) -> DataFrame:
     """Mean review score per boat colour, each review weighing the same."""
     per_boat = _reviewed_boats(t).groupBy("bid").agg(F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"))
     return (
-        per_boat.join(t.boats.select("bid", "color"), "bid", "inner")
+        join_related(per_boat, "reserves", t.boats.select("bid", "color"), "boats", "inner")
         .groupBy("color")
         .agg(decimal_mean(F.sum("_sum"), F.sum("_n")).alias("avg_rating"))
     )
@@ -214,9 +215,9 @@ def reviews_enriched(t: RentalTables) -> DataFrame:
     boats = t.boats.select("bid", "bname", "color")
     return (
         t.reviews.withColumnRenamed("day", "review_day")
-        .join(res, "rsrvid", "inner")
-        .join(sailors, "sid", "left")
-        .join(boats, "bid", "left")
+        .transform(join_related, "reviews", res, "reserves", "inner")
+        .transform(join_related, "reserves", sailors, "sailors")
+        .transform(join_related, "reserves", boats, "boats")
         .select(
             "rsrvid", "contents", "rating", "review_day", "sid", "bid", "reserve_day",
             "sname", "sailor_rating", "age", "bname", "color",

@@ -53,6 +53,9 @@ CASES = {
     "load_reviews": sql.LOADED_REVIEWS_SQL,
     "cascade_delete_boats": sql.CASCADE_DELETE_GOLD_BOATS_SQL,
     "load_rental_tables": sql.LOAD_RENTAL_TABLE_COUNTS_SQL,
+    "club_monthly_report": sql.CLUB_MONTHLY_REPORT_SQL,
+    "double_booked_reservations": sql.DOUBLE_BOOKED_RESERVATIONS_SQL,
+    "reservation_history": sql.RESERVATION_HISTORY_SQL,
 }
 
 # Questions whose output order is part of the answer.
