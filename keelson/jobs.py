@@ -36,6 +36,7 @@ CATALOG_JOBS = (
     "product_star_ratings", "document_key_collisions", "product_documents", "dead_product_links",
     "products_listed_twice", "reachable_pages", "unreachable_pages", "category_chain_lengths",
     "extract_catalog", "merge_product_documents", "product_changes",
+    "typed_products", "category_price_report",
 )
 
 STREAM_JOBS: dict[str, Job] = {

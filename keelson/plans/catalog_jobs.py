@@ -14,8 +14,10 @@ from pyspark.sql.types import LongType, MapType, StringType, StructField, Struct
 
 from keelson.config import input_key, input_state, work_path
 from keelson.plans import catalog as cat
+from keelson.plans import catalog_reports as reports
 from keelson.schema import DOCUMENT_SCHEMA
 from keelson.sources.keyed_store import KeyedStore
+from keelson.sources.snapshots import read_version, write_version
 from keelson.sources.tables import read_table
 
 _PARSED: dict[tuple[str, str], str] = {}
@@ -187,3 +189,16 @@ def merge_product_documents(spark: SparkSession, base: str) -> DataFrame:
     c = crawl(spark, base, with_chains=True)
     store = work_path(spark, "document_store", input_key(base))
     return merge_into_store(spark, cat.product_documents(c, keep_page_id=True), c.pages, store).select("item_url", "doc", "page_id")
+
+
+def typed_products(spark: SparkSession, base: str) -> DataFrame:
+    """The current product documents as a typed table, which replaces the previous run's."""
+    # A version of its own, as a reader may still hold the one before.
+    target = work_path(spark, "typed_products", input_key(base))
+    version = write_version(spark, target, {"products": reports.typed_products(merge_product_documents(spark, base))})
+    return read_version(spark, target, "products", version)
+
+
+def category_price_report(spark: SparkSession, base: str) -> DataFrame:
+    """Products, prices, stock and stars of every category with products."""
+    return reports.category_price_report(listing_product_pairs(spark, base), typed_products(spark, base))
