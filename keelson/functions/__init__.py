@@ -3,9 +3,7 @@
 from keelson.functions.dates import DAY_PATTERN, is_bad_day, parse_day
 from keelson.functions.text import (
     SCORE_PATTERN,
-    capture,
     char_length,
-    drop_first,
     is_bad_score,
     normalize_key,
     parse_score,
@@ -15,9 +13,7 @@ from keelson.functions.text import (
 __all__ = [
     "DAY_PATTERN",
     "SCORE_PATTERN",
-    "capture",
     "char_length",
-    "drop_first",
     "is_bad_day",
     "is_bad_score",
     "normalize_key",

@@ -36,17 +36,6 @@ def is_bad_score(c: Column | str) -> Column:
     return c.isNotNull() & ~c.rlike(SCORE_PATTERN)
 
 
-def capture(c: Column | str, pattern: str, group: int = 1) -> Column:
-    """First match's ``group`` of a Java regex, or null when nothing matches."""
-    c = _col(c)
-    return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, group))
-
-
-def drop_first(c: Column | str) -> Column:
-    """The text without its first character (a currency sign or stray byte)."""
-    return F.substring(_col(c), 2, 1 << 30)
-
-
 def normalize_key(c: Column | str) -> Column:
     """Document key clean-up: blanks become ``_``; ``.``, ``(`` and ``)`` are dropped."""
     return F.translate(_col(c), " .()", "_")

@@ -41,12 +41,6 @@ def conflicting_keys(df: DataFrame, keys: Sequence[str], version_cols: Sequence[
     return versions.where(F.col("count") >= 2).select(*keys)
 
 
-def orphans(child: DataFrame, parent: DataFrame, on: str, parent_col: str | None = None) -> DataFrame:
-    """Child rows whose non-null ``on`` value has no parent row; null references pass."""
-    parent_keys = parent.select(F.col(parent_col or on).alias(on)).distinct()
-    return child.where(F.col(on).isNotNull()).join(parent_keys, on, "left_anti")
-
-
 def flag_present(df: DataFrame, keys: DataFrame, on: str, flag: str, unique: bool = False) -> DataFrame:
     """Add boolean ``flag``: whether the row's ``on`` value occurs in ``keys``.
 

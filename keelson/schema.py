@@ -1,7 +1,7 @@
 """Declared schemas and table specs of the rental club and the stored crawl.
 
-Raw schemas describe the feeds as they arrive (days and scores still text);
-typed schemas describe the tables the load writes. Specs carry the keys,
+Raw schemas describe the feeds as they arrive (days and scores still text).
+Specs carry the keys,
 foreign keys and declared text lengths that the validation jobs enforce.
 """
 
@@ -10,8 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
-    ArrayType,
-    DecimalType,
     IntegerType,
     LongType,
     MapType,
@@ -56,27 +54,6 @@ RAW_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
-TYPED_SCHEMAS: dict[str, StructType] = {
-    "sailors": RAW_SCHEMAS["sailors"],
-    "boats": RAW_SCHEMAS["boats"],
-    "reserves": _struct(
-        ("rsrvid", LongType()), ("sid", LongType()), ("bid", LongType()), ("day", TimestampNTZType())
-    ),
-    "reviews": _struct(
-        ("rsrvid", LongType()),
-        ("contents", StringType()),
-        ("rating", DecimalType(2, 1)),
-        ("day", TimestampNTZType()),
-    ),
-}
-
-QUARANTINE_SCHEMA = _struct(
-    ("table_name", StringType()), ("row_key", LongType()), ("reason", StringType()), ("raw_row", StringType())
-)
-
-# Reasons a raw row is rejected, in the order they are tested.
-REJECT_REASONS = ("null_key", "duplicate_key", "too_long", "bad_date", "bad_rating", "orphan")
-
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -124,19 +101,11 @@ DOCUMENT_SCHEMA = _struct(
     ("error", StringType()),
 )
 
-RESERVATION_LIST_TYPE = ArrayType(
-    _struct(("rsrvid", LongType()), ("sid", LongType()), ("day", TimestampNTZType()))
-)
-
 __all__ = [
     "DOCUMENT_SCHEMA",
     "ForeignKey",
     "LOAD_ORDER",
-    "QUARANTINE_SCHEMA",
     "RAW_SCHEMAS",
-    "REJECT_REASONS",
-    "RESERVATION_LIST_TYPE",
     "SPECS",
-    "TYPED_SCHEMAS",
     "TableSpec",
 ]
