@@ -1,8 +1,8 @@
 """Declared schemas and table specs of the rental club and the stored crawl.
 
 Raw schemas describe the feeds as they arrive (days and scores still text).
-Specs carry the keys,
-foreign keys and declared text lengths that the validation jobs enforce.
+Specs carry the keys, foreign keys and declared text lengths that the
+validation jobs enforce and joins follow.
 """
 
 from __future__ import annotations
