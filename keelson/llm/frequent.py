@@ -33,12 +33,13 @@ class Frequent(NamedTuple):
     total: int
 
 
-def frequent_items(docs: DataFrame, text: str, items: Callable[[pa.Array], Items], least: float) -> Frequent:
-    """Items that occur in at least the share ``least`` of the rows of ``docs``.
+def cell_of(hashes: np.ndarray) -> np.ndarray:
+    """The cell that counts each item."""
+    return (hashes >> np.uint64(44)).astype(np.int64)
 
-    ``items`` gives the distinct hashes of each text of a batch. Null and empty
-    texts count as documents; an empty table has no frequent item.
-    """
+
+def cell_counts(docs: DataFrame, text: str, items: Callable[[pa.Array], Items]) -> tuple[np.ndarray, int]:
+    """For each cell the sum of its items' document counts, and the number of documents."""
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(text).alias("text"))
 
@@ -47,7 +48,7 @@ def frequent_items(docs: DataFrame, text: str, items: Callable[[pa.Array], Items
         for batch in batches:
             for piece in pieces(batch, "text"):
                 found = items(piece.column("text"))
-                sums += np.bincount((found.hashes >> np.uint64(44)).astype(np.int64), minlength=CELLS)
+                sums += np.bincount(cell_of(found.hashes), minlength=CELLS)
                 count += piece.num_rows
         if count:
             cuts = [sums[i : i + SLICE].astype("<i4").tobytes() for i in range(0, CELLS, SLICE)]
@@ -62,10 +63,21 @@ def frequent_items(docs: DataFrame, text: str, items: Callable[[pa.Array], Items
 
     summed = rows.mapInArrow(cells, "part int, sums binary").groupBy("part").applyInArrow(add, "part int, sums binary")
     parts = {part: np.frombuffer(sums, "<i8") for part, sums in summed.collect()}
-    if not parts:
+    total = int(parts.pop(-1)[0]) if parts else 0
+    return np.concatenate([parts[i] for i in range(len(parts))] or [np.zeros(CELLS, np.int64)]), total
+
+
+def frequent_items(docs: DataFrame, text: str, items: Callable[[pa.Array], Items], least: float) -> Frequent:
+    """Items that occur in at least the share ``least`` of the rows of ``docs``.
+
+    ``items`` gives the distinct hashes of each text of a batch. Null and empty
+    texts count as documents; an empty table has no frequent item.
+    """
+    sums, total = cell_counts(docs, text, items)
+    if not total:
         return Frequent(np.zeros(0, np.uint64), np.zeros(0, np.int64), 0)
-    total = int(parts.pop(-1)[0])
-    heavy = np.concatenate([parts[i] for i in range(len(parts))]) >= least * total
+    heavy = sums >= least * total
+    rows = docs.select(F.col(text).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(heavy))
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +86,7 @@ def frequent_items(docs: DataFrame, text: str, items: Callable[[pa.Array], Items
             found = [np.zeros(0, np.uint64)]
             for piece in pieces(batch, "text"):
                 h = items(piece.column("text")).hashes
-                found.append(h[wanted[(h >> np.uint64(44)).astype(np.int64)]])
+                found.append(h[wanted[cell_of(h)]])
             h, n = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_pydict({"hash": h.view(np.int64), "n": n.astype(np.int64)})
 

@@ -12,7 +12,12 @@ are compared exhaustively, in blocks of bounded size. A larger bucket is dealt a
 random over several blocks, and three of its texts go into every block: the one
 that shares most buckets with others, which is often what the others were copied from,
 and one of each of two random groups. Such buckets are dealt anew, turn by turn, until a
-turn links nothing new. Work thus follows the number of texts, not its square.
+turn links nothing new. That joins large groups at a cost that follows the number of texts.
+
+Two texts that are alike only to each other seldom meet that way. So the texts of large
+buckets that are still in different groups are then joined by prefix filtering: with all
+shingles in one order, rare ones first, two similar texts have their first common
+shingle near the start of both. Every pair that this allows is verified.
 """
 
 from __future__ import annotations
@@ -28,7 +33,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm.batches import map_batches
 from keelson.llm.components import components, saved
-from keelson.llm.frequent import Frequent, frequent_items
+from keelson.llm.frequent import Frequent, cell_counts, cell_of, frequent_items
 from keelson.llm.words import BASE, Items, distinct, shingles, word_hashes
 
 SHINGLE = 5
@@ -42,6 +47,8 @@ COLUMNS = 4096
 # Shingles in fewer documents than this share count as equally rare.
 RARE = 0.01
 RARE_WEIGHT = 1.5
+# Rounding that sums of weights may have.
+SLACK = 1e-6
 
 
 def text_shingles(texts: pa.Array) -> tuple[Items, np.ndarray]:
@@ -102,15 +109,42 @@ class Sampler:
         return out
 
 
+def single_items(items: Items, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes where a shingle that occurs k times is k items, and the place of each one's shingle.
+
+    The lesser of two counts is then what both texts hold.
+    """
+    at = np.repeat(np.arange(len(counts)), counts)
+    nth = np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return items.hashes[at] + nth.astype(np.uint64) * np.uint64(BASE), at
+
+
+def prefixes(texts: pa.Array, common: Frequent, held: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, hash, weight before it and weight of the text, for the items that can be the first one shared with a similar text.
+
+    Items stand in the order of ``held``, the document counts by cell. Those that only one text holds are left out.
+    """
+    items, counts = text_shingles(texts)
+    hashes, at = single_items(items, counts)
+    rows = items.rows()[at]
+    weight = weights(items.hashes, np.ones(len(counts)), common)[at]
+    texts_with = held[cell_of(items.hashes)][at]
+    order = np.lexsort((hashes, texts_with, rows))
+    hashes, rows, weight, texts_with = hashes[order], rows[order], weight[order], texts_with[order]
+    total = np.bincount(rows, weight, len(texts))
+    sums = np.cumsum(weight) - weight
+    before = sums - sums[np.searchsorted(rows, rows)]
+    kept = (before <= (1 - SIMILARITY) * total[rows] + SLACK) & (texts_with > 1)
+    return rows[kept], hashes[kept], before[kept], total[rows[kept]]
+
+
 def similarities(texts: pa.Array, common: Frequent) -> np.ndarray:
     """Exact weighted Jaccard similarity of every two of ``texts``; 0 for texts without words."""
     items, counts = text_shingles(texts)
     n = len(texts)
-    # A shingle that occurs k times is k items, so the lesser of two counts is what both hold.
-    rows = np.repeat(items.rows(), counts)
-    nth = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
-    hashes = np.repeat(items.hashes, counts) + nth.astype(np.uint64) * np.uint64(BASE)
-    weight = np.repeat(weights(items.hashes, np.ones(len(counts)), common), counts)
+    hashes, at = single_items(items, counts)
+    rows = items.rows()[at]
+    weight = weights(items.hashes, np.ones(len(counts)), common)[at]
     total = np.bincount(rows, weight, n)
     order = np.argsort(hashes, kind="stable")
     hashes, rows, weight = hashes[order], rows[order], weight[order]
@@ -199,6 +233,39 @@ def _merges(dealt: DataFrame, texts: DataFrame, common) -> DataFrame:
     return dealt.join(texts, "node").select("key", "block", "root", "text").groupBy("key", "block").applyInArrow(compare, "a binary, b binary")
 
 
+def _pairs_left(rest: DataFrame, texts: DataFrame, common) -> DataFrame:
+    """``(key, block, node, root)``: blocks in which all similar texts of ``rest(node, root)`` with different roots meet."""
+    rows = saved(rest.join(texts, "node").select("node", "root", "text"))
+    held = rows.sparkSession.sparkContext.broadcast(cell_counts(rows, "text", _distinct_shingles)[0])
+
+    def first_items(batch: pa.RecordBatch) -> pa.RecordBatch:
+        at, hashes, before, total = prefixes(batch.column("text"), common.value, held.value)
+        node, root = (batch.column(c).take(pa.array(at)) for c in ("node", "root"))
+        return pa.RecordBatch.from_pydict({"item": hashes.view(np.int64), "node": node, "root": root, "before": before, "total": total})
+
+    items = saved(map_batches(rows, "text", first_items, "item long, node binary, root binary, before double, total double"))
+    mixed = items.groupBy("item").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    items = saved(items.join(mixed.select("item"), "item"))
+    # Groups are paired first, so a large group's texts never meet each other.
+    held_by = saved(items.select("item", "root").distinct())
+    others = held_by.withColumnRenamed("root", "other").join(held_by, "item").where("root != other")
+    a = items.join(others, ["item", "root"]).alias("a")
+    b = items.alias("b")
+    # What two texts share lies behind their first common item in both, and makes up this part of both together.
+    least = SIMILARITY / (1 + SIMILARITY) * (F.col("a.total") + F.col("b.total")) - SLACK
+    behind = F.least(F.col("a.total") - F.col("a.before"), F.col("b.total") - F.col("b.before"))
+    smaller = F.struct("a.total", "a.node") < F.struct("b.total", "b.node")
+    alike = (F.col("a.item") == F.col("b.item")) & (F.col("a.other") == F.col("b.root")) & smaller & (behind >= least)
+    # The smaller text's first common item lies within this part of it.
+    start = F.col("a.before") <= (1 - SIMILARITY) / (1 + SIMILARITY) * F.col("a.total") + SLACK
+    pairs = a.where(start).join(b, alike).select(F.col("a.node").alias("key"), F.col("a.root").alias("own"), "b.node", "b.root")
+    pairs = saved(pairs.distinct())
+    sizes = pairs.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
+    dealt = pairs.join(sizes, "key").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    centres = dealt.select("key", "block", F.col("key").alias("node"), F.col("own").alias("root")).distinct()
+    return dealt.select("key", "block", "node", "root").union(centres)
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``(node, group_id)`` for every distinct text of ``docs(doc_id, text)``.
 
@@ -240,6 +307,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         several = held.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         found = saved(_merges(_dealt(held.join(several, "key", "left_semi"), held, turn), texts, common))
         if found.isEmpty():
+            rest = held.join(several, "key", "left_semi").select("node", "root").distinct()
+            found = saved(_merges(_pairs_left(rest, texts, common), texts, common))
+            if not found.isEmpty():
+                roots = components(links.union(found))
             break
         links = links.union(found)
         roots = components(links)

@@ -88,6 +88,23 @@ def test_copies_of_one_text_meet_across_blocks(spark, monkeypatch):
     assert {r.group_id for r in got} == {0}
 
 
+def test_pairs_within_a_template_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 4)
+    shared, texts = prose(1, 260), []
+    for i in range(60):
+        own = prose(100 + i, 40).split()
+        # The second text of a pair has its last words changed.
+        texts += [f"{shared} {' '.join(own)}", f"{shared} {' '.join(own[:19])} {prose(1000 + i, 21)}"]
+    # All texts share the template, which alone does not make them alike.
+    texts += [f"{shared} {prose(2000 + i, 40)}" for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    common = frequent_items(docs, "text", lambda t: near_duplicates.text_shingles(t)[0], near_duplicates.RARE)
+    alike = near_duplicates.similarities(pa.array(texts), common) >= near_duplicates.SIMILARITY
+    assert alike.sum() == len(texts) + 120
+    got = near_duplicates.group_documents(docs).collect()
+    assert {r.doc_id: r.group_id for r in got} == {i: int(alike[i].argmax()) for i in range(len(texts))}
+
+
 def test_similarity_counts_repeated_shingles():
     texts = ["a b c d e " * 4, "a b c d e " * 5, prose(1, 30), None, "one two", "one two"]
     nothing = Frequent(np.zeros(0, np.uint64), np.zeros(0, np.int64), 0)
