@@ -32,6 +32,8 @@ RADIUS = 15
 ITEMS_PER_PASS = 20_000
 # Byte counters hold windows of up to 127 words; longer items are found by parts of this size.
 PART = 96
+# A shingle of one item only weighs this much, one that very many items share weighs 1.
+OWN_WEIGHT = 1.5
 ONES = np.uint64(0x0101010101010101)
 GATHER = np.uint64(0x0102040810204080)
 _SPREAD = np.array([sum((b >> i & 1) << 8 * i for i in range(8)) for b in range(256)], np.uint64)
@@ -75,9 +77,9 @@ class Benchmark:
         runs = shingles(words, SHINGLE)
         self.counts = np.diff(words.offsets)
         self.shingles = [runs.hashes[a:b] for a, b in zip(runs.offsets, runs.offsets[1:], strict=False)]
-        # A shingle that several items share says less about each.
+        # A shingle that several items share says less about each, but an edited copy must still count as one.
         unique, held = np.unique(np.concatenate([np.unique(s) for s in self.shingles] or [runs.hashes]), return_counts=True)
-        self.weight = dict(zip(unique.tolist(), (1 / held).tolist(), strict=True))
+        self.weight = dict(zip(unique.tolist(), (1 + (OWN_WEIGHT - 1) / held).tolist(), strict=True))
         sums = running_counts(words.hashes)
         probes = []
         for item, (start, count) in enumerate(zip(words.offsets.tolist(), self.counts.tolist(), strict=False)):
@@ -106,14 +108,18 @@ class Benchmark:
         return table
 
     def similarity(self, item: int, window: np.ndarray) -> float:
-        """Exact weighted Jaccard similarity of an item and a run of shingles."""
+        """Exact weighted Jaccard similarity of an item and a run of shingles.
+
+        Shingles that no item has weigh as much as the item's own do on average.
+        """
         (a, n), (b, m) = (np.unique(x, return_counts=True) for x in (self.shingles[item], window))
         both, at, to = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-        shared = self._weight(both, np.minimum(n[at], m[to]))
-        return shared / (self._weight(a, n) + self._weight(b, m) - shared)
+        own = self._weight(a, n, 0.0)
+        shared = self._weight(both, np.minimum(n[at], m[to]), 0.0)
+        return shared / (own + self._weight(b, m, own / n.sum()) - shared)
 
-    def _weight(self, hashes: np.ndarray, counts: np.ndarray) -> float:
-        return sum(self.weight.get(h, 1.0) * n for h, n in zip(hashes.tolist(), counts.tolist(), strict=True))
+    def _weight(self, hashes: np.ndarray, counts: np.ndarray, unknown: float) -> float:
+        return sum(self.weight.get(h, unknown) * n for h, n in zip(hashes.tolist(), counts.tolist(), strict=True))
 
     def find(self, texts: pa.Array) -> dict[tuple[int, int], tuple[float, int]]:
         """Best similarity and first word for each ``(text, item)`` that reaches ``SIMILARITY``."""

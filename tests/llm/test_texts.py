@@ -147,6 +147,24 @@ def test_benchmark_items_are_found_anywhere(spark, shift):
     assert {r.doc_id: r.start_word for r in got}[10] == 100 + shift
 
 
+@pytest.mark.parametrize("copies", [2, 10])
+def test_edited_copy_of_a_repeated_item_is_found(copies):
+    item = prose(5, 60)
+    words = item.split()
+    words[30] = "changed"
+    benchmark = contamination.Benchmark(pa.array(range(copies)), pa.array([item] * copies))
+    found = benchmark.find(pa.array([f"{prose(7, 50)} {' '.join(words)} {prose(8, 50)}"]))
+    assert set(found) == {(0, i) for i in range(copies)}
+
+
+def test_edited_copy_of_a_templated_item_is_found():
+    items = [f"{prose(1, 40)} {prose(20 + i, 20)}" for i in range(10)]
+    words = items[3].split()
+    words[50] = "changed"
+    benchmark = contamination.Benchmark(pa.array(range(10)), pa.array(items))
+    assert set(benchmark.find(pa.array([f"{prose(7, 50)} {' '.join(words)} {prose(8, 50)}"]))) == {(0, 3)}
+
+
 def test_isotonic_pools_falling_neighbours():
     assert quality.isotonic(np.ones(4), np.array([0.0, 0.6, 0.2, 1.0])).tolist() == pytest.approx([0, 0.4, 0.4, 1])
 
