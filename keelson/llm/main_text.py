@@ -55,9 +55,15 @@ class Block(NamedTuple):
 
 
 def read_blocks(html: str) -> list[Block]:
-    """The text blocks of a page in order; unclosed and stray tags are taken as browsers do, roughly."""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    """The text blocks of a page in order; unclosed and stray tags are taken as browsers do, roughly.
+
+    A form, or an element whose name tells of an aside, is none if it holds more text of its own than
+    all that stands outside such elements: it then wraps the page or its article.
+    """
+    stack: list[tuple[str, str, bool, bool, tuple[int, ...]]] = [("", "", False, False, ())]
     blocks: list[Block] = []
+    # The doubtful elements around each block, outermost first.
+    around: list[tuple[int, ...]] = []
     parts: list[str] = []
     at = 0
 
@@ -66,6 +72,7 @@ def read_blocks(html: str) -> list[Block]:
         parts.clear()
         if text:
             blocks.append(Block(stack[-1][1], text, stack[-1][2], stack[-1][3]))
+            around.append(stack[-1][4])
 
     for m in TOKEN.finditer(html):
         parts.append(html[at : m.start()])
@@ -88,15 +95,23 @@ def read_blocks(html: str) -> list[Block]:
         # A paragraph or heading ends where the next block element starts.
         if stack[-1][0] == "p" or tag == "li" and stack[-1][0] == "li":
             stack.pop()
-        _, path, aside, article = stack[-1]
+        _, path, aside, article, doubtful = stack[-1]
         names = " ".join(a or b or c for a, b, c in NAMED.findall(m[4])) if m[4] else ""
         words = set(re.split(r"[^a-z]+", names.lower())) if names else set()
         # An article may have a header of its own, with its title.
-        lost = tag in ASIDE_TAGS and not (tag == "header" and article) or not ASIDE_WORDS.isdisjoint(words)
-        stack.append((tag, f"{path}/{tag}" + (f".{names}" if names else ""), aside or lost, article or tag in ARTICLE_TAGS))
+        lost = tag in ASIDE_TAGS and not (tag == "header" and article)
+        if tag == "form" or not lost and not ASIDE_WORDS.isdisjoint(words):
+            lost, doubtful = False, (*doubtful, m.start())
+        stack.append((tag, f"{path}/{tag}" + (f".{names}" if names else ""), aside or lost, article or tag in ARTICLE_TAGS, doubtful))
     parts.append(html[at:])
     close_block()
-    return blocks
+    own: dict[tuple[int, ...], int] = {(): 0}
+    for block, elements in zip(blocks, around, strict=True):
+        if not block.aside:
+            own[elements] = own.get(elements, 0) + len(block.text)
+    # The empty tuple comes first, so it wins a tie.
+    wrappers = set(max(own, key=own.__getitem__))
+    return [b._replace(aside=b.aside or not wrappers.issuperset(e)) for b, e in zip(blocks, around, strict=True)]
 
 
 def _host(url: Column) -> Column:

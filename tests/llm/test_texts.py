@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from keelson.llm import contamination, imatch, near_duplicates, quality, toxicity
+from keelson.llm import contamination, imatch, main_text, near_duplicates, quality, toxicity
 from keelson.llm.frequent import Frequent, frequent_items
 from keelson.llm.words import distinct, shingles, word_hashes
 
@@ -165,6 +165,19 @@ def test_edited_copy_of_a_templated_item_is_found():
     assert set(benchmark.find(pa.array([f"{prose(7, 50)} {' '.join(words)} {prose(8, 50)}"]))) == {(0, 3)}
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='has-sidebar'><div>{}</div><div class='sidebar'>Other posts</div></body>",
+        "<body><p>Home</p><article class='post comments-open'><p>{}</p></article></body>",
+        "<body class='has-sidebar'><form><div>{}</div><div class='comments'>Nice</div></form></body>",
+    ],
+)
+def test_names_of_wrappers_leave_the_text(page):
+    text = prose(3, 60)
+    assert main_text.main_text(page.format(text), set()) == text
+
+
 def test_isotonic_pools_falling_neighbours():
     assert quality.isotonic(np.ones(4), np.array([0.0, 0.6, 0.2, 1.0])).tolist() == pytest.approx([0, 0.4, 0.4, 1])
 
