@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import bpe, contamination, imatch, main_text, near_duplicates, quality, secrets, toxicity, url_filter, warc
+from keelson.llm import bpe, contamination, imatch, main_text, near_duplicates, quality, secrets, toxicity, url_filter, vector_codes, warc
+from keelson.llm.components import saved
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -115,3 +117,16 @@ def article_texts(spark: SparkSession, base: str) -> DataFrame:
     """The main text of every page, and its length."""
     texts = main_text.extract_main_text(table(spark, base, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_codes_by_label(spark: SparkSession, base: str) -> DataFrame:
+    """The code of every usable vector, its error, its label's error and a digest of the codebooks."""
+    vectors = table(spark, base, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.fit_codebooks(vectors)
+    spelled = ",".join(str(x) for book in books for x in book.ravel())
+    codes = saved(vector_codes.encode_vectors(vectors, books))
+    # The saved totals are small unless labels are many, so Spark can tell whether to broadcast them.
+    totals = saved(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    return codes.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(spelled.encode()).hexdigest()).alias("codebooks_sha256")
+    )
