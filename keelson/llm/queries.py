@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import bpe, contamination, imatch, main_text, near_duplicates, quality, secrets, toxicity, url_filter, vector_codes, warc
+from keelson.llm import bpe, contamination, imatch, main_text, near_duplicates, quality, secrets, spelling, toxicity, url_filter, vector_codes, warc
 from keelson.llm.components import saved
 
 
@@ -130,3 +130,24 @@ def vector_codes_by_label(spark: SparkSession, base: str) -> DataFrame:
     return codes.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(spelled.encode()).hexdigest()).alias("codebooks_sha256")
     )
+
+
+def words_with_slips(docs: DataFrame) -> DataFrame:
+    """The words of all texts, lower-cased from A to Z, where one in 97 has lost a letter.
+
+    Which word loses which letter follows from the word and its document, so that a
+    corpus of clean texts holds misspellings to be found again.
+    """
+    capitals = "".join(map(chr, range(ord("A"), ord("Z") + 1)))
+    text = F.translate("text", capitals, capitals.lower())
+    words = docs.select("doc_id", F.explode(F.regexp_extract_all(text, F.lit("[a-zÀ-ÿ]+"), F.lit(0))).alias("word"))
+    hashed = words.withColumn("h", F.crc32(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), "word").cast("binary")))
+    at = (F.col("h") % F.length("word")).cast("int")
+    slipped = F.concat(F.substring("word", F.lit(1), at), F.substring("word", at + 2, F.length("word")))
+    return hashed.select(F.when(F.col("h") % 97 == 0, slipped).otherwise(F.col("word")).alias("word"))
+
+
+def spelling_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Words of the documents with the more frequent spelling that each is one letter away from."""
+    counted = words_with_slips(table(spark, base, "documents")).groupBy("word").agg(F.count("*").alias("n"))
+    return spelling.group_variants(saved(counted.where((F.length("word") >= 5) & (F.col("n") >= 3))))
