@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import bpe, contamination, imatch, main_text, near_duplicates, quality, secrets, spelling, toxicity, url_filter, vector_codes, warc
+from keelson.llm import bpe, contamination, imatch, main_text, near_duplicates, personal, quality, secrets, spelling, toxicity, url_filter, vector_codes, warc
 from keelson.llm.components import saved
 
 
@@ -151,3 +151,18 @@ def spelling_variants(spark: SparkSession, base: str) -> DataFrame:
     """Words of the documents with the more frequent spelling that each is one letter away from."""
     counted = words_with_slips(table(spark, base, "documents")).groupBy("word").agg(F.count("*").alias("n"))
     return spelling.group_variants(saved(counted.where((F.length("word") >= 5) & (F.col("n") >= 3))))
+
+
+def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Count and place the personal data in every document, with the terms that would give it away."""
+    found = personal.find_personal_data(table(spark, base, "documents").select("doc_id", "text"))
+
+    def count(number: int, kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda s: s["kind"] == number)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *(count(i, k) for i, k in enumerate(personal.PATTERNS)),
+        F.sha2(personal.spelled(F.col("base_spans")).cast("binary"), 256).alias("base_sha256"),
+        personal.spelled(F.col("spans")).alias("spans"),
+    )
