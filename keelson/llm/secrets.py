@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelson.llm.spans import contains_sorted, match_ends, replaced
+
 SCOPE = 256
 ASSIGN = (
     r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -31,38 +33,16 @@ KINDS = ("assign", "access", "hex", "key", "user", "endpoint")
 SPAN = "struct<start:int,kind:int,end:int>"
 
 
-def _matches(text: Column, pattern: str, between: Column, kind: int) -> Column:
-    """Spans of ``pattern``, from the texts ``between`` its matches; positions are code points."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-
-    def step(acc: Column, pair: Column) -> Column:
-        begin = acc["at"] + pair["gap"]
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), (begin + pair["size"]).alias("end"))
-        return F.struct((begin + pair["size"]).alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
-
-    pairs = F.zip_with(
-        found,
-        F.slice(between, F.lit(1), F.size(between) - 1),
-        lambda m, gap: F.struct(F.length(gap).alias("gap"), F.length(m).alias("size")),
-    )
-    none = F.array().cast(f"array<{SPAN}>")
-    return F.when(F.size(between) > 1, F.aggregate(pairs, start, step, lambda acc: acc["spans"])).otherwise(none)
-
-
 def _cells(spans: Column) -> Column:
-    """The scope cells that ``spans`` reach: their own and both neighbours."""
-    return F.array_distinct(
-        F.flatten(
-            F.transform(spans, lambda s: F.sequence((s["start"] / SCOPE).cast("int") - 1, (s["end"] / SCOPE).cast("int") + 1))
-        )
-    )
+    """The scope cells that ``spans`` reach, their own and both neighbours, in order."""
+    reached = F.transform(spans, lambda s: F.sequence((s["start"] / SCOPE).cast("int") - 1, (s["end"] / SCOPE).cast("int") + 1))
+    return F.array_sort(F.array_distinct(F.flatten(reached)))
 
 
 def _in_scope(spans: Column, *cells: Column) -> Column:
     def near(s: Column) -> Column:
         here = (s["start"] / SCOPE).cast("int")
-        found = [F.array_contains(c, here) for c in cells]
+        found = [contains_sorted(c, here) for c in cells]
         return found[0] if len(found) == 1 else found[0] & found[1]
 
     return F.filter(spans, near)
@@ -85,29 +65,33 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     any_part = F.greatest(*(F.size(f"__{n}") for n in ("assign", "access", "hex", "key"))) > 1
     for name, pattern in (("user", USER), ("endpoint", ENDPOINT)):
         rows = rows.withColumn(f"__{name}", F.when(any_part, F.split(t, pattern, -1)).otherwise(F.array(t)))
-    values = F.regexp_extract_all(t, F.lit(ASSIGN), F.lit(2))
-    assigned = F.filter(
-        F.zip_with(_matches(t, ASSIGN, F.col("__assign"), 0), values, lambda s, v: F.when(F.length(v) >= 6, s)),
-        lambda s: s.isNotNull(),
-    )
-    none = F.array().cast(f"array<{SPAN}>")
+    none = F.array().cast("array<string>")
+    patterns = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "key": KEY, "user": USER, "endpoint": ENDPOINT}
     rows = rows.select(
-        *keep,
-        "__text",
-        F.when(F.size("__assign") > 1, assigned).otherwise(none).alias("__assign"),
-        *(
-            _matches(t, pattern, F.col(f"__{name}"), KINDS.index(name)).alias(f"__{name}")
-            for name, pattern in (("access", ACCESS), ("hex", HEX), ("key", KEY), ("user", USER), ("endpoint", ENDPOINT))
-        ),
+        "*",
+        F.when(F.size("__assign") > 1, F.regexp_extract_all(t, F.lit(ASSIGN), F.lit(2))).otherwise(none).alias("__values"),
+        *(F.when(F.size(f"__{n}") > 1, F.regexp_extract_all(t, F.lit(p), F.lit(0))).otherwise(none).alias(f"__{n}_found") for n, p in patterns.items()),
     )
-    # A key mixes cases and digits, which words and hexadecimal strings do not.
-    mixed = F.filter(
-        F.col("__key"),
-        lambda s: F.substring(F.col("__text"), s["start"] + 1, s["end"] - s["start"]).rlike(r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"),
+    rows = rows.select("*", *(match_ends(F.col(f"__{n}"), F.col(f"__{n}_found")).alias(f"__{n}_ends") for n in patterns))
+
+    def spans(name: str) -> Column:
+        found, ends = F.col(f"__{name}_found"), F.col(f"__{name}_ends")
+
+        def span(m: Column, i: Column) -> Column:
+            placed = F.struct((F.get(ends, i) - F.length(m)).alias("start"), F.lit(KINDS.index(name)).alias("kind"), F.get(ends, i).alias("end"))
+            if name == "assign":
+                return F.when(F.length(F.get(F.col("__values"), i)) >= 6, placed)
+            # A key mixes cases and digits, which words and hexadecimal strings do not.
+            return F.when(m.rlike(r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"), placed) if name == "key" else placed
+
+        return F.filter(F.transform(found, span), lambda s: s.isNotNull())
+
+    rows = rows.select(*keep, *(spans(n).alias(f"__{n}") for n in patterns))
+    rows = rows.select(
+        "*", _cells(F.concat("__access", "__user")).alias("__identifiers"), _cells(F.concat("__assign", "__hex", "__key")).alias("__secrets")
     )
-    rows = rows.withColumn("__key", mixed)
-    identifiers = _cells(F.concat("__access", "__user"))
-    secrets = _cells(F.concat("__assign", "__hex", "__key"))
+    identifiers, secrets = F.col("__identifiers"), F.col("__secrets")
+    none = F.array().cast(f"array<{SPAN}>")
     linked = F.concat(
         _in_scope(F.col("__key"), identifiers),
         _in_scope(F.col("__user"), secrets),
@@ -132,13 +116,4 @@ def spelled(spans: Column) -> Column:
 
 def redact(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     """``text`` with every span, or run of overlapping spans, replaced by ``mask``."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(acc: Column, s: Column) -> Column:
-        kept = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
-        return F.when(s["start"] >= acc["at"], F.struct(s["end"].alias("at"), F.concat(acc["out"], kept, F.lit(mask)).alias("out"))).otherwise(
-            F.struct(F.greatest(acc["at"], s["end"]).alias("at"), acc["out"].alias("out"))
-        )
-
-    whole = F.aggregate(spans, start, step, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    return replaced(text, spans, lambda s: F.lit(mask))
