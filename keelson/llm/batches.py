@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from keelson.operators.workers import ship_package
 
-PIECE_BYTES = 4 << 20
+# Arrays made from a piece are many times its size, and each core of an executor works on one.
+PIECE_BYTES = 1 << 20
 
 
 def pieces(batch: pa.RecordBatch, column: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -33,16 +34,23 @@ def map_batches(
     text: str,
     function: Callable[[pa.RecordBatch], pa.RecordBatch | None],
     schema: str | StructType,
+    done: Callable[[], None] = lambda: None,
 ) -> DataFrame:
-    """Apply ``function`` to pieces of each partition of ``df``, where the rows lie, with no shuffle."""
+    """Apply ``function`` to pieces of each partition of ``df``, where the rows lie, with no shuffle.
+
+    ``done`` is called at the end of a partition, to free what only its rows needed.
+    """
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch, text):
-                out = function(piece)
-                if out is not None and out.num_rows:
-                    yield out
+        try:
+            for batch in batches:
+                for piece in pieces(batch, text):
+                    out = function(piece)
+                    if out is not None and out.num_rows:
+                        yield out
+        finally:
+            done()
 
     return df.mapInArrow(run, schema)
 

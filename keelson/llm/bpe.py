@@ -183,6 +183,12 @@ class Tokenizer:
             for part in self.split_special(text)
         )
 
+    def forget(self) -> None:
+        """Free the remembered results, which workers would otherwise hold while they do other work."""
+        self.words.clear()
+        self.chunks.clear()
+        self.automaton.arcs.clear()
+
     def decode(self, ids: bytes) -> str:
         """The arc labels of ``ids``, parted by spaces as a file without a decoder asks for."""
         return " ".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -214,4 +220,4 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, key: str = "doc_id",
         columns = [batch.column("key"), pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.string())]
         return pa.RecordBatch.from_arrays(columns, schema=schema)
 
-    return map_batches(rows, "text", encode, out).withColumnRenamed("key", key)
+    return map_batches(rows, "text", encode, out, done=lambda: tokenizer(shared.value).forget()).withColumnRenamed("key", key)
