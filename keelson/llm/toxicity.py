@@ -27,9 +27,10 @@ WIDTH, STATE = 8, 8
 # The training sample: so many labelled texts of each class at most, none longer than this.
 SAMPLE, SAMPLE_CHARS = 4_000, 20_000
 UPDATES, BATCH, RATE, DECAY = 180, 250, 0.01, 0.1
-# Only words and runs that one class holds more often than chance explains have a vector: G squared
-# passes 24 by chance once in a million words.
-LEAST_EVIDENCE = 24.0
+# Words and runs learn by how surely one class holds them more often than chance explains. At this G squared
+# they learn at half the rate; sharply less below it, as most rare words differ by chance alone.
+HALF_EVIDENCE = 16.0
+SHARPNESS = 8
 Params = dict[str, np.ndarray]
 
 
@@ -192,7 +193,8 @@ def train(texts: pa.Array, toxic: np.ndarray) -> Params:
     # Vectors start from how much more often toxic texts hold the word or run.
     n_bad, common = float(toxic.sum()), {}
     for name, texts_with in count_texts(texts, toxic).items():
-        common[name] = (evidence(texts_with, n_bad, len(toxic) - n_bad) >= LEAST_EVIDENCE)[:, None]
+        odds = (np.maximum(evidence(texts_with, n_bad, len(toxic) - n_bad), 0) / HALF_EVIDENCE) ** SHARPNESS
+        common[name] = (odds / (1 + odds))[:, None].astype(np.float32)
         p[name][:, 0] = np.log((texts_with[0] + 1) / n_bad) - np.log((texts_with[1] + 1) / (len(toxic) - n_bad))
         p[name] *= common[name]
     mean, power = {k: np.zeros_like(v) for k, v in p.items()}, {k: np.zeros_like(v) for k, v in p.items()}
