@@ -36,12 +36,13 @@ CATALOG_JOBS = (
     "product_star_ratings", "document_key_collisions", "product_documents", "dead_product_links",
     "products_listed_twice", "reachable_pages", "unreachable_pages", "category_chain_lengths",
     "extract_catalog", "merge_product_documents", "product_changes",
-    "typed_products", "category_price_report",
+    "typed_products", "category_price_report", "catalog_refresh", "crawl_frontier", "site_page_ranks",
 )
 
 STREAM_JOBS: dict[str, Job] = {
     "reservations_stream_load": reservations.reservations_stream_load,
     "daily_reservations_stream": reservations.daily_reservations_stream,
+    "reviews_stream_match": reservations.reviews_stream_match,
     "extract_catalog_stream": catalog_stream.extract_catalog_stream,
 }
 

@@ -7,18 +7,19 @@ the parsed current pages are written to the shared folder; every job reads those
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, TimestampNTZType
 
 from keelson.config import input_key, input_state, work_path
+from keelson.operators.html import parse_pages
 from keelson.plans import catalog as cat
 from keelson.plans import catalog_reports as reports
 from keelson.schema import DOCUMENT_SCHEMA
-from keelson.sources.keyed_store import KeyedStore
 from keelson.sources.snapshots import read_version, write_version
 from keelson.sources.tables import read_table
+from keelson.sources.upserts import upsert, winners
 
 _PARSED: dict[tuple[str, str], str] = {}
 _CHAINS: dict[tuple[str, str], str] = {}
@@ -143,31 +144,21 @@ def extract_catalog(spark: SparkSession, base: str, out: str | None = None) -> D
     return spark.read.schema(DOCUMENT_SCHEMA).parquet(out)
 
 
-DOCUMENT_STORE_SCHEMA = StructType(
-    [
-        StructField("item_url", StringType()),
-        StructField("doc", MapType(StringType(), StringType())),
-        StructField("page_id", LongType()),
-        StructField("fetched_at", TimestampNTZType()),
-    ]
-)
-
-
-def document_store(spark: SparkSession, path: str) -> KeyedStore:
-    """Documents keyed by item_url; the one from the newest product page wins."""
-    return KeyedStore(spark, path, "item_url", ("fetched_at", "page_id"), DOCUMENT_STORE_SCHEMA)
-
-
 def merge_into_store(spark: SparkSession, docs: DataFrame, pages: DataFrame, store: str) -> DataFrame:
     """Upsert good documents into the store keyed by item_url; the newest product page wins.
 
     Among several entries of one product the least (category_url,
-    listing_url, pos) gives the document. A merge writes only this run's
-    documents; merging the same crawl again, or crawls in fetch-time order,
-    leaves one row per product holding the newest successful page.
+    listing_url, pos) gives the document. Merging the same crawl again, or crawls in
+    fetch-time order, leaves one row per product holding the newest successful page. The same
+    page may give another document once its listing has changed: the one merged last stays.
     """
+    return upsert(spark, store, documents_by_product(docs, pages), "item_url", ("fetched_at", "page_id"))
+
+
+def documents_by_product(docs: DataFrame, pages: DataFrame) -> DataFrame:
+    """The good document of each product, with the id and time of its page."""
     good = docs.where(F.col("error").isNull())
-    fresh = (
+    return (
         good.groupBy("item_url")
         .agg(
             F.min_by(
@@ -179,15 +170,12 @@ def merge_into_store(spark: SparkSession, docs: DataFrame, pages: DataFrame, sto
         .join(pages.select("page_id", "fetched_at"), "page_id")
         .select("item_url", "doc", "page_id", "fetched_at")
     )
-    target = document_store(spark, store)
-    target.merge(fresh)
-    return target.table()
 
 
 def merge_product_documents(spark: SparkSession, base: str) -> DataFrame:
     """Upsert good product documents into the store keyed by item_url; return the store."""
     c = crawl(spark, base, with_chains=True)
-    store = work_path(spark, "document_store", input_key(base))
+    store = work_path(spark, "merged_documents", input_key(base))
     return merge_into_store(spark, cat.product_documents(c, keep_page_id=True), c.pages, store).select("item_url", "doc", "page_id")
 
 
@@ -202,3 +190,48 @@ def typed_products(spark: SparkSession, base: str) -> DataFrame:
 def category_price_report(spark: SparkSession, base: str) -> DataFrame:
     """Products, prices, stock and stars of every category with products."""
     return reports.category_price_report(listing_product_pairs(spark, base), typed_products(spark, base))
+
+
+REFRESHED_FROM = datetime(2025, 11, 24)
+
+
+def refresh_catalog(spark: SparkSession, seeds: DataFrame, site_pages: DataFrame, cut: datetime, target: str) -> DataFrame:
+    """Extract the catalogue without and with the fetches since ``cut``, and report what they changed.
+
+    Every fetch is parsed once. Both extractions are written as versions of the documents at
+    ``target``, where the second one stays the current one.
+    """
+    path = work_path(spark, "parsed_fetches", uuid.uuid4().hex)
+    parse_pages(site_pages.where(cat.successful(site_pages))).write.parquet(path)
+    parsed = spark.read.parquet(path)
+    versions = []
+    for fetches in (parsed.where(F.col("fetched_at") < F.lit(cut).cast("timestamp_ntz")), parsed):
+        pages = saved_pages(spark, winners(fetches, "url", ("fetched_at", "page_id")))
+        docs = cat.product_documents(cat.Crawl(seeds, pages, None), keep_page_id=True)
+        version = write_version(spark, target, {"documents": documents_by_product(docs, pages)})
+        versions.append(read_version(spark, target, "documents", version))
+    return reports.changed_products(*versions)
+
+
+def saved_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
+    """``pages`` written to the shared folder, as several joins read them."""
+    path = work_path(spark, "current_pages", uuid.uuid4().hex)
+    pages.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def catalog_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Products that the fetches since the last refresh added, removed or changed."""
+    seeds, site_pages = read_table(spark, base, "crawl_seeds"), read_table(spark, base, "site_pages")
+    return refresh_catalog(spark, seeds, site_pages, REFRESHED_FROM, work_path(spark, "refreshed_documents", input_key(base)))
+
+
+def crawl_frontier(spark: SparkSession, base: str) -> DataFrame:
+    """Home pages and linked pages of each site that have no good copy yet, for the next crawl."""
+    return reports.crawl_frontier(crawl(spark, base), reachable_pages(spark, base))
+
+
+def site_page_ranks(spark: SparkSession, base: str) -> DataFrame:
+    """The rank of every reachable page among its site's pages, by the links between them."""
+    reachable = reachable_pages(spark, base).select("site_id", "url")
+    return reports.site_page_ranks(crawl(spark, base), reachable)

@@ -9,8 +9,8 @@ from keelson.functions import parse_day
 from keelson.operators.integrity import cascade_delete
 from keelson.plans.rental_load import RentalTables
 from keelson.schema import RAW_SCHEMAS
-from keelson.sources.keyed_store import KeyedStore
 from keelson.sources.snapshots import read_version, write_version
+from keelson.sources.upserts import upsert
 
 # Boat -> its reservations -> their reviews.
 BOAT_CASCADE = (("boats", "reserves", "bid"), ("reserves", "reviews", "rsrvid"))
@@ -41,24 +41,18 @@ def run_cascade_delete(spark: SparkSession, t: RentalTables, predicate: Column,
 VERSION_ORDER = ("recorded_at", "bid", "sid", "day")
 
 
-class ReservationStore(KeyedStore):
-    """The reservation feed merged into one row per rsrvid (see ``KeyedStore``).
+def merge_reservations(spark: SparkSession, path: str, feed: DataFrame) -> DataFrame:
+    """Merge reservations into the table at ``path``, one row per rsrvid, and return it.
 
-    Stored rows keep the raw day text, so that later merges can still break
-    ties on it; ``table`` parses it.
+    Stored rows keep the day's raw text, so that later merges can still break ties on it;
+    ``dated`` parses it.
     """
+    return upsert(spark, path, feed.select(*RAW_SCHEMAS["reserves"].fieldNames()), "rsrvid", VERSION_ORDER)
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "rsrvid", VERSION_ORDER, RAW_SCHEMAS["reserves"])
 
-    def raw_table(self) -> DataFrame:
-        """Winning versions with the raw day text."""
-        return super().table()
-
-    def table(self) -> DataFrame:
-        return self.raw_table().select(
-            "rsrvid", "sid", "bid", parse_day("day").alias("day"), "recorded_at"
-        )
+def dated(reserves: DataFrame) -> DataFrame:
+    """Merged reservations with their day parsed, null where it is no date."""
+    return reserves.select("rsrvid", "sid", "bid", parse_day("day").alias("day"), "recorded_at")
 
 
 def feed_lateness_by_month(reserves: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from keelson.config import input_key, work_path
 from keelson.plans import rental_checks as checks
 from keelson.plans import rental_reports as reports
 from keelson.plans import rentals as q
-from keelson.plans.rental_changes import ReservationStore, feed_lateness_by_month as _lateness, run_cascade_delete
+from keelson.plans.rental_changes import dated, feed_lateness_by_month as _lateness, merge_reservations, run_cascade_delete
 from keelson.plans.rental_load import (
     LOAD_ORDER,
     check_boats,
@@ -171,9 +171,8 @@ def merge_reservations_upsert(spark: SparkSession, base: str) -> DataFrame:
 
     Rows merged before stay unless the feed has a later version of them.
     """
-    store = ReservationStore(spark, work_path(spark, "reservation_store", input_key(base)))
-    store.merge(read_table(spark, base, "reserves"))
-    return store.table()
+    path = work_path(spark, "reservations", input_key(base))
+    return dated(merge_reservations(spark, path, read_table(spark, base, "reserves")))
 
 
 # ---- questions over the loaded tables ----------------------------------------

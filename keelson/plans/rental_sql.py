@@ -400,6 +400,14 @@ DAILY_RESERVATIONS_SQL = (
     + ")\nSELECT day, count(DISTINCT rsrvid) AS reservations FROM merged WHERE day IS NOT NULL GROUP BY day\n"
 )
 
+# Reviews need a known reservation here, not a loaded one.
+MATCHED_REVIEWS_SQL = (
+    LOADED_TABLES_CTES.replace("      AND rsrvid IN (SELECT rsrvid FROM loaded_reserves)\n", "")
+    + ", merged AS ("
+    + MERGED_RESERVATIONS_SQL
+    + ")\nSELECT v.rsrvid, v.contents, v.rating, v.day, m.sid, m.bid FROM loaded_reviews v JOIN merged m ON v.rsrvid = m.rsrvid\n"
+)
+
 CASCADE_DELETE_GOLD_BOATS_SQL = with_loaded("""
 , gone_boats AS (SELECT bid FROM loaded_boats WHERE color = 'gold'),
 gone_reserves AS (SELECT rsrvid FROM loaded_reserves WHERE bid IN (SELECT bid FROM gone_boats))

@@ -1,9 +1,8 @@
 """Keeping extracted product documents current while page fetches arrive.
 
 ``site_pages`` is read as a stream. Each micro-batch parses its successful
-fetches (once each) and merges them into a keyed store of parsed pages under
-the batch id; the current page of a URL is the newest parsed fetch in the
-store, so a failed later fetch changes nothing and a newer good one replaces
+fetches (once each) and merges them into a table of parsed pages, where the newest
+fetch of a URL is its current page, so a failed later fetch changes nothing and a newer good one replaces
 the old. After each batch the catalogue is rebuilt from the parsed
 current pages (no HTML is parsed twice) and committed as a new version, so
 pages linked before they arrived are picked up when they arrive, and a
@@ -15,17 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.config import input_key, stream_path
-from keelson.operators.html import PARSED_PAGE_SCHEMA, parse_pages
+from keelson.operators.html import parse_pages
 from keelson.plans import catalog as cat
 from keelson.schema import DOCUMENT_SCHEMA, RAW_SCHEMAS
-from keelson.sources.keyed_store import KeyedStore
 from keelson.sources.snapshots import latest_version, read_version, write_version
 from keelson.sources.tables import read_table
-
-
-def parsed_page_store(spark: SparkSession, path: str) -> KeyedStore:
-    """Parsed fetches keyed by URL; the newest fetch (ties to the larger page_id) is current."""
-    return KeyedStore(spark, path, "url", ("fetched_at", "page_id"), PARSED_PAGE_SCHEMA)
+from keelson.sources.upserts import upsert
 
 
 def run_catalog_stream(
@@ -36,12 +30,12 @@ def run_catalog_stream(
     checkpoint: str,
 ) -> DataFrame:
     """Consume the available fetches, keep the documents current, return the latest documents."""
-    parsed = parsed_page_store(spark, f"{root}/parsed")
     docs_root = f"{root}/documents"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed.merge(parse_pages(batch.where(cat.successful(batch))), name=f"batch-{batch_id:012d}")
-        docs = cat.product_documents(cat.Crawl(seeds, parsed.table(), None))
+        fresh = parse_pages(batch.where(cat.successful(batch)))
+        pages = upsert(spark, f"{root}/pages", fresh, "url", ("fetched_at", "page_id"))
+        docs = cat.product_documents(cat.Crawl(seeds, pages, None))
         write_version(spark, docs_root, {"documents": docs})
 
     query = (

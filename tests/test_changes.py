@@ -7,11 +7,12 @@ import os
 from pyspark.sql import functions as F
 
 from keelson.plans import rental_jobs as jobs
-from keelson.plans.rental_changes import ReservationStore, plan_cascade_delete
+from keelson.plans.rental_changes import dated, merge_reservations, plan_cascade_delete
 from keelson.plans.rental_load import rental_tables, run_load
 from keelson.sources.snapshots import read_version
 from keelson.sources.tables import read_table
-from keelson.streaming.reservations import reservation_feed, run_feed
+from keelson.sources.upserts import upsert
+from keelson.streaming.reservations import run_daily_counts, run_feed, run_review_match, table_feed
 from tests.conftest import as_bag, data_dir, duck, rows_of
 from keelson.plans import rental_sql as sql
 
@@ -73,24 +74,18 @@ def test_merge_is_independent_of_batches_and_order(spark, tmp_path):
     base = data_dir("odd")
     feed = read_table(spark, base, "reserves")
     want = as_bag(rows_of(duck(base).execute(sql.MERGED_RESERVATIONS_SQL).fetchall()))
-    whole = ReservationStore(spark, str(tmp_path / "whole"))
-    whole.merge(feed)
-    assert collect_bag(whole.table()) == want
+    assert collect_bag(dated(merge_reservations(spark, str(tmp_path / "whole"), feed))) == want
     parts = feed.randomSplit([1.0, 1.0, 1.0], seed=5)
-    split = ReservationStore(spark, str(tmp_path / "split"))
-    for i, part in reversed(list(enumerate(parts))):
-        split.merge(part, name=f"part-{i}")
-    split.merge(parts[1], name="part-1-again")
-    assert collect_bag(split.table()) == want
-    compacted = ReservationStore(spark, str(tmp_path / "compacted"))
-    for i, part in enumerate(parts):
-        compacted.merge(part, name=f"part-{i}")
-        compacted.compact()
-    assert not compacted._pending()[1]
-    assert collect_bag(compacted.table()) == want
-    compacted.compact()
-    compacted.merge(parts[0], name="part-0-again")
-    assert collect_bag(compacted.table()) == want
+    for part in (parts[2], parts[1], parts[0], parts[1]):
+        merged = merge_reservations(spark, str(tmp_path / "split"), part)
+    assert collect_bag(dated(merged)) == want
+
+
+def test_equal_versions_keep_the_row_merged_last(spark, tmp_path):
+    for doc in ("old title", "new title"):
+        rows = spark.createDataFrame([("u", 1, doc), (None, 2, doc)], "url string, seen int, doc string")
+        table = upsert(spark, str(tmp_path / "t"), rows, "url", ("seen",))
+    assert [tuple(r) for r in table.collect()] == [("u", 1, "new title")]
 
 
 def test_stream_restart_gives_the_same_table(spark, tmp_path):
@@ -112,12 +107,12 @@ def test_stream_restart_gives_the_same_table(spark, tmp_path):
         p.coalesce(1).write.parquet(str(tmp_path / f"staged{i}"))
     store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
     arrive(0)
-    run_feed(spark, reservation_feed(spark, str(incoming), "*.parquet", 1), store, ckpt)
+    run_feed(spark, table_feed(spark, "reserves", str(incoming), "*.parquet", 1), store, ckpt)
     arrive(1)
     arrive(2)
-    run_feed(spark, reservation_feed(spark, str(incoming), "*.parquet", 1), store, ckpt)
+    run_feed(spark, table_feed(spark, "reserves", str(incoming), "*.parquet", 1), store, ckpt)
     arrive(3)
-    result = run_feed(spark, reservation_feed(spark, str(incoming), "*.parquet", 1), store, ckpt).table()
+    result = run_feed(spark, table_feed(spark, "reserves", str(incoming), "*.parquet", 1), store, ckpt)
     want = as_bag(rows_of(duck(base).execute(sql.MERGED_RESERVATIONS_SQL).fetchall()))
     got = collect_bag(result)
     assert got == want
@@ -125,8 +120,6 @@ def test_stream_restart_gives_the_same_table(spark, tmp_path):
 
 
 def test_daily_counts_stream_restarts_to_the_same_counts(spark, tmp_path):
-    from keelson.streaming.daily_counts import run_daily_counts
-
     base = data_dir("odd")
     incoming = tmp_path / "incoming"
     os.makedirs(incoming)
@@ -142,9 +135,34 @@ def test_daily_counts_stream_restarts_to_the_same_counts(spark, tmp_path):
 
     root, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
     arrive(1)
-    run_daily_counts(spark, reservation_feed(spark, str(incoming), "*.parquet", 1), root, ckpt)
+    run_daily_counts(spark, table_feed(spark, "reserves", str(incoming), "*.parquet", 1), root, ckpt)
     arrive(0)
     arrive(2)
-    got = collect_bag(run_daily_counts(spark, reservation_feed(spark, str(incoming), "*.parquet", 1), root, ckpt))
+    got = collect_bag(run_daily_counts(spark, table_feed(spark, "reserves", str(incoming), "*.parquet", 1), root, ckpt))
     want = as_bag(rows_of(duck(base).execute(sql.DAILY_RESERVATIONS_SQL).fetchall()))
     assert got == want
+
+
+def test_reviews_meet_reservations_in_any_order_of_arrival(spark, tmp_path):
+    base = data_dir("odd")
+    want = as_bag(rows_of(duck(base).execute(sql.MATCHED_REVIEWS_SQL).fetchall()))
+    assert want
+    for first in ("reviews", "reserves"):
+        root = tmp_path / first
+        folders = {name: root / name for name in ("reviews", "reserves")}
+        for folder in folders.values():
+            os.makedirs(folder)
+        parts = {n: read_table(spark, base, n).orderBy(F.rand(3)).randomSplit([1.0, 1.0], seed=4) for n in folders}
+        second = next(n for n in folders if n != first)
+        # One side arrives in part, then the other as a whole, then the rest, with a restart each time.
+        for i, arrived in enumerate(([parts[first][0]], parts[second], [parts[first][1]])):
+            for j, part in enumerate(arrived):
+                staged = root / f"staged-{i}-{j}"
+                part.coalesce(1).write.parquet(str(staged))
+                for f in os.listdir(staged):
+                    if f.endswith(".parquet"):
+                        os.link(staged / f, folders[second if i == 1 else first] / f"{i}-{j}-{f}")
+            feeds = [table_feed(spark, n, str(folders[n]), "*.parquet", 1) for n in ("reviews", "reserves")]
+            got = run_review_match(spark, *feeds, str(root / "out"), str(root / "checkpoint"))
+            assert i or got.isEmpty()
+        assert collect_bag(got) == want
