@@ -246,19 +246,19 @@ def _pairs_left(rest: DataFrame, texts: DataFrame, common) -> DataFrame:
     items = saved(map_batches(rows, "text", first_items, "item long, node binary, root binary, before double, total double"))
     mixed = items.groupBy("item").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     items = saved(items.join(mixed.select("item"), "item"))
+    # The smaller text's first common item lies within this part of it, which few texts with a hot item meet.
+    starting = items.where(F.col("before") <= (1 - SIMILARITY) / (1 + SIMILARITY) * F.col("total") + SLACK)
     # Groups are paired first, so a large group's texts never meet each other.
-    held_by = saved(items.select("item", "root").distinct())
-    others = held_by.withColumnRenamed("root", "other").join(held_by, "item").where("root != other")
-    a = items.join(others, ["item", "root"]).alias("a")
+    held_by = items.select("item", F.col("root").alias("other")).distinct()
+    others = saved(starting.select("item", "root").distinct().join(held_by, "item").where("root != other"))
+    a = starting.join(others, ["item", "root"]).alias("a")
     b = items.alias("b")
     # What two texts share lies behind their first common item in both, and makes up this part of both together.
     least = SIMILARITY / (1 + SIMILARITY) * (F.col("a.total") + F.col("b.total")) - SLACK
     behind = F.least(F.col("a.total") - F.col("a.before"), F.col("b.total") - F.col("b.before"))
     smaller = F.struct("a.total", "a.node") < F.struct("b.total", "b.node")
     alike = (F.col("a.item") == F.col("b.item")) & (F.col("a.other") == F.col("b.root")) & smaller & (behind >= least)
-    # The smaller text's first common item lies within this part of it.
-    start = F.col("a.before") <= (1 - SIMILARITY) / (1 + SIMILARITY) * F.col("a.total") + SLACK
-    pairs = a.where(start).join(b, alike).select(F.col("a.node").alias("key"), F.col("a.root").alias("own"), "b.node", "b.root")
+    pairs = a.join(b, alike).select(F.col("a.node").alias("key"), F.col("a.root").alias("own"), "b.node", "b.root")
     pairs = saved(pairs.distinct())
     sizes = pairs.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
     dealt = pairs.join(sizes, "key").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
