@@ -131,11 +131,11 @@ def disclosures(docs: DataFrame, terms: DataFrame, text: str = "text") -> DataFr
     entities = terms.select("__number", "entity").distinct().groupBy("entity").agg(F.count("*").alias("of_entity"))
     words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
     counted = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("of_term"))
-    total = docs.agg(F.count("*").alias("total"))
-    rows = both.join(entities, "entity").join(counted, "term").crossJoin(F.broadcast(total))
-    information = F.log2(F.col("total") / F.col("of_entity"))
-    mutual = F.log2(F.col("total") * F.col("both") / F.col("of_entity") / F.col("of_term"))
-    return rows.where(F.col("total") > F.col("of_entity")).select("entity", "term", (mutual / information).alias("share"))
+    total = F.lit(docs.count())
+    rows = both.join(entities, "entity").join(counted, "term")
+    information = F.log2(total / F.col("of_entity"))
+    mutual = F.log2(total * F.col("both") / F.col("of_entity") / F.col("of_term"))
+    return rows.where(total > F.col("of_entity")).select("entity", "term", (mutual / information).alias("share"))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
