@@ -167,7 +167,7 @@ def cascade_delete_boats(spark: SparkSession, base: str, colour: str = "gold") -
 
 
 def merge_reservations_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the whole reservation feed into the keyed store, then read the store.
+    """Merge the whole reservation feed into the table of current reservations and return it.
 
     Rows merged before stay unless the feed has a later version of them.
     """

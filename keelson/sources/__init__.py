@@ -1,2 +1,2 @@
 """Reading and writing: raw tables with declared schemas, versioned table sets, keyed
-merge-on-read stores, stored page files and an external SQL store."""
+merges into stored tables, stored page files and an external SQL store."""
