@@ -27,8 +27,8 @@ WIDTH, STATE = 8, 8
 # The training sample: so many labelled texts of each class at most, none longer than this.
 SAMPLE, SAMPLE_CHARS = 4_000, 20_000
 UPDATES, BATCH, RATE, DECAY = 180, 250, 0.01, 0.1
-# Words and runs learn by how surely one class holds them more often than chance explains. At this G squared
-# they learn at half the rate; sharply less below it, as most rare words differ by chance alone.
+# Vectors start scaled by how surely one class holds their word more often than chance explains: by half at
+# this G squared, and by sharply less below it. Gradients are scaled alike, so words without evidence hardly move.
 HALF_EVIDENCE = 16.0
 SHARPNESS = 8
 Params = dict[str, np.ndarray]
