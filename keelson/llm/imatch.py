@@ -2,12 +2,14 @@
 
 The lexicon is every term whose inverse document frequency lies in a band:
 very common words say little and very rare ones are often slips. From it,
-``FAMILIES`` nested families of random subsets are drawn, each subset half
-as large as the one before. A text's distinct lexicon terms are intersected with the
-subsets, and from each family the hash of the smallest subset that still holds
-one of them is kept. Two texts agree in a family about as often as they share
-a term, so the share of equal hashes tells how alike they are, for texts of
-any length.
+``FAMILIES`` families of ``LEVELS`` random subsets are drawn, each subset half as
+large as the one before and within it. A fingerprint holds one hash for every subset:
+that of all the text's distinct terms which the subset has.
+
+Texts that share nearly all terms agree in large subsets, others only in small
+ones. Two texts are compared, in each family, in the smallest subset that has a
+term of either. They agree there about as often as they share a term, for texts
+of any length.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from keelson.llm.frequent import frequent_items
 from keelson.llm.words import Items, distinct, mixed, word_hashes
 from keelson.operators.workers import ship_package
 
-FAMILIES = 96
+FAMILIES, LEVELS = 48, 10
 # The band: terms in 1 of 500 to 1 of 8 documents.
 LEAST_IDF, MOST_IDF = math.log(8), math.log(500)
 
@@ -40,17 +42,28 @@ def _draws(hashes: np.ndarray, family: int) -> np.ndarray:
     return (mixed(hashes + np.uint64(family * 0x9E3779B97F4A7C15 % (1 << 64))) >> np.uint64(32)).astype(np.uint32)
 
 
+def _levels(hashes: np.ndarray, family: int) -> np.ndarray:
+    """The smallest subset of a family that has each term; larger ones have it as well."""
+    return np.minimum(32 - np.frexp(_draws(hashes, family).astype(np.float64))[1], LEVELS - 1).astype(np.int64)
+
+
+def _values(hashes: np.ndarray) -> np.ndarray:
+    """32 bits of each term's hash, as numbers of which a float adds up millions without rounding."""
+    return (hashes & np.uint64(0xFFFFFFFF)).astype(np.float64)
+
+
 class Lexicon:
     """The terms of the band, with their place in every family of subsets."""
 
     def __init__(self, hashes: np.ndarray):
         self.hashes = np.sort(hashes)
-        self.draws = [_draws(self.hashes, f) for f in range(FAMILIES)]
+        self.values = _values(self.hashes)
+        self.levels = [_levels(self.hashes, f).astype(np.int8) for f in range(FAMILIES)]
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.hashes >> np.uint64(44)] = True
 
     def fingerprints(self, texts: pa.Array) -> np.ndarray:
-        """One row of ``FAMILIES`` 32-bit hashes for each text; 0 throughout for a text without words."""
+        """Hashes by text, family and subset; 0 where a subset has no term of the text."""
         words = word_hashes(texts)
         rows = words.rows()
         near = np.flatnonzero(self.maybe[words.hashes >> np.uint64(44)])
@@ -58,36 +71,28 @@ class Lexicon:
         hit = at < len(self.hashes)
         hit[hit] = self.hashes[at[hit]] == words.hashes[near][hit]
         found = np.unique(rows[near][hit] << 32 | at[hit])
-        out = np.zeros((len(texts), FAMILIES), np.uint32)
-        self._fill(out, found >> 32, self.hashes, found & 0xFFFFFFFF, self.draws)
+        own, at = found >> 32, found & 0xFFFFFFFF
         # A text with no term in the band is told by all its words.
         rest = np.ones(len(texts), bool)
-        rest[found >> 32] = False
+        rest[own] = False
         other = rest[rows]
-        if other.any():
-            pairs = np.unique(np.stack((rows[other].astype(np.uint64), words.hashes[other])), axis=1)
-            self._fill(out, pairs[0].astype(np.int64), pairs[1], np.arange(pairs.shape[1]), None)
-        return out
-
-    @staticmethod
-    def _fill(out: np.ndarray, rows: np.ndarray, hashes: np.ndarray, at: np.ndarray, draws: list[np.ndarray] | None) -> None:
-        if not len(rows):
-            return
-        first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
-        sizes = np.diff(np.append(first, len(rows)))
-        names = (hashes[at] & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+        pairs = np.unique(np.stack((rows[other].astype(np.uint64), words.hashes[other])), axis=1)
+        own = np.concatenate((own, pairs[0].astype(np.int64)))
+        values = np.concatenate((self.values[at], _values(pairs[1])))
+        out = np.zeros((len(texts), FAMILIES, LEVELS), np.uint16)
         for family in range(FAMILIES):
-            draw = draws[family][at] if draws is not None else _draws(hashes, family)[at]
-            least = np.minimum.reduceat(draw, first)
-            # Subset k of a family holds the terms drawn below 2 ** (32 - k).
-            bound = np.exp2(np.frexp(least.astype(np.float64))[1]).clip(1)
-            member = draw < np.repeat(bound, sizes)
-            out[rows[first], family] = np.add.reduceat(np.where(member, names, np.uint32(0)), first, dtype=np.uint32)
+            level = np.concatenate((self.levels[family][at], _levels(pairs[1], family)))
+            cells = np.bincount(own * LEVELS + level, values, len(texts) * LEVELS).reshape(-1, LEVELS)
+            # A subset has the terms of all smaller ones.
+            sums = cells[:, ::-1].cumsum(axis=1)[:, ::-1].astype(np.uint64)
+            out[:, family] = np.where(sums > 0, np.maximum(mixed(sums) >> np.uint64(48), 1), 0)
+        return out
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Share of equal hashes in each pair of fingerprints, 0 to 1."""
-    return (a == b).mean(axis=1)
+    """Share of families in which each pair of fingerprints agrees, 0 to 1."""
+    smallest = LEVELS - 1 - ((a != 0) | (b != 0))[:, :, ::-1].argmax(axis=2)[:, :, None]
+    return (np.take_along_axis(a, smallest, 2) == np.take_along_axis(b, smallest, 2)).mean(axis=(1, 2))
 
 
 def band_lexicon(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -97,7 +102,7 @@ def band_lexicon(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def _spelled(prints: np.ndarray) -> list[str]:
-    return [row.tobytes().hex() for row in prints.astype(">u4")]
+    return [row.tobytes().hex() for row in prints.astype(">u2")]
 
 
 def fingerprint_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

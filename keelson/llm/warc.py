@@ -30,8 +30,8 @@ from keelson.llm.batches import arrow_schema, map_batches
 from keelson.operators.workers import ship_package
 
 CHUNK = 1 << 16
-# Records of one archive at most, so that a reader's input stays a few ten MB.
-RECORDS_PER_FILE = 10_000
+# An archive takes no more records once it holds so many bytes, as a reader gets it whole.
+ARCHIVE_BYTES = 32 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -153,12 +153,13 @@ def read_records(stream: BinaryIO, keep_payload: bool = True) -> Iterator[Record
         yield Record(headers, _fields(head), b"".join(kept) if keep_payload else None)
 
 
-def write_archives(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00Z") -> None:
+def write_archives(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00Z", size: int = ARCHIVE_BYTES) -> None:
     """Write ``pages(page_id, url, html)`` as archives under ``path``, which must not exist yet.
 
     A null html is an empty payload. Rows that share payload and the largest id
     are all responses. Only the digests of repeated payloads take part in the
     search for the response, so a payload held by many pages is counted where it lies.
+    An archive takes no more records once it holds about ``size`` bytes.
     """
     ship_package(pages.sparkSession)
     body = F.coalesce("html", F.lit("")).alias("html")
@@ -169,17 +170,20 @@ def write_archives(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00
     rows = rows.join(shared, "digest", "left")
     refers = F.when(F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
 
+    written = 0
+
     def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
-        c = batch.to_pydict()
-        members = (
-            record(i, u, h.encode(), r, date)
-            for i, u, h, r in zip(c["page_id"], c["url"], c["html"], c["refers_to"], strict=True)
-        )
-        return pa.RecordBatch.from_pydict({"member": pa.array([m.removesuffix(b"\0") for m in members], pa.binary())})
-
-    packed = map_batches(rows.select("page_id", "url", "html", refers.alias("refers_to")), "html", pack, "member binary")
-    lines = packed.select(F.col("member").cast("string").alias("value"))
-    lines.write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+        nonlocal written
+        members, archives = [], []
+        for i, u, h, r in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html", "refers_to")), strict=True):
+            members.append(record(i, u, h.encode(), r, date).removesuffix(b"\0"))
+            archives.append(written // size)
+            written += len(members[-1]) + 1
+        return pa.RecordBatch.from_pydict({"member": pa.array(members, pa.binary()), "archive": pa.array(archives, pa.int64())})
+
+    packed = map_batches(rows.select("page_id", "url", "html", refers.alias("refers_to")), "html", pack, "member binary, archive bigint")
+    lines = packed.select(F.col("member").cast("string").alias("value"), "archive")
+    lines.write.partitionBy("archive").option("lineSep", "\0").text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

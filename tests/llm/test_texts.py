@@ -58,6 +58,23 @@ def test_edited_texts_follow_the_next_document(spark):
     assert max(r.near_next for r in same) == 1.0
 
 
+def test_fingerprints_hash_all_terms_of_each_subset():
+    texts = [prose(i, 40) for i in range(6)] + [prose(0, 40), " ".join(prose(0, 40).split()[::-1]), None, "..."]
+    terms = imatch.terms(pa.array(texts))
+    lexicon = imatch.Lexicon(np.unique(terms.hashes)[::2])
+    prints = lexicon.fingerprints(pa.array(texts))
+    held = [set(terms.hashes[a:b].tolist()) & set(lexicon.hashes.tolist()) for a, b in zip(terms.offsets, terms.offsets[1:], strict=False)]
+    for family in range(imatch.FAMILIES):
+        smallest = dict(zip(lexicon.hashes.tolist(), lexicon.levels[family].tolist(), strict=True))
+        for level in range(imatch.LEVELS):
+            subsets = [frozenset(t for t in terms if smallest[t] >= level) for terms in held]
+            found = prints[:, family, level].tolist()
+            # Hashes are equal where the terms are, and 0 where there are none.
+            assert len(set(found)) == len(set(subsets)) == len(set(zip(found, subsets, strict=True)))
+            assert all((f == 0) == (not s) for f, s in zip(found, subsets, strict=True))
+    assert imatch.likeness(prints[:1], prints[7:8]) == 1 and imatch.likeness(prints[:1], prints[8:9]) == 0
+
+
 def test_near_duplicates_match_brute_force(spark):
     base = prose(2, 200).split()
     rows = [(i, prose(100 + i, 80)) for i in range(30)]
