@@ -67,7 +67,7 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 # checkpoints and outputs). A change to what a stream stores must change the
 # tag, so that it starts from fresh state instead of resuming a checkpoint
 # whose output no longer matches.
-STREAM_STATE_FORMAT = "s4"
+STREAM_STATE_FORMAT = "s5"
 
 
 def stream_path(spark: SparkSession, name: str, key: str) -> str:

@@ -12,8 +12,8 @@ round per page, and it stops each chain at its first repeated page:
    the carried minimum names each loop (its size is a count per name);
 3. from every start, binary lifting finds how far the walk runs before it
    ends or enters a loop, which gives the chain length;
-4. every position below the length is listed, and its page found by taking,
-   from the start, the jump of each set bit of the position.
+4. the pages at every ``2^k``-th position are doubled to those at every
+   ``2^(k-1)``-th, by one jump each, until every position has its page.
 
 Every round's result is written to a scratch folder under the shared
 working folder and read back, which keeps plans short and lets a lost
@@ -167,18 +167,17 @@ def _follow(rounds: Rounds, starts: DataFrame, edges: DataFrame) -> DataFrame:
         length = F.col("steps") + 1
     lengths = ends.select("chain", "start", length.alias("length"))
 
-    # Every position 0 .. length-1 of every chain, then its page: from the
-    # start, take the jump of each set bit of the position. One job: each
-    # bit is a join of the position rows with one jump table.
-    rows = rounds.cut(
-        lengths.select("chain", F.col("start").alias("node"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1)).alias("pos"))
-    )
-    for k in range(top, -1, -1):
+    # Positions by doubling: the pages at multiples of 2^(k+1) give those 2^k further on. Each row is
+    # made once, all joins together read about two rows for each, and no page is looked up for every position.
+    lengths = rounds.cut(lengths)
+    longest = lengths.agg(F.max("length")).first()[0] or 1
+    rows = lengths.select("chain", "length", F.lit(0).cast("long").alias("pos"), F.col("start").alias("node"))
+    for k in range(min(top, (longest - 1).bit_length() - 1), -1, -1):
         jump = levels[k].select(F.col("src").alias("node"), F.col("dst").alias("_to"))
-        bit = F.shiftright(F.col("pos"), k).bitwiseAND(F.lit(1)) == 1
-        rows = rows.join(jump, "node", "left").select(
-            "chain", "pos", F.when(bit, F.col("_to")).otherwise(F.col("node")).alias("node")
-        )
+        here = F.struct("pos", "node")
+        further = F.struct((F.col("pos") + (1 << k)).alias("pos"), F.col("_to").alias("node"))
+        both = F.when(further["pos"] < F.col("length"), F.array(here, further)).otherwise(F.array(here))
+        rows = rows.join(jump, "node", "left").select("chain", "length", F.inline(both))
     return rows.select("chain", F.col("node").alias("url"), (F.col("pos") + 1).cast("int").alias("page_no"))
 
 
@@ -187,13 +186,16 @@ def least_distances(spark: SparkSession, roots: DataFrame, edges: DataFrame) ->
 
     Frontier relaxation: each round joins only the nodes whose distance
     improved in the previous round with the edge list (partitioned by source
-    once and reused), keeps the best candidate per node, and records the
-    improvements. Weights are positive integers, so with unit links this is
+    once and reused), keeps the best candidate per node, and writes those that
+    improve on what is known. Distances already written are read, not written
+    again, and stay where they are while a round's candidates are few enough to
+    broadcast. Weights are positive integers, so with unit links this is
     breadth-first search; weighted shortcut edges (each standing for a real
     path of that many links) cut the number of rounds on long paths.
     """
     from pyspark import StorageLevel
 
+    node = ["group", "url"]
     with Rounds(spark, "distances") as rounds:
         # Kept as persisted, hash-partitioned blocks (not re-read files) so
         # each round's join shuffles only the frontier.
@@ -204,27 +206,19 @@ def least_distances(spark: SparkSession, roots: DataFrame, edges: DataFrame) ->
             .repartition("src")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        dist = rounds.cut(roots.select("group", "url").distinct().withColumn("depth", F.lit(0).cast("long")).withColumn("_new", F.lit(True)))
-        while True:
-            frontier = dist.where("_new").select("group", "url", "depth")
-            if frontier.isEmpty():
-                break
-            cand = (
-                frontier.join(adj, frontier.url == adj.src)
+        improved = rounds.cut(roots.select(*node).distinct().withColumn("depth", F.lit(0).cast("long")))
+        known = improved
+        while not improved.isEmpty():
+            reached = rounds.cut(
+                improved.join(adj, improved.url == adj.src)
                 .groupBy("group", F.col("dst").alias("url"))
-                .agg(F.min(F.col("depth") + F.col("w")).alias("_cand"))
-            )
-            merged = dist.select("group", "url", "depth").join(cand, ["group", "url"], "full_outer")
-            better = F.col("_cand").isNotNull() & (F.col("depth").isNull() | (F.col("_cand") < F.col("depth")))
-            dist = rounds.cut(
-                merged.select(
-                    "group",
-                    "url",
-                    F.when(better, F.col("_cand")).otherwise(F.col("depth")).alias("depth"),
-                    better.alias("_new"),
-                )
+                .agg(F.min(F.col("depth") + F.col("w")).alias("depth"))
             )
+            before = known.join(reached.select(*node), node, "left_semi").groupBy(*node).agg(F.min("depth").alias("_before"))
+            better = F.col("_before").isNull() | (F.col("depth") < F.col("_before"))
+            improved = rounds.cut(reached.join(before, node, "left").where(better).select(*node, "depth"))
+            known = known.unionByName(improved)
         out = work_path(spark, "scratch", f"distances-out-{uuid.uuid4().hex}")
-        dist.select("group", "url", "depth").write.parquet(out)
+        known.groupBy(*node).agg(F.min("depth").alias("depth")).write.parquet(out)
         adj.unpersist()
     return spark.read.parquet(out)

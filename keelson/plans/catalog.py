@@ -277,7 +277,7 @@ def _error() -> Column:
     )
 
 
-def product_documents(c: Crawl, pairs: DataFrame | None = None, keep_page_id: bool = False) -> DataFrame:
+def product_documents(c: Crawl, pairs: DataFrame | None = None, keep_page_id: bool = False, keep_title: bool = False) -> DataFrame:
     """One row per reachable listing entry: its cleaned document, or an error saying what is broken."""
     pairs = pairs if pairs is not None else listing_product_pairs(c)
     details = c.pages.select(
@@ -287,7 +287,7 @@ def product_documents(c: Crawl, pairs: DataFrame | None = None, keep_page_id: bo
     joined = pairs.join(details, "product_page_id", "left").withColumn("error", _error())
     staged = joined.withColumn("_writes", F.when(F.col("error").isNull(), document_writes()))
     staged = staged.withColumn("_entries", cleaned_entries(F.col("_writes")))
-    extra = ["product_page_id"] if keep_page_id else []
+    extra = ["product_page_id"] * keep_page_id + ["title"] * keep_title
     return staged.select(
         "site_id",
         "category_url",

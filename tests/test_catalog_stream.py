@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from keelson.plans import catalog_jobs as jobs
 from keelson.sources.tables import read_table
-from keelson.streaming.catalog_stream import page_fetch_stream, run_catalog_stream
+from keelson.streaming.catalog_stream import ENTRY, entry_documents, page_fetch_stream, refreshed_documents, run_catalog_stream
 from tests.conftest import as_bag, data_dir, norm
 
 
@@ -41,3 +41,26 @@ def test_stream_matches_batch_after_restarts(spark, tmp_path):
     arrive(1)
     got = run_catalog_stream(spark, seeds, page_fetch_stream(spark, str(incoming), "*.parquet", 1), root, ckpt)
     assert rows(got) == want
+
+
+def test_only_touched_products_and_new_entries_are_rebuilt(spark):
+    crawl = jobs.crawl(spark, data_dir("sf0.001"), with_chains=True)
+    entries = jobs.cat.listing_product_pairs(crawl).select(*ENTRY)
+    fresh = entry_documents(entries, crawl.pages)
+    want = rows(fresh.select("category_url", "listing_url", "pos", "doc", "error"))
+    products = [r.item_url for r in fresh.where("error IS NULL").select("item_url").distinct().orderBy("item_url").limit(2).collect()]
+    # Stored documents carry a mark that a rebuilt one loses.
+    stored = fresh.withColumn("error", F.lit("as stored"))
+    touched = spark.createDataFrame([(products[0],)], "url string")
+
+    same_links = refreshed_documents(stored, touched, crawl.pages)
+    assert same_links.count() == len(want)
+    rebuilt = same_links.where("error IS NULL OR error != 'as stored'")
+    assert {r.item_url for r in rebuilt.collect()} == {products[0]}
+
+    # One product was not listed before, and one stored entry is no longer listed.
+    before = stored.where(F.col("item_url").isNull() | (F.col("item_url") != products[1]))
+    gone = before.limit(1).withColumn("listing_url", F.lit("no longer listed"))
+    relinked = refreshed_documents(before.unionByName(gone), touched, crawl.pages, entries)
+    assert relinked.count() == len(want)
+    assert {r.item_url for r in relinked.where("error IS NULL OR error != 'as stored'").collect()} == set(products)
