@@ -54,6 +54,10 @@ class Rounds:
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
+    def together(self) -> DataFrame:
+        """The rows of all cuts so far, in one scan that packs small files into few tasks."""
+        return self.spark.read.parquet(*(f"{self.root}/r{i:05d}" for i in range(self.n)))
+
     def keyed(self, df: DataFrame, key: str) -> DataFrame:
         """Cut ``df``, then hold it hash-partitioned by ``key`` so later joins on ``key`` skip its shuffle."""
         from pyspark import StorageLevel
@@ -209,15 +213,16 @@ def least_distances(spark: SparkSession, roots: DataFrame, edges: DataFrame) ->
         improved = rounds.cut(roots.select(*node).distinct().withColumn("depth", F.lit(0).cast("long")))
         known = improved
         while not improved.isEmpty():
-            reached = rounds.cut(
+            reached = (
                 improved.join(adj, improved.url == adj.src)
                 .groupBy("group", F.col("dst").alias("url"))
                 .agg(F.min(F.col("depth") + F.col("w")).alias("depth"))
             )
-            before = known.join(reached.select(*node), node, "left_semi").groupBy(*node).agg(F.min("depth").alias("_before"))
-            better = F.col("_before").isNull() | (F.col("depth") < F.col("_before"))
-            improved = rounds.cut(reached.join(before, node, "left").where(better).select(*node, "depth"))
-            known = known.unionByName(improved)
+            # Asking for the depth on both sides lets Spark reuse one exchange for both uses of ``reached``.
+            as_good = F.expr("k.group = r.group AND k.url = r.url AND k.depth <= r.depth")
+            settled = known.alias("k").join(reached.alias("r"), as_good, "left_semi").select(*node)
+            improved = rounds.cut(reached.join(settled, node, "left_anti"))
+            known = rounds.together()
         out = work_path(spark, "scratch", f"distances-out-{uuid.uuid4().hex}")
         known.groupBy(*node).agg(F.min("depth").alias("depth")).write.parquet(out)
         adj.unpersist()
