@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from keelson.plans import rentals as q
-from keelson.plans.rental_load import rental_tables
+from keelson.plans.rental_load import RentalTables, rental_tables
 from tests.conftest import data_dir
 
 
@@ -42,3 +42,12 @@ def test_median_age_rank_within_one_percent(spark):
         slack = max(1, math.ceil(0.01 * n))
         ranks = [i + 1 for i, a in enumerate(ages) if a == row.median_age]
         assert any(abs(rk - middle) <= slack for rk in ranks)
+
+
+def test_sketches_of_a_large_fleet_stay_small(spark):
+    # Three renters for each boat: a full-sized sketch of 8 kB or more for each would be 160 MB.
+    reserves = spark.range(60_000).selectExpr("id % 20000 AS bid", "id AS sid")
+    got = q.approx_renters_per_boat(RentalTables(None, None, reserves, None))
+    assert got.where("renters_estimate = 3").count() == 20_000
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
