@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from keelson.operators.html import page_fields, parse_html
+import pyarrow as pa
+
+from keelson.operators.html import PIECE_BYTES, _parse_batches, page_fields, parse_html
 
 BASE = "http://shop.example/cat/list/index.html?x=1#top"
 
@@ -92,3 +94,15 @@ def test_missing_stars_and_description():
     assert f["has_stock"] and f["stars"] is None and f["description"] is None and f["table_rows"] == []
     g = page_fields(BASE, "<article class='product_page'><p class='availability'>x</p></article>")
     assert g["has_stock"] is False and g["has_table"] is False and g["table_rows"] is None
+
+
+def test_large_batches_are_parsed_in_bounded_pieces():
+    page = "<title>t</title>" + "x" * (PIECE_BYTES // 4)
+    html = [page] * 10 + [None, page * 9, page]
+    rows = {"page_id": list(range(13)), "url": [BASE] * 13, "fetched_at": [None] * 13, "html": html}
+    batch = pa.RecordBatch.from_pydict(rows, schema=pa.schema(
+        [("page_id", pa.int64()), ("url", pa.string()), ("fetched_at", pa.timestamp("us")), ("html", pa.string())]
+    ))
+    out = list(_parse_batches(iter([batch])))
+    assert [i for b in out for i in b.column("page_id").to_pylist()] == list(range(13))
+    assert max(b.num_rows for b in out) <= 4
