@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from keelson.functions import parse_day
 from keelson.plans import rental_jobs as jobs
+from keelson.plans.rental_load import check_reserves, typed_reserves
 from keelson.schema import RAW_SCHEMAS
 
 T = dt.datetime(2024, 1, 1)
@@ -90,3 +92,19 @@ def test_load_rules(spark, tmp_path):
     )
     counts = {r.table_name: (r.rows_read, r.rows_loaded, r.rows_rejected) for r in jobs.load_rental_tables(spark, folder).collect()}
     assert counts == {"sailors": (7, 3, 3), "boats": (3, 2, 1), "reserves": (9, 3, 5), "reviews": (10, 3, 6)}
+
+
+def test_reservations_are_shuffled_by_id_once(spark):
+    raw = spark.createDataFrame([(1, 1, 10, "2021/7/4", T)], RAW_SCHEMAS["reserves"])
+    sailors, boats = spark.createDataFrame([(1,)], "sid bigint"), spark.createDataFrame([(10,)], "bid bigint")
+    loaded = typed_reserves(check_reserves(raw, sailors, boats))
+    plan = loaded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(rsrvid") == 1
+    assert [tuple(r) for r in loaded.collect()] == [(1, 1, 10, dt.datetime(2021, 7, 4))]
+
+
+def test_days_are_real_dates_and_nothing_else(spark):
+    texts = ["2021/7/4", "2020/02/29", "2021/2/29", "0000/1/1", "0001/1/1", "2021/7/4\n", " 2021/7/4", "2021/0/4", "2021-7-4", "9999/12/31"]
+    days = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_day("t")).collect()
+    real = {0: dt.datetime(2021, 7, 4), 1: dt.datetime(2020, 2, 29), 4: dt.datetime(1, 1, 1), 9: dt.datetime(9999, 12, 31)}
+    assert [d for (d,) in days] == [real.get(i) for i in range(len(texts))]
