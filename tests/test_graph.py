@@ -7,7 +7,7 @@ from collections import deque
 
 import pytest
 
-from keelson.operators.graph import follow_chains, least_distances
+from keelson.operators.graph import Rounds, follow_chains, least_distances
 
 
 def walk(succ: dict[int, int], start: int) -> list[int]:
@@ -73,3 +73,19 @@ def test_least_distances_match_bfs(spark, seed):
     root_df = spark.createDataFrame([(r, f"n{r}") for r in roots], "group int, url string")
     got = sorted((r.group, int(r.url[1:]), r.depth) for r in least_distances(spark, root_df, edges).collect())
     assert got == sorted(want)
+
+
+def test_only_a_few_joins_are_planned_together(spark, monkeypatch):
+    joins = []
+    cut = Rounds.cut
+
+    def counted(self, df):
+        joins.append(df._jdf.queryExecution().analyzed().toString().count("Join "))
+        return cut(self, df)
+
+    monkeypatch.setattr(Rounds, "cut", counted)
+    edges = spark.range(40).selectExpr("CAST(id AS string) AS src", "CAST(IF(id = 39, 30, id + 1) AS string) AS dst")
+    starts = spark.createDataFrame([("c", "0")], "chain string, url string")
+    pages = follow_chains(spark, starts, edges).orderBy("page_no").collect()
+    assert [(r.url, r.page_no) for r in pages] == [(str(i), i + 1) for i in range(40)]
+    assert max(joins) <= 5
