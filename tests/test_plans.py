@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from keelson.plans import catalog, catalog_jobs, rental_jobs
+from keelson.plans.rental_load import check_reserves
 from keelson.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -62,3 +63,22 @@ def test_catalogue_plans_have_no_nested_loops(spark):
     for fn in (catalog_jobs.product_documents, catalog_jobs.unreachable_pages, catalog_jobs.dead_product_links):
         plan = executed(fn(spark, base))
         assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_checked_reservations_are_shuffled_by_id_only(spark):
+    raw = spark.createDataFrame(
+        [(1, 7, 3, "2021/7/4", None), (2, 8, 3, "2021/7/4", None), (3, 7, 4, "2021/7/4", None)],
+        "rsrvid bigint, sid bigint, bid bigint, day string, recorded_at timestamp_ntz",
+    )
+    kept = []
+
+    def keep(df):
+        kept.append(sorted(tuple(r) for r in df.collect()))
+        return spark.createDataFrame(kept[-1], df.schema)
+
+    sailors, boats = spark.createDataFrame([(7,)], "sid bigint"), spark.createDataFrame([(3,)], "bid bigint")
+    rows = check_reserves(raw, sailors, boats, keep).rows
+    assert kept == [[(8,)], [(4,)]]
+    assert {r.rsrvid: r._reason for r in rows.collect()} == {1: None, 2: "orphan", 3: "orphan"}
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1
