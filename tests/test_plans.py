@@ -6,7 +6,8 @@ from __future__ import annotations
 import pytest
 
 from keelson.plans import catalog, catalog_jobs, rental_jobs
-from keelson.plans.rental_load import check_reserves
+from keelson.plans.rental_load import RentalTables, check_reserves
+from keelson.plans.rental_reports import club_monthly_report
 from keelson.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -82,3 +83,15 @@ def test_checked_reservations_are_shuffled_by_id_only(spark):
     assert {r.rsrvid: r._reason for r in rows.collect()} == {1: None, 2: "orphan", 3: "orphan"}
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Window [") == 1
+
+
+def test_monthly_report_copies_no_sailor_rows(spark):
+    """Distinct sailors are counted without copying each outing once for every figure."""
+    reserves = spark.range(5).selectExpr("id AS rsrvid", "id % 2 AS sid", "id % 3 AS bid", "timestamp_ntz'2021-07-04' AS day")
+    boats = spark.range(3).selectExpr("id AS bid", "IF(id = 0, NULL, 'red') AS color")
+    reviews = spark.createDataFrame([], "rsrvid bigint, rating decimal(2,1)")
+    report = club_monthly_report(RentalTables(None, boats, reserves, reviews))
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Expand [") == 1
+    figures = {(r.color, r.is_total): (r.reservations, r.sailors, r.new_sailors, r.boats, r.reviews) for r in report.collect()}
+    assert figures == {(None, False): (2, 2, 2, 1, 0), ("red", False): (3, 2, 2, 2, 0), (None, True): (5, 2, 2, 3, 0)}
