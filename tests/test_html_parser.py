@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
+
 import pyarrow as pa
 
-from keelson.operators.html import PIECE_BYTES, _parse_batches, page_fields, parse_html
+from keelson.operators.html import PIECE_BYTES, Element, _parse_batches, page_fields, parse_html
 
 BASE = "http://shop.example/cat/list/index.html?x=1#top"
 
@@ -106,3 +108,13 @@ def test_large_batches_are_parsed_in_bounded_pieces():
     out = list(_parse_batches(iter([batch])))
     assert [i for b in out for i in b.column("page_id").to_pylist()] == list(range(13))
     assert max(b.num_rows for b in out) <= 4
+
+
+def test_a_page_leaves_no_tree_for_the_cycle_collector():
+    gc.collect()
+    gc.disable()
+    try:
+        page_fields(BASE, "<body><ol><li><a href='x'>x</a><br></li></ol><p>open")
+        assert not [o for o in gc.get_objects() if isinstance(o, Element)]
+    finally:
+        gc.enable()
