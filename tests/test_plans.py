@@ -95,3 +95,23 @@ def test_monthly_report_copies_no_sailor_rows(spark):
     assert plan.count("Expand [") == 1
     figures = {(r.color, r.is_total): (r.reservations, r.sailors, r.new_sailors, r.boats, r.reviews) for r in report.collect()}
     assert figures == {(None, False): (2, 2, 2, 1, 0), ("red", False): (3, 2, 2, 2, 0), (None, True): (5, 2, 2, 3, 0)}
+
+
+def crawl_of(spark, site: str = "http://a.example/") -> catalog.Crawl:
+    """A home page that links to one stored page and one missing page, and a page that nothing links to."""
+    links = f"array(named_struct('href', 'x', 'target', '{site}p1'), named_struct('href', 'y', 'target', '{site}gone#top'))"
+    pages = spark.range(3).selectExpr(
+        "id AS page_id", f"concat('{site}', if(id = 0, '', concat('p', id))) AS url", f"if(id = 0, {links}, array()) AS links",
+        "CAST(NULL AS array<string>) AS side_links", "false AS has_row_list", "CAST(NULL AS string) AS next_url",
+        "CAST(NULL AS array<struct<title:string,item_url:string>>) AS entries",
+    )
+    fetches = pages.selectExpr("page_id", "url", "timestamp_ntz'2025-07-04' AS fetched_at", "200 AS status", "false AS no_body")
+    return catalog.Crawl(spark.createDataFrame([(1, site)], "site_id bigint, root_url string"), pages, fetches)
+
+
+def test_reachable_pages_are_not_sent_whole_to_every_task(spark):
+    reachable = spark.createDataFrame([(1, "http://a.example/"), (1, "http://a.example/p1")], "site_id bigint, url string")
+    left = catalog.unreachable_pages(crawl_of(spark), reachable)
+    assert [tuple(r) for r in left.collect()] == [(1, "http://a.example/p2")]
+    joins = [line for line in executed(left).splitlines() if "LeftAnti" in line]
+    assert joins and all("ShuffledHashJoin" in line for line in joins)
