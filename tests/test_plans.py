@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from keelson.operators.graph import least_distances
 from keelson.plans import catalog, catalog_jobs, rental_jobs
 from keelson.plans.rental_load import RentalTables, check_reserves
 from keelson.plans.rental_reports import club_monthly_report
@@ -115,3 +116,17 @@ def test_reachable_pages_are_not_sent_whole_to_every_task(spark):
     assert [tuple(r) for r in left.collect()] == [(1, "http://a.example/p2")]
     joins = [line for line in executed(left).splitlines() if "LeftAnti" in line]
     assert joins and all("ShuffledHashJoin" in line for line in joins)
+
+
+def test_links_are_followed_by_page_id(spark, monkeypatch):
+    """URLs would make every round of the search many times larger."""
+    searched = []
+
+    def distances(spark, roots, edges):
+        searched.extend([dict(roots.dtypes)["url"], dict(edges.dtypes)["src"], dict(edges.dtypes)["dst"]])
+        return least_distances(spark, roots, edges)
+
+    monkeypatch.setattr(catalog, "least_distances", distances)
+    found = catalog.reachable_pages(crawl_of(spark)).collect()
+    assert sorted(map(tuple, found)) == [(1, "http://a.example/", 0), (1, "http://a.example/p1", 1)]
+    assert searched == ["bigint"] * 3
