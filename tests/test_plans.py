@@ -7,6 +7,7 @@ import pytest
 
 from keelson.operators.graph import least_distances
 from keelson.plans import catalog, catalog_jobs, rental_jobs
+from keelson.plans.catalog_reports import crawl_frontier
 from keelson.plans.rental_load import RentalTables, check_reserves
 from keelson.plans.rental_reports import club_monthly_report
 from keelson.sources.tables import read_table
@@ -130,3 +131,12 @@ def test_links_are_followed_by_page_id(spark, monkeypatch):
     found = catalog.reachable_pages(crawl_of(spark)).collect()
     assert sorted(map(tuple, found)) == [(1, "http://a.example/", 0), (1, "http://a.example/p1", 1)]
     assert searched == ["bigint"] * 3
+
+
+def test_pages_to_fetch_are_found_by_key(spark):
+    """No table that grows with the crawl is sent whole to every task."""
+    reachable = spark.createDataFrame([(1, "http://a.example/", 0)], "site_id bigint, url string, depth int")
+    frontier = crawl_frontier(crawl_of(spark), reachable)
+    assert [tuple(r) for r in frontier.collect()] == [(1, "http://a.example/gone", 1, 1, 0, None)]
+    joins = [line for line in executed(frontier).splitlines() if "LeftAnti" in line or "LeftOuter" in line]
+    assert joins and all("ShuffledHashJoin" in line for line in joins)
