@@ -7,7 +7,7 @@ import pytest
 
 from keelson.operators.graph import least_distances
 from keelson.plans import catalog, catalog_jobs, rental_jobs
-from keelson.plans.catalog_reports import crawl_frontier
+from keelson.plans.catalog_reports import crawl_frontier, site_page_ranks
 from keelson.plans.rental_load import RentalTables, check_reserves
 from keelson.plans.rental_reports import club_monthly_report
 from keelson.sources.tables import read_table
@@ -140,3 +140,12 @@ def test_pages_to_fetch_are_found_by_key(spark):
     assert [tuple(r) for r in frontier.collect()] == [(1, "http://a.example/gone", 1, 1, 0, None)]
     joins = [line for line in executed(frontier).splitlines() if "LeftAnti" in line or "LeftOuter" in line]
     assert joins and all("ShuffledHashJoin" in line for line in joins)
+
+
+def test_ranked_pages_are_found_by_key(spark):
+    reachable = spark.createDataFrame([(1, "http://a.example/"), (1, "http://a.example/p1")], "site_id bigint, url string")
+    ranks = site_page_ranks(crawl_of(spark), reachable)
+    # The home page links to p1, which has no links: x = 0.075 + 0.425 * (1 - x) for the home page.
+    assert {r.url: round(r.rank, 3) for r in ranks.collect()} == {"http://a.example/": 0.351, "http://a.example/p1": 0.649}
+    plan = executed(ranks)
+    assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
