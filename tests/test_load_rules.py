@@ -103,6 +103,24 @@ def test_reservations_are_shuffled_by_id_once(spark):
     assert [tuple(r) for r in loaded.collect()] == [(1, 1, 10, dt.datetime(2021, 7, 4))]
 
 
+def test_reservation_feed_is_shuffled_lean_and_parsed_once(spark):
+    """The shuffle carries each value once, days are parsed once, and only rejected rows are kept as they came."""
+    raw = spark.range(1, 4).selectExpr(
+        "id AS rsrvid", "1L AS sid", "10L AS bid", "IF(id = 2, 'n/a', '2021/7/' || id) AS day", "timestamp_ntz'2021-07-09' AS recorded_at"
+    )
+    sailors, boats = spark.createDataFrame([(1,)], "sid bigint"), spark.createDataFrame([(10,)], "bid bigint")
+    rows = check_reserves(raw, sailors, boats, lambda df: spark.createDataFrame(df.collect(), df.schema)).rows
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    checked, shuffled = plan.split("Exchange hashpartitioning(rsrvid")
+    assert "struct(" not in shuffled
+    assert checked.count("RLIKE") == 1
+    assert {r.rsrvid: (r._day, r._raw) for r in rows.collect()} == {
+        1: (dt.datetime(2021, 7, 1), None),
+        2: (None, '{"rsrvid":2,"sid":1,"bid":10,"day":"n/a","recorded_at":"2021-07-09T00:00:00.000"}'),
+        3: (dt.datetime(2021, 7, 3), None),
+    }
+
+
 def test_days_are_real_dates_and_nothing_else(spark):
     texts = ["2021/7/4", "2020/02/29", "2021/2/29", "0000/1/1", "0001/1/1", "2021/7/4\n", " 2021/7/4", "2021/0/4", "2021-7-4", "9999/12/31"]
     days = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_day("t")).collect()
